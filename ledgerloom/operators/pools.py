@@ -246,13 +246,14 @@ def with_symbols(tvl: DataFrame, masters: DataFrame, native: str = NATIVE_COIN,
                  native_symbol: str = NATIVE_SYMBOL) -> DataFrame:
     """Replace token addresses by symbols; the native coin reads ``TON``, unknown ones null."""
     sym = masters.select(F.col("address").alias("t"), F.col("symbol").alias("s"))
+    columns = tvl.columns
     out = tvl
     for side in ("jetton_a", "jetton_b"):
         looked = sym.withColumnRenamed("t", side).withColumnRenamed("s", f"{side}_symbol")
         out = out.join(looked, side, "left").withColumn(
             side, F.when(F.col(side) == native, F.lit(native_symbol)).otherwise(F.col(f"{side}_symbol"))
         ).drop(f"{side}_symbol")
-    return out
+    return out.select(columns)
 
 
 def as_build(df: DataFrame, grid: BuildGrid) -> DataFrame:

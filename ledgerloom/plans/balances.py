@@ -73,3 +73,55 @@ def native_balances_of(lg) -> DataFrame:
 def native_pool_balances(spark: SparkSession, location: str) -> DataFrame:
     """Native-coin balance of pools whose side b is the native coin."""
     return native_balances_of(ledger(spark, location))
+
+
+# DuckDB statements of the same results (tables registered under their names).
+BALANCE_CTES = """
+WITH w AS (SELECT DISTINCT * FROM jetton_wallets),
+snap AS (SELECT w.owner, w.address AS wallet_address, w.jetton_master, w.balance, s.last_tx_lt, w.state_id
+         FROM w JOIN account_state s ON s.state_id = w.state_id),
+opening AS (
+  SELECT owner, wallet_address, jetton_master, balance, last_tx_lt FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner, wallet_address
+                                 ORDER BY last_tx_lt DESC, balance DESC, jetton_master DESC) AS rn
+    FROM snap WHERE owner IS NOT NULL) WHERE rn = 1),
+t AS (SELECT DISTINCT * FROM jetton_transfers WHERE successful),
+sup AS (SELECT DISTINCT * FROM jetton_supply WHERE successful AND kind IN ('mint', 'burn')),
+wt AS (SELECT DISTINCT address, jetton_master FROM jetton_wallets),
+changes AS (
+  SELECT owner, wallet_address, 'balance' AS type, last_tx_lt AS lt, balance AS delta FROM opening
+  UNION ALL
+  SELECT o.owner, o.wallet_address, 'transfer_out', t.created_lt, -t.amount
+  FROM opening o JOIN t ON t.source_wallet = o.wallet_address AND t.created_lt > o.last_tx_lt
+  UNION ALL
+  SELECT o.owner, o.wallet_address, 'transfer_in', t.created_lt, t.amount
+  FROM opening o JOIN t ON t.destination_owner = o.owner AND t.created_lt > o.last_tx_lt
+  JOIN wt ON wt.address = t.source_wallet AND wt.jetton_master = o.jetton_master
+  UNION ALL
+  SELECT o.owner, o.wallet_address, sup.kind, sup.created_lt,
+         CASE WHEN sup.kind = 'burn' THEN -sup.amount ELSE sup.amount END
+  FROM opening o JOIN sup ON sup.wallet = o.wallet_address AND sup.created_lt > o.last_tx_lt),
+balances AS (SELECT owner, wallet_address, CAST(sum(delta) AS DECIMAL(38,0)) AS balance
+             FROM changes GROUP BY owner, wallet_address)
+"""
+
+TOKEN_BALANCES_SQL = BALANCE_CTES + "SELECT * FROM balances"
+BALANCE_CHANGES_SQL = BALANCE_CTES + """
+SELECT owner, wallet_address, type, lt, CAST(delta AS DECIMAL(38,0)) AS delta FROM changes
+"""
+LATEST_WALLET_STATE_SQL = BALANCE_CTES + """
+SELECT owner, wallet_address, jetton_master, balance, last_tx_lt, state_id FROM (
+  SELECT *, max(last_tx_lt) OVER (PARTITION BY owner, wallet_address) AS newest FROM snap)
+WHERE last_tx_lt = newest
+"""
+HOLDER_COUNTS_SQL = BALANCE_CTES + """
+SELECT wt.jetton_master AS token, count(DISTINCT b.owner) AS total_holders
+FROM balances b JOIN wt ON wt.address = b.wallet_address
+WHERE b.balance > 0 AND b.owner IS NOT NULL GROUP BY wt.jetton_master
+"""
+TOKEN_BALANCE_AUDIT_SQL = BALANCE_CTES + """
+SELECT wt.jetton_master AS token, count(*) AS wallets, CAST(sum(b.balance) AS DECIMAL(38,0)) AS total_balance,
+       count(*) FILTER (WHERE b.balance < 0) AS negative_wallets,
+       count(*) FILTER (WHERE b.balance = 0) AS zero_wallets
+FROM balances b JOIN wt ON wt.address = b.wallet_address GROUP BY wt.jetton_master
+"""

@@ -176,10 +176,12 @@ def active_owners_approx(spark: SparkSession, location: str, as_of=None, rsd: fl
 
 
 def _write_build(spark, frame: DataFrame, path: str, grid: BuildGrid, schema: str) -> DataFrame:
-    append_builds(frame, path)
+    """Write the builds of ``frame`` (replacing only those builds) and read them back."""
+    columns = [c.split()[0] for c in schema.split(", ")]
+    append_builds(frame.select(columns), path)
     history = read_builds(spark, path, schema)
     first, last = grid.build_time(F.lit(0)), grid.build_time(F.lit(grid.count - 1))
-    return history.filter((F.col("build_time") >= first) & (F.col("build_time") <= last))
+    return history.filter((F.col("build_time") >= first) & (F.col("build_time") <= last)).select(columns)
 
 
 def top_tokens_build(spark: SparkSession, location: str, as_of=None, path: str | None = None) -> DataFrame:

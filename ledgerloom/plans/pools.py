@@ -284,12 +284,12 @@ def tvl_with_symbols(spark: SparkSession, location: str, as_of=None) -> DataFram
 
 
 def _write_tvl(spark, mart: PoolMart, path: str) -> DataFrame:
-    rows = mart.tvl.select("build_time", "platform", "address", "jetton_a", "jetton_b", "tvl_ton")
-    append_builds(rows, path)
+    columns = ["build_time", "platform", "address", "jetton_a", "jetton_b", "tvl_ton"]
+    append_builds(mart.tvl.select(columns), path)
     grid = mart.grid
     first, last = grid.build_time(F.lit(0)), grid.build_time(F.lit(grid.count - 1))
     return read_builds(spark, path, TVL_HISTORY_SCHEMA).filter(
-        (F.col("build_time") >= first) & (F.col("build_time") <= last))
+        (F.col("build_time") >= first) & (F.col("build_time") <= last)).select(columns)
 
 
 def tvl_history_build(spark: SparkSession, location: str, as_of=None, path: str | None = None) -> DataFrame:

@@ -127,7 +127,9 @@ def tvl_alerts_run(spark: SparkSession, location: str, as_of=None, min_percent:
     when = _as_of(as_of)
     texts = materialize(alert_messages(spark, location, when, min_percent, min_pool))
     target = path or history_path(spark, location, "tvl_alerts")
-    append_builds(texts.withColumn("as_of", F.timestamp_seconds(F.lit(int(when.timestamp())))), target, "as_of")
+    stamped = texts.select(F.timestamp_seconds(F.lit(int(when.timestamp()))).alias("as_of"), "address", "label", "text")
+    append_builds(stamped, target, "as_of")
     stored = read_builds(spark, target, TVL_ALERT_SCHEMA)
-    return stored.filter(F.col("as_of") == F.timestamp_seconds(F.lit(int(when.timestamp())))).drop("as_of")
+    return stored.filter(F.col("as_of") == F.timestamp_seconds(F.lit(int(when.timestamp())))).select(
+        "address", "label", "text")
 
