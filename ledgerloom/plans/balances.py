@@ -77,25 +77,25 @@ def native_pool_balances(spark: SparkSession, location: str) -> DataFrame:
 
 # DuckDB statements of the same results (tables registered under their names).
 BALANCE_CTES = """
-WITH w AS (SELECT DISTINCT * FROM jetton_wallets),
+WITH wd AS (SELECT DISTINCT * FROM jetton_wallets),
 snap AS (SELECT w.owner, w.address AS wallet_address, w.jetton_master, w.balance, s.last_tx_lt, w.state_id
-         FROM w JOIN account_state s ON s.state_id = w.state_id),
+         FROM wd w JOIN account_state s ON s.state_id = w.state_id),
 opening AS (
   SELECT owner, wallet_address, jetton_master, balance, last_tx_lt FROM (
     SELECT *, row_number() OVER (PARTITION BY owner, wallet_address
                                  ORDER BY last_tx_lt DESC, balance DESC, jetton_master DESC) AS rn
     FROM snap WHERE owner IS NOT NULL) WHERE rn = 1),
-t AS (SELECT DISTINCT * FROM jetton_transfers WHERE successful),
+bt AS (SELECT DISTINCT * FROM jetton_transfers WHERE successful),
 sup AS (SELECT DISTINCT * FROM jetton_supply WHERE successful AND kind IN ('mint', 'burn')),
 wt AS (SELECT DISTINCT address, jetton_master FROM jetton_wallets),
 changes AS (
   SELECT owner, wallet_address, 'balance' AS type, last_tx_lt AS lt, balance AS delta FROM opening
   UNION ALL
   SELECT o.owner, o.wallet_address, 'transfer_out', t.created_lt, -t.amount
-  FROM opening o JOIN t ON t.source_wallet = o.wallet_address AND t.created_lt > o.last_tx_lt
+  FROM opening o JOIN bt t ON t.source_wallet = o.wallet_address AND t.created_lt > o.last_tx_lt
   UNION ALL
   SELECT o.owner, o.wallet_address, 'transfer_in', t.created_lt, t.amount
-  FROM opening o JOIN t ON t.destination_owner = o.owner AND t.created_lt > o.last_tx_lt
+  FROM opening o JOIN bt t ON t.destination_owner = o.owner AND t.created_lt > o.last_tx_lt
   JOIN wt ON wt.address = t.source_wallet AND wt.jetton_master = o.jetton_master
   UNION ALL
   SELECT o.owner, o.wallet_address, sup.kind, sup.created_lt,

@@ -237,3 +237,110 @@ def token_history_backfill(spark: SparkSession, location: str, start=None, end=N
     swaps = refresh_mart(swaps_of(lg), mart_path(spark, location, "dex_swaps"), ["msg_id"])
     target = path or history_path(spark, location, "top_jettons")
     return _write_build(spark, TokenMart(lg, grid, swaps=swaps).top, target, grid, TOKEN_HISTORY_SCHEMA)
+
+
+# DuckDB statements of the single-build results at the default build time
+# (tables registered under their names).
+def _body(ctes: str) -> str:
+    return ctes.strip()[len("WITH "):]
+
+
+def _whole_ton(x: str) -> str:
+    return f"(sign({x}) * ((abs({x})::HUGEINT + 500000000) // 1000000000))"
+
+
+_BASE_SQL = "('" + "', '".join(BASE_ASSETS) + "')"
+_AS_OF_SQL = "TIMESTAMP '2026-12-01 00:00:00'"
+_AS_OF_S = 1796083200
+
+
+def _market_ctes() -> str:
+    from .balances import BALANCE_CTES
+    from .swaps import SWAP_CTES
+    from .tickers import TICKER_BODY
+    return SWAP_CTES + ",\n" + _body(BALANCE_CTES) + ",\n" + TICKER_BODY + f""",
+recent AS (
+  SELECT s.*, coalesce(s.swap_src_token IN {_BASE_SQL}, false) AS src_is_ton,
+         coalesce(s.swap_dst_token IN {_BASE_SQL}, false) AS dst_is_ton
+  FROM swaps s WHERE s.swap_time > {_AS_OF_SQL} - INTERVAL 1 DAY AND s.swap_time <= {_AS_OF_SQL}),
+direct AS (
+  SELECT msg_id, platform, swap_time, swap_src_owner AS swap_owner, swap_src_token AS token,
+         swap_src_amount AS amount_token, swap_dst_amount AS amount_ton, 'sell' AS direction FROM recent WHERE dst_is_ton
+  UNION ALL
+  SELECT msg_id, platform, swap_time, swap_src_owner, swap_dst_token, swap_dst_amount, swap_src_amount, 'buy'
+  FROM recent WHERE src_is_ton),
+prices AS (
+  SELECT token, CAST(sum(amount_ton) AS DOUBLE) / nullif(CAST(sum(amount_token) AS DOUBLE), 0) AS price_raw
+  FROM (SELECT *, rank() OVER (PARTITION BY token, direction ORDER BY swap_time DESC) AS rk FROM direct)
+  WHERE rk <= 3 GROUP BY token),
+significant AS (
+  SELECT p.token, p.price_raw FROM prices p
+  JOIN (SELECT token, sum(amount_ton) AS v FROM direct GROUP BY token) d ON d.token = p.token
+  WHERE {_whole_ton('d.v')} > 100),
+valued AS (
+  SELECT msg_id, platform, swap_time, swap_owner, token, amount_token, amount_ton, direction FROM direct
+  UNION ALL
+  SELECT r.msg_id, r.platform, r.swap_time, r.swap_src_owner, r.swap_src_token, r.swap_src_amount,
+         CAST(round(CAST(r.swap_dst_amount AS DOUBLE) * s.price_raw) AS DECIMAL(38,0)), 'sell'
+  FROM recent r JOIN significant s ON s.token = r.swap_dst_token WHERE NOT r.src_is_ton AND NOT r.dst_is_ton
+  UNION ALL
+  SELECT r.msg_id, r.platform, r.swap_time, r.swap_src_owner, r.swap_dst_token, r.swap_dst_amount,
+         CAST(round(CAST(r.swap_src_amount AS DOUBLE) * s.price_raw) AS DECIMAL(38,0)), 'buy'
+  FROM recent r JOIN significant s ON s.token = r.swap_src_token WHERE NOT r.src_is_ton AND NOT r.dst_is_ton),
+cex_latest AS (
+  SELECT t.platform, t.address, t.price, t.market_volume_ton_24 FROM tickers t
+  JOIN (SELECT platform, max(check_time) AS newest FROM tickers
+        WHERE check_time <= TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY platform) l
+    ON l.platform = t.platform AND l.newest = t.check_time),
+ranked AS (
+  SELECT token, market_volume_ton, rank() OVER (ORDER BY market_volume_ton DESC) AS market_volume_rank FROM (
+    SELECT d.token, CAST({_whole_ton('d.v')} + coalesce(c.cex, 0) AS BIGINT) AS market_volume_ton
+    FROM (SELECT token, sum(amount_ton) AS v FROM valued GROUP BY token) d
+    LEFT JOIN (SELECT address, sum(market_volume_ton_24) AS cex FROM cex_latest GROUP BY address) c
+      ON c.address = d.token)),
+scaled AS (
+  SELECT r.token, m.symbol, p.price_raw * pow(10, coalesce(m.decimals, 9) - 9) AS price,
+         r.market_volume_ton, r.market_volume_rank
+  FROM ranked r JOIN jetton_master m ON m.address = r.token JOIN prices p ON p.token = r.token
+  WHERE r.market_volume_rank > 100 OR r.market_volume_ton > 10),
+created AS (
+  SELECT m.destination AS address, make_timestamp(min(x.utime) * 1000000) AS creation_time
+  FROM messages m JOIN chain_transactions x ON x.tx_id = m.out_tx_id
+  WHERE m.destination IN (SELECT address FROM jetton_master) GROUP BY m.destination),
+holders AS (
+  SELECT wt.jetton_master AS token, count(DISTINCT b.owner) AS total_holders
+  FROM balances b JOIN wt ON wt.address = b.wallet_address
+  WHERE b.balance > 0 AND b.owner IS NOT NULL GROUP BY wt.jetton_master),
+active AS (
+  SELECT token, count(DISTINCT who) AS active_owners_24 FROM (
+    SELECT w.jetton_master AS token, unnest([x.source_owner, x.destination_owner]) AS who
+    FROM (SELECT DISTINCT * FROM jetton_transfers WHERE successful
+          AND utime > {_AS_OF_S} - 86400 AND utime <= {_AS_OF_S}) x
+    JOIN w ON w.address = x.source_wallet)
+  WHERE who IS NOT NULL GROUP BY token),
+top AS (
+  SELECT {_AS_OF_SQL} AS build_time, s.token AS address, c.creation_time, s.symbol, s.price,
+         s.market_volume_ton, s.market_volume_rank, a.active_owners_24, h.total_holders
+  FROM scaled s JOIN created c ON c.address = s.token JOIN holders h ON h.token = s.token
+  JOIN active a ON a.token = s.token),
+platforms AS (
+  SELECT {_AS_OF_SQL} AS build_time, platform, CAST({_whole_ton('sum(amount_ton)')} AS BIGINT) AS market_volume_ton
+  FROM valued GROUP BY platform
+  UNION ALL
+  SELECT {_AS_OF_SQL}, platform, CAST(sum(market_volume_ton_24) AS BIGINT) FROM cex_latest GROUP BY platform)
+"""
+
+
+MARKET_CTES = _market_ctes()
+RECENT_SWAPS_SQL = MARKET_CTES + "SELECT * FROM recent"
+DIRECT_TRADES_SQL = MARKET_CTES + "SELECT * FROM direct"
+LAST_TRADE_PRICES_SQL = MARKET_CTES + "SELECT * FROM prices"
+SIGNIFICANT_PRICES_SQL = MARKET_CTES + "SELECT * FROM significant"
+VALUED_TRADES_SQL = MARKET_CTES + "SELECT * FROM valued"
+LATEST_CEX_SQL = MARKET_CTES + "SELECT * FROM cex_latest"
+TOKEN_VOLUME_RANK_SQL = MARKET_CTES + "SELECT * FROM ranked"
+SCALED_PRICES_SQL = MARKET_CTES + "SELECT * FROM scaled"
+TOKEN_CREATION_SQL = MARKET_CTES + "SELECT * FROM created"
+ACTIVE_OWNERS_SQL = MARKET_CTES + "SELECT * FROM active"
+TOP_TOKENS_SQL = MARKET_CTES + "SELECT * FROM top"
+PLATFORM_VOLUME_SQL = MARKET_CTES + "SELECT * FROM platforms"

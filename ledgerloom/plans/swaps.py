@@ -90,14 +90,14 @@ cand AS (
      AND o.platform = i.platform),
 leg AS (SELECT originated_msg_id, msg_id_1 AS leg, lt_1 AS lt FROM cand
         UNION SELECT originated_msg_id, msg_id_2, lt_2 FROM cand),
-ranked AS (SELECT *, rank() OVER (PARTITION BY originated_msg_id ORDER BY lt) AS rnk FROM leg),
+leg_ranks AS (SELECT *, rank() OVER (PARTITION BY originated_msg_id ORDER BY lt) AS rnk FROM leg),
 paired AS (
   SELECT DISTINCT c.msg_id_1 AS msg_id, c.originated_msg_id, c.platform, c.swap_time,
          c.trader AS swap_src_owner, c.token_1 AS swap_src_token, c.amount_1 AS swap_src_amount,
          c.trader AS swap_dst_owner, c.token_2 AS swap_dst_token, c.amount_2 AS swap_dst_amount
   FROM cand c
-  JOIN ranked r1 ON r1.originated_msg_id = c.originated_msg_id AND r1.leg = c.msg_id_1
-  JOIN ranked r2 ON r2.originated_msg_id = c.originated_msg_id AND r2.leg = c.msg_id_2
+  JOIN leg_ranks r1 ON r1.originated_msg_id = c.originated_msg_id AND r1.leg = c.msg_id_1
+  JOIN leg_ranks r2 ON r2.originated_msg_id = c.originated_msg_id AND r2.leg = c.msg_id_2
   WHERE r2.rnk = r1.rnk + 1),
 swaps AS (SELECT * FROM paired UNION SELECT * FROM t2n UNION SELECT * FROM n2t)
 """
