@@ -45,3 +45,17 @@ def indexer_table_load(spark: SparkSession, location: str, path: str | None = No
 def trace_roots(spark: SparkSession, location: str) -> DataFrame:
     """First message of every message's causal chain, with the chain depth."""
     return _trace_roots(ledger(spark, location).messages, materialize)
+
+
+# DuckDB statement of the trace roots for messages without parent cycles
+# (tables registered under their names).
+TRACE_ROOTS_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT msg_id, in_tx_id, out_tx_id FROM messages),
+par AS (SELECT m.msg_id, min(p.msg_id) AS parent FROM m LEFT JOIN m p ON p.in_tx_id = m.out_tx_id
+        GROUP BY m.msg_id),
+walk(msg_id, cur, depth) AS (
+  SELECT msg_id, msg_id, 0 FROM par
+  UNION ALL
+  SELECT w.msg_id, p.parent, w.depth + 1 FROM walk w JOIN par p ON p.msg_id = w.cur WHERE p.parent IS NOT NULL)
+SELECT msg_id, arg_max(cur, depth) AS root_msg_id, CAST(max(depth) AS INTEGER) AS depth FROM walk GROUP BY msg_id
+"""

@@ -35,3 +35,28 @@ def nft_deals_refresh(spark: SparkSession, location: str, path: str | None = Non
     lg = ledger(spark, location)
     target = path or mart_path(spark, location, "nft_deals")
     return refresh_mart(N.nft_deals(lg.nft_transfers, lg.nft_sales), target, None)
+
+
+# DuckDB statements of the same results (tables registered under their names).
+NFT_CTES = """
+WITH ok AS (SELECT DISTINCT nft_item, current_owner, new_owner, created_lt, utime
+            FROM nft_transfers WHERE successful),
+last_moves AS (SELECT nft_item, current_owner, new_owner, created_lt, utime FROM (
+                 SELECT *, max(created_lt) OVER (PARTITION BY nft_item) AS newest FROM ok)
+               WHERE created_lt = newest),
+snap AS (SELECT i.address, i.collection, i.owner, s.last_tx_lt
+         FROM nft_item i JOIN account_state s ON s.state_id = i.state_id),
+owners AS (SELECT DISTINCT s.address, s.collection, coalesce(l.new_owner, s.owner) AS owner
+           FROM snap s LEFT JOIN last_moves l ON l.nft_item = s.address AND l.created_lt > s.last_tx_lt
+                                            AND l.new_owner IS NOT NULL),
+listed AS (SELECT o.address, o.collection, coalesce(s.owner, o.owner) AS owner, s.price
+           FROM owners o LEFT JOIN nft_item_sale s ON s.address = o.owner),
+deals AS (SELECT DISTINCT s.address AS sale_address, t.nft_item AS address,
+                 make_timestamp(t.utime * 1000000) AS deal_time, s.owner AS seller, t.new_owner AS buyer, s.price
+          FROM ok t JOIN nft_item_sale s ON s.address = t.current_owner
+          WHERE s.owner IS NOT NULL AND t.new_owner IS NOT NULL AND t.new_owner <> s.owner)
+"""
+LAST_NFT_TRANSFERS_SQL = NFT_CTES + "SELECT * FROM last_moves"
+NFT_OWNERS_SQL = NFT_CTES + "SELECT * FROM owners"
+NFT_LISTINGS_SQL = NFT_CTES + "SELECT * FROM listed"
+NFT_DEALS_SQL = NFT_CTES + "SELECT * FROM deals"

@@ -309,3 +309,42 @@ def tvl_history_backfill(spark: SparkSession, location: str, start=None, end=Non
     """Rebuild the TVL history for every build time in ``[start, end]`` and write it."""
     grid = BuildGrid(as_instant(start, DEFAULT_BACKFILL_START), as_instant(end, DEFAULT_AS_OF), step)
     return _write_tvl(spark, tvl_history(spark, location, grid), path or history_path(spark, location, "tvl"))
+
+
+# DuckDB statements of the same results (tables registered under their names).
+POOL_CTES = """
+WITH dex AS (SELECT DISTINCT platform, address, type, sub_op FROM registries WHERE registry = 'dex_pools_info'),
+lp AS (SELECT platform, address, type FROM registries WHERE registry = 'lp_info'),
+admins AS (SELECT DISTINCT address FROM dex WHERE platform = 'riverswap' AND type = 'in'),
+by_admin AS (SELECT DISTINCT m.address FROM jetton_master m
+             WHERE m.admin_address IN (SELECT address FROM admins) AND starts_with(m.name, 'LP Token for')),
+by_registry AS (SELECT DISTINCT address FROM dex WHERE platform = 'tidevault' AND type = 'in'),
+discovered AS (SELECT address FROM by_admin UNION SELECT address FROM by_registry),
+pool_states AS (SELECT address, check_time, code_hash, data FROM (
+                  SELECT *, max(last_tx_lt) OVER (PARTITION BY address) AS newest FROM account_state
+                  WHERE address IN (SELECT address FROM discovered)) WHERE last_tx_lt = newest),
+inbound AS (SELECT DISTINCT msg_id, source_wallet, destination_owner FROM jetton_transfers
+            WHERE destination_owner IN (SELECT address FROM lp)),
+activity AS (
+  SELECT * FROM (
+    SELECT i.destination_owner AS address, w.jetton_master, count(*) AS transfers_cnt,
+           row_number() OVER (PARTITION BY i.destination_owner
+                              ORDER BY count(*) DESC, w.jetton_master DESC) AS activity_rank
+    FROM inbound i JOIN (SELECT DISTINCT address, jetton_master FROM jetton_wallets) w ON w.address = i.source_wallet
+    GROUP BY i.destination_owner, w.jetton_master)
+  WHERE activity_rank <= 2),
+tops AS (SELECT address, max(CASE WHEN activity_rank = 1 THEN jetton_master END) AS t1,
+                max(CASE WHEN activity_rank = 2 THEN jetton_master END) AS t2 FROM activity GROUP BY address),
+pairs AS (
+  SELECT l.platform, l.type, l.address,
+         CASE WHEN l.type = 'ton2token' THEN t.t1
+              WHEN l.type = 'token2token' AND t.t2 IS NOT NULL THEN greatest(t.t1, t.t2) END AS jetton_a,
+         CASE WHEN l.type = 'ton2token' THEN 'EQALc7nreOAMkyVwtkjjlvB0zteJJWUD_HQkMntfc5hMtZbw'
+              WHEN l.type = 'token2token' AND t.t2 IS NOT NULL THEN least(t.t1, t.t2) END AS jetton_b
+  FROM lp l JOIN tops t ON t.address = l.address WHERE t.t1 IS NOT NULL)
+"""
+LP_POOLS_BY_ADMIN_SQL = POOL_CTES + "SELECT * FROM by_admin"
+POOLS_BY_REGISTRY_SQL = POOL_CTES + "SELECT * FROM by_registry"
+LATEST_POOL_STATE_SQL = POOL_CTES + "SELECT * FROM pool_states"
+POOL_TOKEN_ACTIVITY_SQL = POOL_CTES + "SELECT * FROM activity"
+INFER_POOL_PAIRS_SQL = POOL_CTES + "SELECT * FROM pairs"

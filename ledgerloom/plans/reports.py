@@ -81,3 +81,36 @@ def missing_images(spark: SparkSession, location: str, as_of=None, gateway: str
     from .market import _single
     mart = _single(spark, location, as_of)
     return R.missing_images(mart.top, R.token_images(mart.lg.masters, gateway))
+
+
+# DuckDB statement of the image resolution (tables registered under their names).
+TOKEN_IMAGES_SQL = """
+WITH m AS (
+  SELECT address, image,
+         CASE WHEN image_data IS NOT NULL AND length(image_data) > 0 AND length(image_data) % 4 = 0
+                   AND regexp_full_match(image_data, '[A-Za-z0-9+/]*={0,2}')
+              THEN from_base64(image_data) END AS blob
+  FROM jetton_master),
+k AS (
+  SELECT *, regexp_matches(image, '^(?i)ipfs://') AS is_ipfs,
+         regexp_extract(image, '^(?i)ipfs://([^/?#]*)', 1) AS cid,
+         regexp_extract(image, '^(?i)ipfs://[^/?#]*([^?#]*)', 1) AS path,
+         (image IS NOT NULL AND length(image) > 0) AS has_url,
+         upper(hex(blob)) AS h
+  FROM m)
+SELECT address, sha256(address) AS address_hash,
+       CASE WHEN blob IS NOT NULL THEN 'data'
+            WHEN has_url AND is_ipfs AND path <> '' THEN 'missing'
+            WHEN has_url THEN 'url' ELSE 'missing' END AS kind,
+       CASE WHEN blob IS NOT NULL THEN NULL
+            WHEN has_url AND is_ipfs AND path = '' THEN 'https://w3s.link/ipfs/' || cid
+            WHEN has_url AND NOT is_ipfs THEN image END AS image_url,
+       CASE WHEN blob IS NULL THEN NULL
+            WHEN starts_with(h, '89504E470D0A1A0A') THEN 'image/png'
+            WHEN starts_with(h, 'FFD8FF') THEN 'image/jpeg'
+            WHEN starts_with(h, '474946383761') OR starts_with(h, '474946383961') THEN 'image/gif'
+            WHEN starts_with(h, '52494646') AND substr(h, 17, 8) = '57454250' THEN 'image/webp'
+            WHEN starts_with(h, '3C737667') OR starts_with(h, '3C3F786D6C') THEN 'image/svg+xml'
+            ELSE 'application/octet-stream' END AS mime
+FROM k
+"""
