@@ -42,6 +42,18 @@ class BatchLog:
         fs, p = _fs(self.spark, f"{self.path}/batch={batch_id}/_SUCCESS")
         return bool(fs.exists(p))
 
+    def batches(self) -> list[int]:
+        """Ids of the batches written completely."""
+        fs, p = _fs(self.spark, self.path)
+        if not fs.exists(p):
+            return []
+        ids = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and self.written(int(name.split("=", 1)[1])):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
     def read(self, before: int | None = None) -> DataFrame:
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):

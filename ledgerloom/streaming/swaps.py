@@ -35,25 +35,35 @@ def landed(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def swaps_stream_incremental(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """Land streamed rows, then add every newly complete swap to the swap log; return the log.
+    """Land streamed rows, then upsert the swaps they complete or change; return the swap mart.
 
-    Legs and chain messages may land in any order and in different batches: the
-    swap shapes are evaluated over everything landed so far, and only swaps whose
-    ``msg_id`` is not yet in the log are appended, so a swap appears once, when
-    its last piece has landed.  Each round writes under its own number and is
-    skipped if already written, so a restart neither loses nor repeats swaps.
+    Legs and chain messages may land in any order and in different batches, and a
+    late leg can change which legs of a trace pair up.  Each round evaluates the
+    swap shapes over everything landed so far and writes only the difference to
+    the previous state: a +1 row for each new swap row and a -1 row for each
+    swap row that no longer holds.  The mart is the set of rows whose signs sum
+    to one, so every ``msg_id`` appears once.  A round writes under its own
+    number and is skipped when already complete, so a restart neither loses nor
+    repeats swaps; the signed log is also the change stream that downstream
+    streaming jobs read.
     """
     lg = Ledger(spark, location)
     base = stream_dir(spark, location, "swaps")
     land(spark, location, base, max_files)
-    log = BatchLog(spark, f"{base}/log", SWAP_SCHEMA)
-    done = log.read()
-    round_id = done.agg(F.max("batch")).first()[0]
-    round_id = 0 if round_id is None else round_id + 1
-    if not log.written(round_id):
-        swaps = reconstruct_swaps(landed(spark, base, "jetton_transfers"), lg.wallets,
-                                  landed(spark, base, "messages"), landed(spark, base, "chain_transactions"),
-                                  lg.dex_pools)
-        new = swaps.join(done.select("msg_id"), "msg_id", "left_anti").select(SWAP_COLUMNS)
-        log.write(new, round_id)
-    return log.read().drop("batch")
+    log = BatchLog(spark, f"{base}/log", SWAP_SCHEMA + ", sign int")
+    done = log.batches()
+    round_id = done[-1] + 1 if done else 0
+    previous = current_swaps(log, before=round_id)
+    swaps = reconstruct_swaps(landed(spark, base, "jetton_transfers"), lg.wallets,
+                              landed(spark, base, "messages"), landed(spark, base, "chain_transactions"),
+                              lg.dex_pools).select(SWAP_COLUMNS)
+    changes = swaps.subtract(previous).withColumn("sign", F.lit(1)).unionByName(
+        previous.subtract(swaps).withColumn("sign", F.lit(-1)))
+    log.write(changes, round_id)
+    return current_swaps(log)
+
+
+def current_swaps(log: BatchLog, before: int | None = None) -> DataFrame:
+    """Swap rows whose signed log entries sum to one."""
+    rows = log.read(before)
+    return rows.groupBy(*SWAP_COLUMNS).agg(F.sum("sign").alias("n")).filter(F.col("n") > 0).select(SWAP_COLUMNS)
