@@ -16,7 +16,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import epoch
@@ -119,3 +119,52 @@ def grid_frame(spark, grid: BuildGrid, name: str = "build_time") -> DataFrame:
 
 def window_ceiling(window: timedelta) -> int:
     return int(math.ceil(window.total_seconds()))
+
+
+# Largest number of builds one row may be copied into before trailing-window
+# distinct counts switch from copying rows to interval events.
+MAX_COPY_FANOUT = 8
+
+
+def fanout(grid: BuildGrid, window_seconds: int) -> int:
+    """Most builds a single row can fall into: the window over the step, capped by the grid."""
+    return min(grid.count, -(-window_seconds // grid.step_s) + 1)
+
+
+def sliding_distinct_count(rows: DataFrame, keys: list[str], member: str, seconds: Column,
+                           window_seconds: int, grid: BuildGrid, name: str = "n") -> DataFrame:
+    """Distinct ``member`` values per ``keys`` in each build's trailing window, without fan-out.
+
+    Each (keys, member) pair covers the builds of the union of the intervals
+    ``[t, t + window)`` of its rows; overlapping intervals are merged, each
+    merged interval becomes a +1 and a -1 event at its first and past-last build
+    index, events are summed per (keys, index) and a running sum per key gives
+    the count from one event to the next.  The running sum sees at most one row
+    per build index and key, so a hot key never holds more rows than the grid
+    has builds, and rows are never copied once per build of their window.
+    Returns ``build_time, *keys, name`` for builds with a positive count.
+    When a row can fall into only a few builds, copying it is cheaper and is used.
+    """
+    if fanout(grid, window_seconds) <= MAX_COPY_FANOUT:
+        copied = assign_builds(rows.select(*keys, member, seconds.alias("_t")), F.col("_t"), window_seconds, grid)
+        return copied.groupBy("build_time", *keys).agg(F.count_distinct(member).cast("long").alias(name))
+    k_lo = F.greatest(grid.index_at_or_after(seconds), F.lit(0))
+    k_hi = F.least(grid.index_at_or_after(seconds + F.lit(window_seconds)) - 1, F.lit(grid.count - 1))
+    spans = rows.filter((seconds <= F.lit(grid.last_s)) & (seconds > F.lit(grid.start_s - window_seconds))) \
+        .select(*keys, member, k_lo.alias("lo"), k_hi.alias("hi")).filter(F.col("lo") <= F.col("hi")).distinct()
+    by_member = Window.partitionBy(*keys, member).orderBy("lo", "hi")
+    reach = F.max("hi").over(by_member.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("fresh", F.when(reach.isNull() | (F.col("lo") > reach + 1), 1).otherwise(0))
+    spans = spans.withColumn("piece", F.sum("fresh").over(by_member.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = spans.groupBy(*keys, member, "piece").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    events = merged.select(*keys, F.explode(F.array(
+        F.struct(F.col("lo").alias("k"), F.lit(1).alias("d")),
+        F.struct((F.col("hi") + 1).alias("k"), F.lit(-1).alias("d")))).alias("e"))
+    steps = events.groupBy(*keys, F.col("e.k").alias("k")).agg(F.sum("e.d").alias("d"))
+    by_key = Window.partitionBy(*keys).orderBy("k")
+    steps = steps.withColumn(name, F.sum("d").over(by_key.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("k_next", F.lead("k").over(by_key))
+    live = steps.filter((F.col(name) > 0) & (F.col("k") < grid.count))
+    end = F.least(F.coalesce(F.col("k_next"), F.lit(grid.count)), F.lit(grid.count)) - 1
+    out = live.withColumn("_k", F.explode(_indexes(F.col("k"), end)))
+    return out.select(grid.build_time(F.col("_k")).alias("build_time"), *keys, F.col(name).cast("long").alias(name))

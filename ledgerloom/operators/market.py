@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import (BASE_ASSETS, LAST_TRADES, LIST_MIN_RANK, LIST_MIN_VOLUME,
                       MIN_PRICE_VOLUME, NANO)
 from ..functions.numeric import div_round_half_away, ratio, round_half_away_amount
-from .builds import BuildGrid, assign_builds
+from .builds import BuildGrid, assign_builds, sliding_distinct_count
 from .swaps import wallet_tokens
 
 DAY = timedelta(days=1)
@@ -142,21 +142,23 @@ def active_owners(transfers: DataFrame, wallets: DataFrame, grid: BuildGrid,
                   approximate: bool = False, window: timedelta = DAY, rsd: float = 0.01) -> DataFrame:
     """Distinct senders and recipients of successful transfers per token in each build's window.
 
-    The time filter on ``utime`` is pushed to the scan before rows are copied to
-    their builds.
+    The time filter on ``utime`` is pushed to the scan; long backfills count
+    with interval events instead of copying transfers into every build.
     """
-    ok = transfers.filter(F.col("successful")).select(
-        "msg_id", "utime", "source_wallet", "source_owner", "destination_owner").dropDuplicates(["msg_id"])
-    recent = assign_builds(ok, F.col("utime"), int(window.total_seconds()), grid)
-    typed = recent.join(wallet_tokens(wallets, "source_wallet"), "source_wallet")
-    people = typed.select("build_time", F.col("jetton_master").alias("token"),
+    seconds = int(window.total_seconds())
+    in_range = (F.col("utime") <= F.lit(grid.last_s)) & (F.col("utime") > F.lit(grid.start_s - seconds))
+    # Repeated transfer rows name the same owners, so distinct counting absorbs them.
+    ok = transfers.filter(F.col("successful") & in_range).select(
+        "utime", "source_wallet", "source_owner", "destination_owner")
+    typed = ok.join(wallet_tokens(wallets, "source_wallet"), "source_wallet")
+    people = typed.select(F.col("jetton_master").alias("token"), "utime",
                           F.explode(F.array("source_owner", "destination_owner")).alias("who")) \
         .filter(F.col("who").isNotNull())
     if approximate:
-        agg = F.approx_count_distinct("who", rsd)
-    else:
-        agg = F.count_distinct("who")
-    return people.groupBy("build_time", "token").agg(agg.cast("long").alias("active_owners_24"))
+        recent = assign_builds(people, F.col("utime"), seconds, grid)
+        return recent.groupBy("build_time", "token").agg(
+            F.approx_count_distinct("who", rsd).cast("long").alias("active_owners_24"))
+    return sliding_distinct_count(people, ["token"], "who", F.col("utime"), seconds, grid, "active_owners_24")
 
 
 def top_tokens(scaled: DataFrame, created: DataFrame, holders: DataFrame, active: DataFrame) -> DataFrame:

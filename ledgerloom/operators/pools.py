@@ -17,7 +17,7 @@ from ..config import (BASE_ASSETS, LP_TOKEN_PREFIX, MASTER_REPORTING_PLATFORM, M
                       MIN_PAIR_SWAPS, NANO, NATIVE_COIN, NATIVE_SYMBOL, WALLET_REPORTING_PLATFORM)
 from ..functions import payloads as P
 from ..functions.numeric import div_round_half_away
-from .builds import BuildGrid, assign_builds, assign_spans
+from .builds import BuildGrid, assign_builds, assign_spans, sliding_distinct_count
 from .swaps import wallet_tokens
 
 RESERVE_COLUMNS = ["platform", "type", "address", "jetton_a", "jetton_b", "balance_a", "balance_b"]
@@ -174,16 +174,19 @@ def reported_reserves(observations: DataFrame, wallets: DataFrame, grid: BuildGr
 
 
 def pair_activity(swaps: DataFrame, grid: BuildGrid, days: int = 30) -> DataFrame:
-    """Distinct swap traces per ordered token pair in each build's trailing ``days``."""
+    """Distinct swap traces per ordered token pair in each build's trailing ``days``.
+
+    Computed with interval events per (pair, trace) rather than by copying every
+    swap into each build of its thirty-day window.
+    """
     s = swaps.filter(F.col("swap_src_token").isNotNull() & F.col("swap_dst_token").isNotNull()) \
-        .select("originated_msg_id", "swap_time", "swap_src_token", "swap_dst_token")
-    s = assign_builds(s, F.unix_seconds("swap_time"), days * 86400, grid)
-    both = s.select("build_time", "originated_msg_id", F.explode(F.array(
+        .select("originated_msg_id", F.unix_seconds("swap_time").alias("t"), "swap_src_token", "swap_dst_token")
+    both = s.select("originated_msg_id", "t", F.explode(F.array(
         F.struct(F.col("swap_src_token").alias("jetton_a"), F.col("swap_dst_token").alias("jetton_b")),
         F.struct(F.col("swap_dst_token").alias("jetton_a"), F.col("swap_src_token").alias("jetton_b")),
-    )).alias("p"))
-    return both.groupBy("build_time", "p.jetton_a", "p.jetton_b").agg(
-        F.count_distinct("originated_msg_id").alias("swaps_cnt"))
+    )).alias("p")).select("originated_msg_id", "t", "p.jetton_a", "p.jetton_b")
+    return sliding_distinct_count(both, ["jetton_a", "jetton_b"], "originated_msg_id", F.col("t"),
+                                  days * 86400, grid, "swaps_cnt")
 
 
 def _active_pools(reserves: DataFrame, activity: DataFrame, min_swaps: int) -> DataFrame:
