@@ -112,11 +112,6 @@ def assign_spans(df: DataFrame, begin_seconds: Column, end_seconds: Column,
     return out.withColumn(name, grid.build_time(F.col("_build_k"))).drop("_build_k")
 
 
-def grid_frame(spark, grid: BuildGrid, name: str = "build_time") -> DataFrame:
-    """One row per build time of the grid (a small, parameter-sized frame)."""
-    return spark.range(grid.count).select(grid.build_time(F.col("id")).alias(name))
-
-
 def window_ceiling(window: timedelta) -> int:
     return int(math.ceil(window.total_seconds()))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,15 @@ def history_path(spark: SparkSession, location: str, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet below the shared checkpoint folder and continue from the files.
 
     Used for intermediate results that several branches of a job read (the swap
-    rows, parsed tickers): the branches then scan one file set instead of
-    re-planning the joins that produced it, and lost executors recompute nothing
-    upstream of it.
+    rows, parsed tickers, the priced set of an iteration): the branches then
+    scan one columnar file set, with column pruning and pushed filters, instead
+    of re-planning the joins that produced it, and a lost executor recomputes
+    nothing upstream of it.  One write job computes the rows once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/ledgerloom/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

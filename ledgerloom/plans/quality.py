@@ -62,7 +62,7 @@ def parse_backlog(spark: SparkSession, location: str) -> DataFrame:
     """Unusable landed payloads (the parse queue) and accounts never checked, against their limits.
 
     The parse queue is the set of landed payloads that did not parse; unchecked
-    accounts are pool accounts whose newest snapshot has no check time.
+    accounts are accounts none of whose snapshots has a check time.
     """
     lg = ledger(spark, location)
     queue = T.quarantine(T.parse_payloads(lg.payloads))
