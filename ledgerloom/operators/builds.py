@@ -12,7 +12,6 @@ shuffle, so the fan-out never crosses the network.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -112,10 +111,6 @@ def assign_spans(df: DataFrame, begin_seconds: Column, end_seconds: Column,
     return out.withColumn(name, grid.build_time(F.col("_build_k"))).drop("_build_k")
 
 
-def window_ceiling(window: timedelta) -> int:
-    return int(math.ceil(window.total_seconds()))
-
-
 # Largest number of builds one row may be copied into before trailing-window
 # distinct counts switch from copying rows to interval events.
 MAX_COPY_FANOUT = 8
