@@ -22,6 +22,10 @@ from ..session import shared_dir
 
 VERSION_PREFIX = "version="
 
+# Layout version of the workspace folders; a change of table layouts moves to a
+# new folder instead of reading state written in an older layout.
+WORKSPACE_LAYOUT = "layout-2"
+
 
 class DuplicateKeyError(RuntimeError):
     """A refresh produced two rows with the same key; the previous mart stays."""
@@ -34,7 +38,7 @@ def workspace(spark: SparkSession, location: str) -> str:
     so marts built from different inputs never mix.
     """
     digest = hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/ledgerloom/{digest}"
+    return f"{shared_dir(spark)}/ledgerloom/{WORKSPACE_LAYOUT}/{digest}"
 
 
 def _fs(spark: SparkSession, path: str):
