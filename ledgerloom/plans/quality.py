@@ -81,7 +81,7 @@ def evaluate_checks(spark: SparkSession, location: str, as_of=None) -> DataFrame
 
 
 def quality_watchdog_run(spark: SparkSession, location: str, as_of=None, path: str | None = None) -> DataFrame:
-    """Hourly watchdog: judge every check and append violations to the alert table."""
+    """Hourly watchdog: evaluate every check and append violations to the alert table."""
     when = _as_of(as_of)
     out = materialize(Q.check_messages(_evaluated(ledger(spark, location), when)))
     alerts = out.filter(F.col("violated")).select(
