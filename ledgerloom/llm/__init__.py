@@ -6,9 +6,12 @@ returned, so their names cannot clash.  ``jobs`` applies the operators to the
 tables of an input location.
 """
 
+import os
 import sys
 
 from pyspark import cloudpickle
 
-# Functions that run in Python workers travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+if _ROOT not in os.environ.get("PYTHONPATH", "").split(os.pathsep) and not _ROOT.endswith("-packages"):
+    # Run from a source folder that Python workers do not know: functions travel with the job.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])

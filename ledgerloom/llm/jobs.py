@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from .contamination import contamination
 from .language import identify_language, language_samples
+from .license_scan import license_labels
 from .near_duplicates import near_duplicate_classes
+from .quality import quality_verdicts
 from .repeated_passages import remove_repeated_passages
 
 
@@ -47,3 +49,14 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Bytes of every document that repeat a 50-byte string of an earlier one, and a digest of the rest."""
     left = remove_repeated_passages(table(spark, location, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_statements(spark: SparkSession, location: str) -> DataFrame:
+    """Licence phrases and statements found in every document."""
+    return license_labels(table(spark, location, "documents"))
+
+
+def quality(spark: SparkSession, location: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_verdicts(table(spark, location, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
