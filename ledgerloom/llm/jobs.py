@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import contamination
 from .language import identify_language, language_samples
 from .license_scan import license_labels
+from .main_text import main_text
 from .near_duplicates import near_duplicate_classes
+from .pieces import decode_pieces, encode_pieces
 from .quality import quality_verdicts
 from .repeated_passages import remove_repeated_passages
+from .token_files import read_token_files, write_token_files
+from .toxicity import fit_severity, grade_severity
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -60,3 +66,33 @@ def quality(spark: SparkSession, location: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_verdicts(table(spark, location, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
+
+
+def toxic_severity(spark: SparkSession, location: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learned from the labelled ones."""
+    docs = table(spark, location, "documents")
+    labels = table(spark, location, "labels").select("doc_id", "toxic")
+    return grade_severity(docs, fit_severity(docs.join(labels, "doc_id")))
+
+
+def token_files(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from the token files."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    stored_ids = read_token_files(write_token_files(table(spark, location, "documents"), path))
+    return stored_ids.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_pieces(spark: SparkSession, location: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, and a checksum of the text they decode to."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(table(spark, location, "documents"), path), path)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                          F.length("text").cast("long").alias("n_chars"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = table(spark, location, "pages")
+    text = main_text(pages).withColumnRenamed("page_id", "id")
+    return pages.select("page_id", "url").join(text, F.col("page_id") == F.col("id")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -67,10 +67,19 @@ class Words:
         powers, inverse = _power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[_LOWER[data]] * powers[: len(data)], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        self._sums, self._inverse = sums, inverse
+        self.hashes = self._hash(self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(self.bounds)
 
+    def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words longer than ``size`` bytes, and the hash of their first ``size`` bytes."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        return longer, self._hash(self.starts[longer], self.starts[longer] + size)
+
     def grams(self, n: int) -> np.ndarray:
         """Hash of the ``n`` words from each word on; the last ``n - 1`` of a text run over its end."""
         total = np.full(max(len(self.hashes) - n + 1, 0), np.uint64(n))
