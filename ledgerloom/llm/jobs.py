@@ -65,7 +65,7 @@ def license_statements(spark: SparkSession, location: str) -> DataFrame:
 def quality(spark: SparkSession, location: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_verdicts(table(spark, location, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def toxic_severity(spark: SparkSession, location: str) -> DataFrame:
