@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     anchors = blocks.applyInPandas(_anchor_hashes(length, n), "block long, bucket long, hashes binary, repeated binary")
     common = anchors.groupBy("bucket").applyInPandas(_common_hashes, "block long, hashes binary")
     pieces = blocks.cogroup(common.groupBy("block")).applyInPandas(
-        _stretches(length, n), "bucket long, doc_id long, start long, stop long, stretch binary")
+        _stretches(length, n), "bucket long, packed binary")
     spans = pieces.groupBy("bucket").applyInPandas(_repeated_spans(length), "doc_id long, start long, stop long")
     return blocks.cogroup(spans.select("doc_id", "start", "stop", block).groupBy("block")).applyInPandas(
         _without_spans(whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
@@ -164,19 +164,31 @@ def _stretches(length: int, buckets: int):
             for column, values in zip(columns, (hashes % np.uint64(buckets), ids[row + text], low - offsets[text], stop - offsets[text])):
                 column.append(values.astype(np.int64))
         if not stretch:
-            return pd.DataFrame({"bucket": [], "doc_id": [], "start": [], "stop": [], "stretch": []})
+            return pd.DataFrame({"bucket": [], "packed": []})
         bucket, doc, start, stop = (np.concatenate(c) for c in columns)
         _, later = _later_copies(stretch, doc)
         spans = _merged(doc[later], start[later], stop[later])
         spans["bucket"], spans["stretch"] = spans["doc_id"] % buckets, None
         first = np.flatnonzero(~later)
-        return pd.concat([spans, pd.DataFrame({
+        rows = pd.concat([spans, pd.DataFrame({
             "bucket": bucket[first], "doc_id": doc[first], "start": start[first], "stop": stop[first],
-            "stretch": [stretch[k] for k in first]})])[["bucket", "doc_id", "start", "stop", "stretch"]]
+            "stretch": [stretch[k] for k in first]})])
+        packed = [(key, _packed(own)) for key, own in rows.groupby("bucket")]
+        return pd.DataFrame(packed, columns=["bucket", "packed"])
 
     return stretches
 
 
+def _packed(rows: pd.DataFrame) -> bytes:
+    """Rows of one block and bucket as one compressed value: short strings alone hardly compress."""
+    batch = pa.record_batch([pa.array(rows[c], pa.int64()) for c in ("doc_id", "start", "stop")]
+                            + [pa.array(rows["stretch"], pa.large_binary())], ["doc_id", "start", "stop", "stretch"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def _later_copies(stretch: list[bytes], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each distinct stretch, and whether a smaller document has the same one."""
     number = pa.array(stretch, pa.large_binary()).dictionary_encode().indices.to_numpy()
@@ -202,7 +214,8 @@ def _merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFram
 def _repeated_spans(length: int):
     """Spans of the stretches of one bucket whose windows a smaller document also holds."""
 
-    def spans(rows: pd.DataFrame) -> pd.DataFrame:
+    def spans(packed: pd.DataFrame) -> pd.DataFrame:
+        rows = pa.concat_tables(pa.ipc.open_stream(p).read_all() for p in packed["packed"]).to_pandas()
         done, rows = rows[rows["stretch"].isna()], rows[rows["stretch"].notna()]
         doc, start, stop = (rows[c].to_numpy(np.int64) for c in ("doc_id", "start", "stop"))
         if not len(rows):
