@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space within pieces
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000  # about 200 MB, and half as much for as many pairs of pieces
+BEGINNING = -1  # a text that only begins a piece
+NO_PIECE = -2  # a character outside the vocabulary, spelled in bytes
 
 
 class PieceModel:
@@ -36,18 +38,19 @@ class PieceModel:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.control = {i for i in special if i not in self.byte_of}
         self.longest = max(map(len, self.ids))
-        self.beginnings = {text[:k] for text in self.ids for k in range(1, len(text) + 1)}
-        self.fitting: dict[tuple[str, str], bool] = {}
+        self.steps = {text[:k]: BEGINNING for text in self.ids for k in range(1, len(text))} | self.ids
+        # Runs of text that no piece reaches across: to the next space, or line break if no piece holds one.
+        stops = SPACE if any("\n" in text for text in self.ids) else SPACE + "\n"
+        self.runs = re.compile(f"{SPACE}+[^{stops}]*|[^{stops}]+|\n")
+        self.fitting: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
-    def fits(self, left: str, right: str) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether merging the characters of both pieces, best score first, ends in these two."""
-        pair = (left, right)
-        fit = self.fitting.get(pair)
-        if fit is None:
-            if len(self.fitting) > CACHED_WORDS:
-                self.fitting.clear()
-            fit = self.fitting[pair] = left + right not in self.ids and self._merged([*left, *right]) == [left, right]
+        a, b = self.texts[left], self.texts[right]
+        if len(self.fitting) > CACHED_WORDS:
+            self.fitting.clear()
+        fit = self.fitting[left * len(self.texts) + right] = a + b not in self.ids and self._merged([*a, *b]) == [a, b]
         return fit
 
     def _merged(self, parts: list[str]) -> list[str]:
@@ -61,22 +64,25 @@ class PieceModel:
                     scores[k] = self.scores.get(parts[k] + parts[k + 1])
         return parts
 
-    def stream(self, text: str) -> Iterator[str]:
-        """Pieces of a text in order, each given out as soon as no later character can change it."""
-        ids, beginnings, fitting = self.ids, self.beginnings, self.fitting
+    def stream(self, text: str) -> Iterator[int]:
+        """Ids of a text in order, each given out as soon as no later character can change it."""
+        steps, fitting, vocabulary = self.steps, self.fitting, len(self.texts)
         longest, size = self.longest, len(text)
-        back: dict[int, tuple[int, str]] = {0: (-1, "")}  # position: where its last piece begins, and that piece
+        back = {0: (-1, NO_PIECE)}  # position: where its last piece begins, and that piece
         done = 0
         for at in range(size):
             if at not in back:
                 continue
             last = back[at][1]
             for stop in range(at + 1, min(at + longest, size) + 1):
-                piece = text[at:stop]
-                if piece not in beginnings and stop > at + 1:
-                    break
-                if stop not in back and (piece in ids or stop == at + 1):
-                    fit = fitting.get((last, piece)) if last else True
+                piece = steps.get(text[at:stop], NO_PIECE)
+                if piece < 0:
+                    if stop == at + 1 and stop not in back:
+                        back[stop] = (at, NO_PIECE)
+                    if piece == NO_PIECE:
+                        break
+                elif stop not in back:
+                    fit = True if last < 0 else fitting.get(last * vocabulary + piece)
                     if self.fits(last, piece) if fit is None else fit:
                         back[stop] = (at, piece)
             if at - done >= 4 * longest:
@@ -86,39 +92,27 @@ class PieceModel:
                     alive.remove(farthest)
                     alive.add(back[farthest][0])
                 common = alive.pop()
-                yield from self._path(back, done, min(common, size))
+                yield from self._path(text, back, done, common)
                 back = {p: step for p, step in back.items() if p >= common}
                 done = common
-        yield from self._path(back, done, size)
+        yield from self._path(text, back, done, size)
 
-    @staticmethod
-    def _path(back: dict[int, tuple[int, str]], start: int, stop: int) -> list[str]:
-        pieces = []
+    def _path(self, text: str, back: dict[int, tuple[int, int]], start: int, stop: int) -> list[int]:
+        ids: list[int] = []
         while stop > start:
-            stop, piece = back[stop]
-            pieces.append(piece)
-        return pieces[::-1]
-
-    def _word(self, word: str) -> bytes:
-        out: list[int] = []
-        for piece in self.stream(word):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out += [self.bytes[b] for b in piece.encode()]
-        return np.array(out, np.int32).tobytes()
+            end = stop
+            stop, piece = back[end]
+            ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[stop:end].encode())]
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; no piece crosses from a word to the space after it, so words are encoded once."""
+        """Ids of a text; runs between spaces are encoded once and reused."""
         if not text:
             return np.zeros(0, np.int32)
         known = self.known
-        if "  " in text or SPACE in text or text[0] == " ":
-            words = re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))
-        else:
-            words = [SPACE + word for word in text.split(" ")]
+        words = self.runs.findall(SPACE + text.replace(" ", SPACE))
         for word in {w for w in words if w not in known}:
-            known[word] = self._word(word)
+            known[word] = np.array([*self.stream(word)], np.int32).tobytes()
         ids = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
         if len(known) > CACHED_WORDS:
             known.clear()

@@ -32,7 +32,7 @@ from .store import new_folder
 
 PART_BYTES = 32 << 20  # text per pair of files
 NO_ID = -(2**63)  # stands for a null document id in the index
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 200 MB
 
 
 class WordEncoder:
