@@ -79,3 +79,6 @@ FRESHNESS_LIMITS = {
 }
 PARSE_QUEUE_LIMIT = 3000
 UNCHECKED_ACCOUNTS_LIMIT = 200
+
+# Seconds the newest build of the token history may lag behind.
+TOKEN_HISTORY_LAG_LIMIT = 1800

@@ -6,8 +6,8 @@ the same computation for every build time of a grid.  Instead of running the job
 once per build, rows are assigned to every build whose window contains them, and
 all builds are then computed together, grouped by ``build_time``.  The number of
 builds a row joins is bounded by ``window / step`` (72 for a day of 20-minute
-builds), independent of the data size, and aggregations run map-side before the
-shuffle, so the fan-out never crosses the network.
+builds), independent of the data size; sums and counts of the copies are combined
+before they are shuffled, joins shuffle the copies.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import epoch
@@ -61,6 +61,10 @@ class BuildGrid:
     def build_time(self, k: Column) -> Column:
         return F.timestamp_seconds(F.lit(self.start_s) + k * F.lit(self.step_s))
 
+    def frame(self, spark: SparkSession, name: str = "build_time") -> DataFrame:
+        """One row per build time."""
+        return spark.range(self.count).select(self.build_time(F.col("id")).alias(name))
+
     def index_at_or_after(self, seconds: Column) -> Column:
         """Index of the first build at or after ``seconds`` (may be out of range)."""
         return F.ceil((seconds - F.lit(self.start_s)) / F.lit(self.step_s)).cast("long")
@@ -111,16 +115,6 @@ def assign_spans(df: DataFrame, begin_seconds: Column, end_seconds: Column,
     return out.withColumn(name, grid.build_time(F.col("_build_k"))).drop("_build_k")
 
 
-# Largest number of builds one row may be copied into before trailing-window
-# distinct counts switch from copying rows to interval events.
-MAX_COPY_FANOUT = 8
-
-
-def fanout(grid: BuildGrid, window_seconds: int) -> int:
-    """Most builds a single row can fall into: the window over the step, capped by the grid."""
-    return min(grid.count, -(-window_seconds // grid.step_s) + 1)
-
-
 def sliding_distinct_count(rows: DataFrame, keys: list[str], member: str, seconds: Column,
                            window_seconds: int, grid: BuildGrid, name: str = "n") -> DataFrame:
     """Distinct ``member`` values per ``keys`` in each build's trailing window, without fan-out.
@@ -133,11 +127,7 @@ def sliding_distinct_count(rows: DataFrame, keys: list[str], member: str, second
     per build index and key, so a hot key never holds more rows than the grid
     has builds, and rows are never copied once per build of their window.
     Returns ``build_time, *keys, name`` for builds with a positive count.
-    When a row can fall into only a few builds, copying it is cheaper and is used.
     """
-    if fanout(grid, window_seconds) <= MAX_COPY_FANOUT:
-        copied = assign_builds(rows.select(*keys, member, seconds.alias("_t")), F.col("_t"), window_seconds, grid)
-        return copied.groupBy("build_time", *keys).agg(F.count_distinct(member).cast("long").alias(name))
     k_lo = F.greatest(grid.index_at_or_after(seconds), F.lit(0))
     k_hi = F.least(grid.index_at_or_after(seconds + F.lit(window_seconds)) - 1, F.lit(grid.count - 1))
     spans = rows.filter((seconds <= F.lit(grid.last_s)) & (seconds > F.lit(grid.start_s - window_seconds))) \

@@ -194,23 +194,40 @@ def dex_swaps(*parts: DataFrame) -> DataFrame:
 
 def reconstruct_swaps(transfers: DataFrame, wallets: DataFrame, messages: DataFrame,
                       transactions: DataFrame, pools: DataFrame,
-                      native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE) -> DataFrame:
-    """All swaps from raw inputs.
+                      native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE,
+                      since: int | None = None, until: int | None = None) -> DataFrame:
+    """All swaps from raw inputs, or those with ``since < swap time <= until`` in epoch seconds.
 
     Each shape first keeps the transfers that touch its kind of registered pool
     (a join against the small registry), and only those are joined to the wallet
-    table, instead of resolving every transfer.
+    table, instead of resolving every transfer.  A time window reaches the scan: the
+    swap's time is that of its transfer, or of the first leg of a pair.  Traces with such
+    a leg are kept whole, as the ranks of legs depend on all of them.
     """
-    def touching(types, side):
+    recent = transfers
+    if since is not None:
+        recent = recent.filter(F.col("utime") > since)
+    if until is not None:
+        recent = recent.filter(F.col("utime") <= until)
+
+    def touching(types, side, rows=recent):
         addresses = pools.filter(F.col("type").isin(*types)).select(F.col("address").alias(side)).distinct()
-        return transfers.join(addresses, side, "left_semi")
+        return rows.join(addresses, side, "left_semi")
 
     def resolved(df):
         return resolve_transfers(df, wallets, dedup=False)
 
-    legs = touching(["in"], "destination_owner").unionByName(touching(["out"], "source_owner"))
+    legs = touching(["in"], "destination_owner", transfers).unionByName(touching(["out"], "source_owner", transfers))
+    if recent is not transfers:
+        legs = legs.join(touching(["in"], "destination_owner").select("originated_msg_id").distinct(),
+                         "originated_msg_id", "left_semi")
+    pairs = paired_swaps(resolved(legs), pools)
+    if since is not None:
+        pairs = pairs.filter(F.col("swap_time") > F.timestamp_seconds(F.lit(since)))
+    if until is not None:
+        pairs = pairs.filter(F.col("swap_time") <= F.timestamp_seconds(F.lit(until)))
     return dex_swaps(
-        paired_swaps(resolved(legs), pools),
+        pairs,
         token_to_native_swaps(resolved(touching(["token2ton"], "destination_owner")), pools, messages,
                               transactions, native),
         native_to_token_swaps(resolved(touching(["ton2token"], "source_owner")), pools, messages,

@@ -117,10 +117,13 @@ def mart_rate_tickers(quotes: DataFrame, history: DataFrame, stable_token: str |
     rates = history.select(
         F.col("build_time").alias("rate_time"), F.col("price").alias("rate")).distinct()
     spans = rates.withColumn("next_time", F.lead("rate_time").over(Window.orderBy("rate_time")))
-    q = quotes.alias("q").join(
-        spans.alias("r"),
-        (F.col("r.rate_time") <= F.col("q.check_time"))
-        & (F.col("r.next_time").isNull() | (F.col("q.check_time") < F.col("r.next_time"))))
+    # A rate serves the quotes up to the next one; both meet by the day.
+    last_quote = F.timestamp_micros(F.lit(quotes.agg(F.max(F.unix_micros("check_time"))).first()[0]).cast("long"))
+    until = F.greatest("rate_time", F.coalesce("next_time", last_quote))
+    spans = spans.withColumn("day", F.explode(F.sequence(F.to_date("rate_time"), F.to_date(until))))
+    q = quotes.withColumn("day", F.to_date("check_time")).join(spans, "day").filter(
+        (F.col("rate_time") <= F.col("check_time"))
+        & (F.col("next_time").isNull() | (F.col("check_time") < F.col("next_time"))))
     return q.select(
         "check_time", F.lit(CEX_LIST).alias("platform"), "address", "symbol",
         (F.col("last_usd") * F.col("rate")).alias("price"),

@@ -54,10 +54,11 @@ def ledger(spark: SparkSession, location: str) -> Ledger:
     return Ledger(spark, location)
 
 
-def swaps_of(lg: Ledger, native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE) -> DataFrame:
-    """Reconstructed swaps of the inputs (the swap mart's rows), computed from raw tables."""
+def swaps_of(lg: Ledger, native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE,
+             since: int | None = None, until: int | None = None) -> DataFrame:
+    """Reconstructed swaps of the inputs, all or those with ``since < time <= until`` in epoch seconds."""
     return reconstruct_swaps(lg.transfers, lg.wallets, lg.messages, lg.transactions, lg.dex_pools,
-                             native, fee)
+                             native, fee, since, until)
 
 
 def mart_path(spark: SparkSession, location: str, name: str) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.timecols import utc_date
 from ..operators.traces import trace_roots as _trace_roots
 from ..sources.sinks import append_builds, refresh_mart
-from ..sources.tables import SCHEMAS
 from .common import ledger, mart_path, materialize
 
 # Columns a transfer cannot lack, in the order their absence is reported.
@@ -37,9 +36,7 @@ def indexer_table_load(spark: SparkSession, location: str, path: str | None = No
     refresh_mart(checked.filter(F.col("reason").isNotNull()), f"{base}/quarantine", None)
     good = checked.filter(F.col("reason").isNull()).drop("reason").distinct() \
         .withColumn("event_date", utc_date(F.col("utime")))
-    append_builds(good, f"{base}/transfers", "event_date")
-    schema = SCHEMAS["jetton_transfers"] + ", event_date date"
-    return spark.read.schema(schema).parquet(f"{base}/transfers")
+    return append_builds(good, f"{base}/transfers", good.select("event_date"), "event_date")
 
 
 def trace_roots(spark: SparkSession, location: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ..operators import balances as B
 from ..operators import market as M
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
-from ..sources.sinks import append_builds, read_builds, refresh_mart
+from ..sources.sinks import append_builds, publish_builds, publish_mart, read_run, refresh_mart, stage_builds, stage_mart
 from .common import (PLATFORM_HISTORY_SCHEMA, TOKEN_HISTORY_SCHEMA, as_instant, history_path, ledger,
                      mart_path, materialize, swaps_of)
 
@@ -41,7 +41,9 @@ class TokenMart:
 
     @cached_property
     def swaps(self) -> DataFrame:
-        return self._swaps if self._swaps is not None else materialize(swaps_of(self.lg))
+        """The given swap mart, or the swaps that the builds' one-day windows can hold."""
+        since = self.grid.start_s - int(M.DAY.total_seconds())
+        return self._swaps if self._swaps is not None else materialize(swaps_of(self.lg, since=since, until=self.grid.last_s))
 
     @cached_property
     def recent(self) -> DataFrame:
@@ -175,13 +177,13 @@ def active_owners_approx(spark: SparkSession, location: str, as_of=None, rsd: fl
                            approximate=True, rsd=rsd).drop("build_time")
 
 
+def _columns(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
 def _write_build(spark, frame: DataFrame, path: str, grid: BuildGrid, schema: str) -> DataFrame:
-    """Write the builds of ``frame`` (replacing only those builds) and read them back."""
-    columns = [c.split()[0] for c in schema.split(", ")]
-    append_builds(frame.select(columns), path)
-    history = read_builds(spark, path, schema)
-    first, last = grid.build_time(F.lit(0)), grid.build_time(F.lit(grid.count - 1))
-    return history.filter((F.col("build_time") >= first) & (F.col("build_time") <= last)).select(columns)
+    """Write the builds of ``grid`` (replacing only those builds) and read them back."""
+    return append_builds(frame.select(_columns(schema)), path, grid.frame(spark))
 
 
 def top_tokens_build(spark: SparkSession, location: str, as_of=None, path: str | None = None) -> DataFrame:
@@ -202,22 +204,24 @@ def platform_volume_build(spark: SparkSession, location: str, as_of=None,
 def token_datamart_run(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """One scheduled run: refresh the swap and balance marts, then append both builds.
 
-    The refreshed marts are read back and feed the builds, which also cuts the
-    lineage of the long plan.  Each step publishes only after it succeeds, so a
-    failure leaves earlier marts and builds as they were.
+    All four outputs are written and checked first and published only then, so a
+    failure in any step leaves earlier marts and builds as they were.  The builds read
+    the staged marts, which also cuts the lineage of the long plan.
     """
     lg = ledger(spark, location)
     grid = BuildGrid.single(as_of_value(as_of))
-    swaps = refresh_mart(swaps_of(lg), mart_path(spark, location, "dex_swaps"), ["msg_id"])
-    balances = refresh_mart(
-        B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply)),
-        mart_path(spark, location, "jetton_balances"), ["wallet_address"])
-    mart = TokenMart(lg, grid, swaps=swaps, balances=balances)
-    top = _write_build(spark, mart.top, history_path(spark, location, "top_jettons"), grid,
-                       TOKEN_HISTORY_SCHEMA)
-    _write_build(spark, mart.platforms, history_path(spark, location, "platforms"), grid,
-                 PLATFORM_HISTORY_SCHEMA)
-    return top
+    paths = [mart_path(spark, location, name) for name in ("dex_swaps", "jetton_balances")]
+    marts = [stage_mart(swaps_of(lg), paths[0], ["msg_id"]), stage_mart(
+        B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply)), paths[1], ["wallet_address"])]
+    mart = TokenMart(lg, grid, swaps=marts[0], balances=marts[1])
+    builds = [(history_path(spark, location, "top_jettons"), mart.top.select(_columns(TOKEN_HISTORY_SCHEMA))),
+              (history_path(spark, location, "platforms"), mart.platforms.select(_columns(PLATFORM_HISTORY_SCHEMA)))]
+    runs = [stage_builds(rows, path) for path, rows in builds]
+    for staged, path in zip(marts, paths):
+        publish_mart(staged, path)
+    for (path, _), run in zip(builds, runs):
+        publish_builds(grid.frame(spark), path, run)
+    return read_run(builds[0][1], builds[0][0], runs[0])
 
 
 def token_history(spark: SparkSession, location: str, grid: BuildGrid, swaps: DataFrame | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from ..operators import balances as B
 from ..operators import pools as L
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
-from ..sources.sinks import append_builds, append_new, mark_for_recheck, read_builds, refresh_mart
-from .common import (OBSERVATION_SCHEMA, TVL_HISTORY_SCHEMA, as_instant, history_path, ledger,
+from ..sources.sinks import append_builds, append_new, mark_for_recheck, refresh_mart
+from .common import (OBSERVATION_SCHEMA, as_instant, history_path, ledger,
                      mart_path, materialize, swaps_of)
 
 RESERVE_KEY = ["address"]
@@ -182,7 +182,9 @@ class PoolMart:
 
     @cached_property
     def swaps(self) -> DataFrame:
-        return self._swaps if self._swaps is not None else materialize(swaps_of(self.lg))
+        """The given swaps, or those that the builds' windows of pair activity can hold."""
+        since = self.grid.start_s - self.days * 86400
+        return self._swaps if self._swaps is not None else materialize(swaps_of(self.lg, since=since, until=self.grid.last_s))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -233,7 +235,8 @@ def pair_swap_activity(spark: SparkSession, location: str, as_of=None, days: int
     """Distinct swap traces per ordered token pair over the trailing ``days``."""
     lg = ledger(spark, location)
     grid = BuildGrid.single(as_instant(as_of, DEFAULT_AS_OF))
-    return L.pair_activity(swaps_of(lg), grid, days).drop("build_time")
+    swaps = swaps_of(lg, since=grid.start_s - days * 86400, until=grid.last_s)
+    return L.pair_activity(swaps, grid, days).drop("build_time")
 
 
 def reserve_prices(spark: SparkSession, location: str, as_of=None) -> DataFrame:
@@ -246,7 +249,7 @@ def propagated_prices(spark: SparkSession, location: str, as_of=None) -> DataFra
     return _current(spark, location, as_of).prices.drop("build_time")
 
 
-def price_propagation_closure(spark: SparkSession, location: str, as_of=None, max_rounds: int = 64) -> DataFrame:
+def price_propagation_closure(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Prices through pool chains of any length, one hop per round until nothing new is priced.
 
     Each round joins the busy pools with the tokens priced so far; tokens priced
@@ -258,7 +261,7 @@ def price_propagation_closure(spark: SparkSession, location: str, as_of=None, ma
     busy = mart.activity.filter(F.col("swaps_cnt") > mart.min_swaps).select("build_time", "jetton_a", "jetton_b")
     pools = materialize(mart.reserves.join(busy, ["build_time", "jetton_a", "jetton_b"], "left_semi"))
     priced = materialize(mart.direct_prices.withColumn("hops", F.lit(0)))
-    for _ in range(max_rounds):
+    while True:
         known = priced.select("build_time", F.col("address").alias("jetton_b"), F.col("price").alias("pb"), "hops")
         values = pools.join(known, ["build_time", "jetton_b"]).select(
             "build_time", F.col("jetton_a").alias("address"), "hops",
@@ -285,11 +288,7 @@ def tvl_with_symbols(spark: SparkSession, location: str, as_of=None) -> DataFram
 
 def _write_tvl(spark, mart: PoolMart, path: str) -> DataFrame:
     columns = ["build_time", "platform", "address", "jetton_a", "jetton_b", "tvl_ton"]
-    append_builds(mart.tvl.select(columns), path)
-    grid = mart.grid
-    first, last = grid.build_time(F.lit(0)), grid.build_time(F.lit(grid.count - 1))
-    return read_builds(spark, path, TVL_HISTORY_SCHEMA).filter(
-        (F.col("build_time") >= first) & (F.col("build_time") <= last)).select(columns)
+    return append_builds(mart.tvl.select(columns), path, mart.grid.frame(spark))
 
 
 def tvl_history_build(spark: SparkSession, location: str, as_of=None, path: str | None = None) -> DataFrame:

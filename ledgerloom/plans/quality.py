@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import (DEFAULT_AS_OF, FRESHNESS_LIMITS, PARSE_QUEUE_LIMIT, TVL_BUILD_STEP,
+from ..config import (DEFAULT_AS_OF, FRESHNESS_LIMITS, PARSE_QUEUE_LIMIT, TOKEN_HISTORY_LAG_LIMIT, TVL_BUILD_STEP,
                       UNCHECKED_ACCOUNTS_LIMIT)
 from ..operators import quality as Q
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
 from ..operators.pools import with_symbols
-from ..sources.sinks import append_builds, read_builds
-from .common import as_instant, history_path, ledger, materialize, swaps_of
+from ..sources.sinks import append_builds, read_history
+from .common import TOKEN_HISTORY_SCHEMA, as_instant, history_path, ledger, materialize, swaps_of
+from .market import token_history_backfill
 from .pools import tvl_history
 
-ALERT_SCHEMA = "as_of timestamp, check string, value bigint, limit bigint, message string"
-TVL_ALERT_SCHEMA = "as_of timestamp, address string, label string, text string"
-
 
 def _as_of(as_of):
     return as_instant(as_of, DEFAULT_AS_OF)
@@ -86,7 +84,8 @@ def quality_watchdog_run(spark: SparkSession, location: str, as_of=None, path: s
     out = materialize(Q.check_messages(_evaluated(ledger(spark, location), when)))
     alerts = out.filter(F.col("violated")).select(
         F.timestamp_seconds(F.lit(int(when.timestamp()))).alias("as_of"), "check", "value", "limit", "message")
-    append_builds(alerts, path or history_path(spark, location, "check_alerts"), "as_of")
+    append_builds(alerts, path or history_path(spark, location, "check_alerts"),
+                  BuildGrid.single(when).frame(spark, "as_of"), "as_of")
     return out
 
 
@@ -128,8 +127,18 @@ def tvl_alerts_run(spark: SparkSession, location: str, as_of=None, min_percent:
     texts = materialize(alert_messages(spark, location, when, min_percent, min_pool))
     target = path or history_path(spark, location, "tvl_alerts")
     stamped = texts.select(F.timestamp_seconds(F.lit(int(when.timestamp()))).alias("as_of"), "address", "label", "text")
-    append_builds(stamped, target, "as_of")
-    stored = read_builds(spark, target, TVL_ALERT_SCHEMA)
-    return stored.filter(F.col("as_of") == F.timestamp_seconds(F.lit(int(when.timestamp())))).select(
+    return append_builds(stamped, target, BuildGrid.single(when).frame(spark, "as_of"), "as_of").select(
         "address", "label", "text")
 
+
+
+def token_history_freshness(spark: SparkSession, location: str, as_of=None, path: str | None = None) -> DataFrame:
+    """Lag of the newest build of the token history stored at ``path``, or of a backfill with defaults."""
+    when = _as_of(as_of)
+    history = read_history(spark, path, TOKEN_HISTORY_SCHEMA) if path else token_history_backfill(spark, location)
+    if history is None:
+        raise ValueError(f"no token history at {path}")
+    lag = F.round((F.lit(int(when.timestamp() * 1_000_000)) - F.max(F.unix_micros("build_time"))) / 1_000_000)
+    return history.agg(lag.cast("long").alias("value")).select(
+        F.lit("token history lag").alias("check"), "value", F.lit(TOKEN_HISTORY_LAG_LIMIT).cast("long").alias("limit"),
+        F.lit("<").alias("condition"))

@@ -4,8 +4,9 @@
   staging folder, their key is checked for repeats on the written files, and
   only then is the folder renamed to a new version.  Readers take the newest
   complete version, so a failed or running refresh is never visible.
-* A history table is partitioned by ``build_time`` and written with dynamic
-  partition overwrite, so a rerun replaces exactly its own builds.
+* A history table keeps the rows of every run beside a log of the builds each run
+  wrote.  A build's rows are those of its newest run, so a rerun replaces exactly its
+  own builds, also where it now finds nothing, and a run that failed is never seen.
 * An append-if-absent table keeps the first row written for each key.
 """
 
@@ -24,7 +25,7 @@ VERSION_PREFIX = "version="
 
 # Layout version of the workspace folders; a change of table layouts moves to a
 # new folder instead of reading state written in an older layout.
-WORKSPACE_LAYOUT = "layout-2"
+WORKSPACE_LAYOUT = "layout-3"
 
 
 class DuplicateKeyError(RuntimeError):
@@ -72,28 +73,80 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).count().filter(F.col("count") > 1)
 
 
-def refresh_mart(df: DataFrame, path: str, key: list[str] | None) -> DataFrame:
-    """Replace the mart at ``path`` by ``df`` as one new version; fail on a repeated key."""
+def stage_mart(df: DataFrame, path: str, key: list[str] | None) -> DataFrame:
+    """Write a new version of the mart at ``path`` that readers do not see; fail on a repeated key."""
     spark = df.sparkSession
-    token = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    staging = f"{path}/_staging-{token}"
+    staging = f"{path}/_staging-{_token()}"
     df.write.mode("errorifexists").parquet(staging)
     written = spark.read.parquet(staging)
     if key and duplicate_keys(written.select(*key), key).limit(1).count() > 0:
         fs, p = _fs(spark, staging)
         fs.delete(p, True)
         raise DuplicateKeyError(f"repeated key {key} in refresh of {path}")
+    return written
+
+
+def publish_mart(staged: DataFrame, path: str) -> DataFrame:
+    """Make a staged version the newest one."""
+    spark = staged.sparkSession
+    staging = staged.inputFiles()[0].rsplit("/", 1)[0]
+    target = f"{path}/{VERSION_PREFIX}{staging.rsplit('_staging-', 1)[1]}"
     fs, p = _fs(spark, staging)
-    target = f"{path}/{VERSION_PREFIX}{token}"
     if not fs.rename(p, _fs(spark, target)[1]):
         raise RuntimeError(f"could not publish {target}")
-    return spark.read.parquet(target)
+    return spark.read.schema(staged.schema).parquet(target)
+
+
+def refresh_mart(df: DataFrame, path: str, key: list[str] | None) -> DataFrame:
+    """Replace the mart at ``path`` by ``df`` as one new version; fail on a repeated key."""
+    return publish_mart(stage_mart(df, path, key), path)
+
+
+def _token() -> str:
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
 
+def stage_builds(df: DataFrame, path: str, partition: str = "build_time") -> str:
+    """Write the builds in ``df`` to a history table without publishing them; returns the run's name."""
+    run = _token()
+    df.withColumn("run", F.lit(run)).hint("rebalance", partition).write.mode("append").partitionBy("run", partition) \
+        .parquet(f"{path}/rows")
+    return run
 
-def append_builds(df: DataFrame, path: str, partition: str = "build_time") -> None:
-    """Write the builds in ``df`` to a history table, replacing only those builds."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition).parquet(path)
+
+def publish_builds(builds: DataFrame, path: str, run: str) -> None:
+    """Let a staged run replace ``builds``, the build times it covered, with or without rows."""
+    builds.distinct().withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/runs")
+
+
+def append_builds(df: DataFrame, path: str, builds: DataFrame, partition: str = "build_time") -> DataFrame:
+    """Replace ``builds`` of a history table by the rows of ``df`` and return these as stored."""
+    run = stage_builds(df, path, partition)
+    publish_builds(builds.select(partition), path, run)
+    return read_run(df, path, run)
+
+
+def read_run(like: DataFrame, path: str, run: str) -> DataFrame:
+    """Rows that one run wrote, with the columns of ``like``."""
+    spark = like.sparkSession
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields)
+    fs, p = _fs(spark, f"{path}/rows/run={run}")
+    if not fs.exists(p):  # no build had rows
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/rows/run={run}").select(like.columns)
+
+
+def read_history(spark: SparkSession, path: str, schema: str, partition: str = "build_time") -> DataFrame | None:
+    """Every build of a history table as its newest run wrote it, or None without any run."""
+    fs, p = _fs(spark, f"{path}/runs")
+    if not fs.exists(p):
+        return None
+    newest = spark.read.parquet(f"{path}/runs").groupBy(partition).agg(F.max("run").alias("run"))
+    fs, p = _fs(spark, f"{path}/rows")
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, run string").parquet(f"{path}/rows")
+    return rows.join(newest, [partition, "run"]).select([f.name for f in rows.schema.fields if f.name != "run"])
 
 
 def read_builds(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -112,7 +165,7 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     """
     existing = read_builds(spark, path, schema)
     new = batch if existing is None else batch.join(existing.select(*key), key, "left_anti")
-    token = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    token = _token()
     staging = f"{path}_staging-{token}"
     new.write.mode("errorifexists").parquet(staging)
     spark.read.parquet(staging).write.mode("append").parquet(path)

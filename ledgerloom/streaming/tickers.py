@@ -43,11 +43,12 @@ def payload_stream_ingest(spark: SparkSession, location: str, max_files: int | N
             new_quotes = T.last_price_quotes(parsed)
             quotes.write(new_quotes, batch_id)
             all_quotes = quotes.read(before=batch_id + 1).drop("batch").distinct()
-            new_rates = new_quotes.filter(F.col("subject") == rate_subject).select(
-                F.unix_micros("check_time").alias("r"))
-            served = all_quotes.join(new_rates, (F.unix_micros("check_time") >= F.col("r"))
-                                     & (F.unix_micros("check_time") <= F.col("r") + max_age_seconds * 1_000_000),
-                                     "left_semi")
+            # Rates and quotes meet in buckets as long as a rate is valid: its own and the next.
+            width, at = max_age_seconds * 1_000_000, F.unix_micros("check_time")
+            new_rates = new_quotes.filter(F.col("subject") == rate_subject).select(at.alias("r")).distinct() \
+                .withColumn("bucket", F.explode(F.array(F.floor(F.col("r") / width), F.floor(F.col("r") / width) + 1)))
+            served = all_quotes.withColumn("bucket", F.floor(at / width)).join(new_rates, "bucket") \
+                .filter((at >= F.col("r")) & (at <= F.col("r") + width)).select(all_quotes.columns)
             touched = new_quotes.unionByName(served).select("check_time", "subject").distinct()
             listed = T.pairs_of(pairs, CEX_LAST).select(F.col("name").alias("subject"), "address")
             keys = touched.join(listed, "subject").select("check_time", F.lit(CEX_LAST).alias("platform"), "address")

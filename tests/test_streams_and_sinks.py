@@ -105,13 +105,46 @@ def test_refresh_fails_on_repeated_key_and_keeps_previous(spark):
 
 
 def test_rerun_of_a_build_replaces_only_that_build(spark):
-    from ledgerloom.sources.sinks import append_builds, read_builds
+    from ledgerloom.sources.sinks import append_builds, read_history
     path = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-hist-"), "h")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "v int, build string")
-    append_builds(rows, path, "build")
-    append_builds(spark.createDataFrame([(5, "b")], "v int, build string"), path, "build")
-    got = sorted(tuple(r) for r in read_builds(spark, path, "v int, build string").collect())
-    assert got == [(1, "a"), (5, "b")]
+    schema = "v int, build string"
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema)
+    append_builds(rows, path, rows, "build")
+    again = spark.createDataFrame([(5, "b")], schema)
+    covered = spark.createDataFrame([("b",), ("c",)], "build string")  # build c has no rows any more
+    assert [tuple(r) for r in append_builds(again, path, covered, "build").collect()] == [(5, "b")]
+    assert append_builds(again.limit(0), path, again.limit(0), "build").count() == 0
+    assert sorted(tuple(r) for r in read_history(spark, path, schema, "build").collect()) == [(1, "a"), (5, "b")]
+
+
+def test_alert_rerun_with_higher_thresholds_leaves_no_old_texts(spark):
+    from ledgerloom.plans import quality
+    location = data_dir("sf0.001")
+    quality.tvl_alerts_run(spark, location)
+    rerun = quality.tvl_alerts_run(spark, location, min_percent=1e9)
+    assert rerun.count() == quality.alert_messages(spark, location, min_percent=1e9).count()
+
+
+def test_backfill_returns_the_builds_of_its_own_grid(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from ledgerloom.plans import market
+    location = data_dir("sf0.001")
+    end = datetime(2026, 12, 1, tzinfo=timezone.utc)
+    for step, builds in ((20, 7), (60, 3)):
+        rows = market.token_history_backfill(spark, location, end - timedelta(hours=2), end, timedelta(minutes=step))
+        assert rows.select("build_time").distinct().count() <= builds
+        assert rows.where(f"(unix_seconds(build_time) - {int(end.timestamp())}) % {step * 60} <> 0").isEmpty()
+
+
+def test_windowed_swaps_equal_the_filtered_mart(spark):
+    from ledgerloom.plans.common import ledger, swaps_of
+    lg = ledger(spark, data_dir("sf0.01"))
+    until = 1796083200  # 2026-12-01 00:00 UTC
+    window = swaps_of(lg, since=until - 86400, until=until)
+    whole = swaps_of(lg).where(f"unix_seconds(swap_time) > {until - 86400} AND unix_seconds(swap_time) <= {until}")
+    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, whole.collect()))
+    assert "GreaterThan(utime" in window._jdf.queryExecution().executedPlan().toString()
 
 
 def test_plans_have_no_python_udf_or_cartesian_product(spark):
