@@ -55,11 +55,11 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, end, owner, bucket in _text_words(batch.column("text")):
             cuts = np.searchsorted(owner, np.arange(end - row + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic").slice(row, end - row), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(bucket))],
+                [batch.column("toxic").slice(row, end - row), pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(bucket.astype(np.int32)))],
                 ["toxic", "buckets"])
 
 
-def fit_severity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", texts: int = 6000,
+def fit_severity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", texts: int = 3000,
                  min_texts: int = 5, steps: int = 300) -> SeverityModel:
     """Fit on at most ``texts`` toxic and as many other texts, chosen by a hash of the text.
 
@@ -72,8 +72,8 @@ def fit_severity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "
     many = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, texts / max(many.get(1, 0), 1))).otherwise(min(1.0, texts / max(many.get(0, 0), 1)))
     chosen = known.where(F.pmod("rank", F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.select("toxic", "text").mapInArrow(_buckets, "toxic int, buckets array<long>").toPandas()
-    rows = rows[~rows["buckets"].map(tuple).duplicated()]
+    rows = chosen.select("toxic", "text").mapInArrow(_buckets, "toxic int, buckets array<int>").toArrow().to_pandas()
+    rows = rows[~rows["buckets"].map(lambda own: own.tobytes()).duplicated()]
     toxic = rows["toxic"].to_numpy(bool)
     none = SeverityModel(np.zeros(BUCKETS), np.full(GRADES, 10.0))
     if not toxic.any() or toxic.all() or not rows["buckets"].map(len).any():
