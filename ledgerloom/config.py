@@ -75,10 +75,7 @@ FRESHNESS_LIMITS = {
     "swap lag": 3600,
     "chain lag": 60,
     "token operations lag": 1800,
-    "token mart lag": 1800,
+    "token history lag": 1800,
 }
 PARSE_QUEUE_LIMIT = 3000
 UNCHECKED_ACCOUNTS_LIMIT = 200
-
-# Seconds the newest build of the token history may lag behind.
-TOKEN_HISTORY_LAG_LIMIT = 1800

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import (DEFAULT_AS_OF, FRESHNESS_LIMITS, PARSE_QUEUE_LIMIT, TOKEN_HISTORY_LAG_LIMIT, TVL_BUILD_STEP,
+from ..config import (DEFAULT_AS_OF, FRESHNESS_LIMITS, PARSE_QUEUE_LIMIT, TVL_BUILD_STEP,
                       UNCHECKED_ACCOUNTS_LIMIT)
 from ..operators import quality as Q
 from ..operators import tickers as T
@@ -140,5 +140,5 @@ def token_history_freshness(spark: SparkSession, location: str, as_of=None, path
         raise ValueError(f"no token history at {path}")
     lag = F.round((F.lit(int(when.timestamp() * 1_000_000)) - F.max(F.unix_micros("build_time"))) / 1_000_000)
     return history.agg(lag.cast("long").alias("value")).select(
-        F.lit("token history lag").alias("check"), "value", F.lit(TOKEN_HISTORY_LAG_LIMIT).cast("long").alias("limit"),
+        F.lit("token history lag").alias("check"), "value", F.lit(FRESHNESS_LIMITS["token history lag"]).cast("long").alias("limit"),
         F.lit("<").alias("condition"))
