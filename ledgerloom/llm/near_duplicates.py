@@ -58,7 +58,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "doc_id long, n_words long, n_grams long, same_a long, same_b long, bands array<long>"))
     same = ["n_words", "same_a", "same_b"]
     copies = prints.where("n_words > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    firsts = prints.join(copies, same).where("doc_id = first_id").dropDuplicates(["doc_id"])
+    firsts = prints.join(copies.withColumn("doc_id", F.col("first_id")), ["doc_id", *same]).dropDuplicates(["doc_id"])
 
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -73,10 +73,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(
         classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
 
-    placed = (prints.join(copies, same).select("doc_id", "first_id", "copies")
-              .join(linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-              .select("doc_id", F.coalesce("component", "first_id").alias("class_id"),
-                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    # Stored, so that the join below starts from two plain shuffles, of which Spark can split a hot group of copies.
+    merged = stored(copies.join(linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+                    .select(*same, F.coalesce("component", "first_id").alias("class_id"),
+                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    placed = prints.join(merged, same).select("doc_id", "class_id", "n_links")
     alone = prints.where("n_words = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     unnamed = text.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return placed.union(alone).union(unnamed)
