@@ -31,15 +31,18 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
                      texts: int = 400, chars: int = 400) -> dict[str, bytes]:
     """Dictionary content per language, fitted on a bounded sample.
 
-    ``texts`` texts of each language, the first by ``order`` (by default a hash of the
-    text), give at most ``chars`` characters each; this bounds what is gathered.
+    ``texts`` texts of each language, the first by ``order`` (a 64-bit hash, by default of
+    the text), give at most ``chars`` characters each; this bounds what is gathered.
+    Only hashes low enough to be among the first are sorted, however many texts there are.
     Rows without text or language are not used.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars).alias("text"),
         (F.xxhash64(text_col) if order is None else order).alias("rank"))
+    share = known.groupBy("lang").agg((F.lit(4.0 * texts) / F.count("*")).alias("share"))
+    low = known.join(share, "lang").where(F.col("rank") <= F.lit(2.0**64) * F.col("share") - F.lit(2.0**63))
     first = Window.partitionBy("lang").orderBy("rank", "text")
-    rows = known.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).orderBy("lang", "n").collect()
+    rows = low.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).orderBy("lang", "n").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row.lang, []).append(row.text)
