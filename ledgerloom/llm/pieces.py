@@ -35,8 +35,9 @@ class PieceModel:
         self.ids = {text: i for i, text in enumerate(self.texts) if i not in special}
         self.scores = {text: model.get_score(i) for text, i in self.ids.items()}
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.control = {i for i in special if i not in self.byte_of}
+        self.spelled = [b"" if i in special else text.encode() for i, text in enumerate(self.texts)]  # control ids give nothing
+        for byte, i in self.bytes.items():
+            self.spelled[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
         self.steps = {text[:k]: BEGINNING for text in self.ids for k in range(1, len(text))} | self.ids
         # Runs of text that no piece reaches across: to the next space, or line break if no piece holds one.
@@ -120,9 +121,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, without the space that encoding puts first; control ids give nothing."""
-        out = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.control else self.texts[i].encode()
-                       for i in ids.tolist())
-        text = out.decode(errors="replace").replace(SPACE, " ")
+        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode(errors="replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
 
