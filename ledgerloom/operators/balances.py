@@ -53,50 +53,114 @@ def opening_balances(wallets: DataFrame, states: DataFrame, at_lt: int | None =
                        F.col("s.last_tx_lt").alias("last_tx_lt"), F.col("s.balance").alias("balance"))
 
 
-def balance_changes(wallets: DataFrame, states: DataFrame, transfers: DataFrame,
-                    supply: DataFrame, at_lt: int | None = None) -> DataFrame:
+def wallet_events(keys: DataFrame, wallets: DataFrame, transfers: DataFrame, supply: DataFrame) -> DataFrame:
+    """Successful transfers, mints and burns of the wallets in ``keys``, as signed changes.
+
+    ``keys`` holds owner, wallet_address and jetton_master.  Its other columns are
+    returned beside type, created_lt and delta, for the caller to filter on.
+    """
+    ok = transfers.filter(F.col("successful")) \
+        .select("msg_id", "created_lt", "source_wallet", "destination_owner", "amount").dropDuplicates(["msg_id"])
+    ops = supply.filter(F.col("successful") & F.col("kind").isin("mint", "burn")) \
+        .select(F.col("wallet").alias("wallet_address"), "kind", "amount", "created_lt", "utime").distinct()
+    out = [*[c for c in keys.columns if c != "jetton_master"], "type", "created_lt", "delta"]
+
+    def change(rows: DataFrame, kind, delta) -> DataFrame:
+        return rows.withColumn("type", kind).withColumn("delta", delta.cast(AMOUNT)).select(out)
+
+    outs = ok.withColumnRenamed("source_wallet", "wallet_address").join(keys, "wallet_address")
+    ins = ok.join(wallet_tokens(wallets, "source_wallet"), "source_wallet") \
+        .withColumnRenamed("destination_owner", "owner").join(keys, ["owner", "jetton_master"])
+    supplied = ops.join(keys, "wallet_address")
+    signed = F.when(F.col("kind") == "burn", -F.col("amount")).otherwise(F.col("amount"))
+    return change(outs, F.lit("transfer_out"), -F.col("amount")) \
+        .unionByName(change(ins, F.lit("transfer_in"), F.col("amount"))) \
+        .unionByName(change(supplied, F.col("kind"), signed))
+
+
+def balance_changes(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame,
+                    at_lt: int | None = None, owners: DataFrame | None = None) -> DataFrame:
     """Signed ledger: opening balance, transfers out and in, mints and burns.
 
     Columns: owner, wallet_address, type, lt, delta.  Summing ``delta`` per
-    (owner, wallet_address) gives the current balance.
+    (owner, wallet_address) gives the current balance.  With ``owners`` (a column
+    ``owner``) only their wallets are followed.
     """
-    opening = opening_balances(wallets, states, at_lt)
-    ok = transfers.filter(F.col("successful"))
+    followed = wallets if owners is None else wallets.join(owners, "owner", "left_semi")
+    opening = opening_balances(followed, states, at_lt)
     if at_lt is not None:
-        ok = ok.filter(F.col("created_lt") <= F.lit(at_lt))
-    ok = ok.select("msg_id", "created_lt", "source_wallet", "destination_owner", "amount") \
-        .dropDuplicates(["msg_id"])
-    ops = supply.filter(F.col("successful"))
-    if at_lt is not None:
-        ops = ops.filter(F.col("created_lt") <= F.lit(at_lt))
-    ops = ops.select("wallet", "kind", "amount", "created_lt", "utime").distinct()
-
+        transfers, supply = (df.filter(F.col("created_lt") <= F.lit(at_lt)) for df in (transfers, supply))
     open_rows = opening.select("owner", "wallet_address", F.lit("balance").alias("type"),
                                F.col("last_tx_lt").alias("lt"), F.col("balance").alias("delta"))
     keys = opening.select("owner", "wallet_address", "jetton_master", F.col("last_tx_lt").alias("open_lt"))
+    events = wallet_events(keys, wallets, transfers, supply).filter(F.col("created_lt") > F.col("open_lt"))
+    return open_rows.unionByName(events.select("owner", "wallet_address", "type", F.col("created_lt").alias("lt"), "delta"))
 
-    outs = ok.join(keys.withColumnRenamed("wallet_address", "source_wallet"), "source_wallet") \
-        .filter(F.col("created_lt") > F.col("open_lt")).select(
-            "owner", F.col("source_wallet").alias("wallet_address"),
-            F.lit("transfer_out").alias("type"), F.col("created_lt").alias("lt"),
-            (-F.col("amount")).cast(AMOUNT).alias("delta"))
-
-    incoming = ok.join(wallet_tokens(wallets, "source_wallet"), "source_wallet")
-    ins = incoming.join(keys.withColumnRenamed("owner", "destination_owner"),
-                        ["destination_owner", "jetton_master"]) \
-        .filter(F.col("created_lt") > F.col("open_lt")).select(
-            F.col("destination_owner").alias("owner"), "wallet_address",
-            F.lit("transfer_in").alias("type"), F.col("created_lt").alias("lt"),
-            F.col("amount").cast(AMOUNT).alias("delta"))
-
-    supplied = ops.join(keys.withColumnRenamed("wallet_address", "wallet"), "wallet") \
-        .filter(F.col("created_lt") > F.col("open_lt")).select(
-            "owner", F.col("wallet").alias("wallet_address"), F.col("kind").alias("type"),
-            F.col("created_lt").alias("lt"),
-            F.when(F.col("kind") == "burn", -F.col("amount")).otherwise(F.col("amount"))
-            .cast(AMOUNT).alias("delta"))
-    supplied = supplied.filter(F.col("type").isin("mint", "burn"))
-    return open_rows.unionByName(outs).unionByName(ins).unionByName(supplied)
+
+def snapshots_in_order(wallets: DataFrame, states: DataFrame) -> DataFrame:
+    """One snapshot per (owner, wallet, logical time), the greatest balance among ties."""
+    snaps = wallet_snapshots(wallets, states).filter(F.col("owner").isNotNull())
+    return snaps.groupBy("owner", "wallet_address", F.col("last_tx_lt").alias("lt")).agg(
+        F.max(F.struct("balance", "jetton_master")).alias("s")).select("owner", "wallet_address", "lt", "s.*")
+
+
+def balance_drift(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame) -> DataFrame:
+    """Snapshots that differ from the one before them rolled forward: a sign of missing events."""
+    order = Window.partitionBy("owner", "wallet_address").orderBy("lt")
+    steps = snapshots_in_order(wallets, states).select(
+        "owner", "wallet_address", "lt", F.col("balance").alias("stored"), F.lag("lt").over(order).alias("previous_lt"),
+        F.lag("balance").over(order).alias("previous"), F.lag("jetton_master").over(order).alias("jetton_master")) \
+        .filter(F.col("previous_lt").isNotNull())
+    keys = steps.select("owner", "wallet_address", "jetton_master", "previous_lt", "lt")
+    moved = wallet_events(keys, wallets, transfers, supply) \
+        .filter((F.col("created_lt") > F.col("previous_lt")) & (F.col("created_lt") <= F.col("lt"))) \
+        .groupBy("owner", "wallet_address", "lt").agg(F.sum("delta").alias("moved"))
+    expected = (F.col("previous") + F.coalesce("moved", F.lit(0))).cast(AMOUNT)
+    return steps.join(moved, ["owner", "wallet_address", "lt"], "left").withColumn("expected", expected) \
+        .filter(F.col("stored") != F.col("expected")).select(
+            "owner", "wallet_address", "previous_lt", "lt", "stored", "expected",
+            (F.col("stored") - F.col("expected")).cast(AMOUNT).alias("drift"))
+
+
+def balances_by_day(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame,
+                    day_ends: list[int]) -> DataFrame:
+    """Balance of every wallet at each of the ascending logical times ``day_ends``: owner, wallet_address, day, balance.
+
+    ``day`` counts from 0.  A snapshot serves the days up to the next one; its events
+    are summed per day first, so a busy wallet costs one row a day.
+    """
+    def day_of(lt):  # first day whose end is at or after a logical time
+        return F.size(F.filter(F.array(*[F.lit(end).cast("long") for end in day_ends]), lambda end: end < lt))
+
+    order = Window.partitionBy("owner", "wallet_address").orderBy("lt")
+    spans = snapshots_in_order(wallets, states).withColumn("next_lt", F.lead("lt").over(order)).select(
+        "owner", "wallet_address", "jetton_master", "balance", F.col("lt").alias("open_lt"), day_of(F.col("lt")).alias("first"),
+        F.when(F.col("next_lt").isNull(), len(day_ends)).otherwise(day_of(F.col("next_lt"))).alias("stop")) \
+        .filter(F.col("first") < F.col("stop"))
+    key = ["owner", "wallet_address", "open_lt", "day"]
+    moved = wallet_events(spans.drop("balance", "first"), wallets, transfers, supply) \
+        .filter(F.col("created_lt") > F.col("open_lt")).withColumn("day", day_of(F.col("created_lt"))) \
+        .filter(F.col("day") < F.col("stop")).groupBy(key).agg(F.sum("delta").alias("moved"))
+    days = spans.withColumn("day", F.explode(F.sequence("first", F.col("stop") - 1)))
+    so_far = F.sum("moved").over(Window.partitionBy("owner", "wallet_address", "open_lt").orderBy("day"))
+    return days.join(moved, key, "left").select(
+        "owner", "wallet_address", "day", (F.col("balance") + F.coalesce(so_far, F.lit(0))).cast(AMOUNT).alias("balance"))
+
+
+def holdings(balances: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Each owner's holding of a token per day: the sum of the owner's positive balances in it."""
+    return balances.filter(F.col("balance") > 0).join(wallet_tokens(wallets, "wallet_address"), "wallet_address") \
+        .groupBy("day", F.col("jetton_master").alias("token"), "owner").agg(F.sum("balance").cast(AMOUNT).alias("holding"))
+
+
+def concentration(held: DataFrame, top: int = 10) -> DataFrame:
+    """Holders, held amount and the share of the ``top`` largest holdings per day and token."""
+    largest = Window.partitionBy("day", "token").orderBy(F.col("holding").desc(), "owner")
+    tops = held.withColumn("place", F.row_number().over(largest)).filter(F.col("place") <= top) \
+        .groupBy("day", "token").agg(F.sum("holding").alias("top"))
+    return held.groupBy("day", "token").agg(F.count(F.lit(1)).alias("holders"), F.sum("holding").cast(AMOUNT).alias("held")) \
+        .join(tops, ["day", "token"]).select(
+            "day", "token", "holders", "held", (F.col("top").cast("double") / F.col("held").cast("double")).alias("top10_share"))
 
 
 def token_balances(changes: DataFrame) -> DataFrame:
@@ -174,7 +238,8 @@ def native_pools(pairs: DataFrame, native: str = NATIVE_COIN) -> DataFrame:
 
 
 __all__ = [
-    "wallet_snapshots", "latest_wallet_state", "opening_balances", "balance_changes",
+    "wallet_snapshots", "latest_wallet_state", "opening_balances", "wallet_events", "balance_changes",
+    "snapshots_in_order", "balance_drift", "balances_by_day", "holdings", "concentration",
     "token_balances", "holder_counts", "balance_audit", "latest_account_state",
     "native_balances", "native_pools",
 ]

@@ -8,9 +8,13 @@ sale contract to someone other than the seller are deals.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timecols import ts_lit
+
 TRANSFER_COLUMNS = ["nft_item", "current_owner", "new_owner", "created_lt", "utime"]
 
 
@@ -45,8 +49,22 @@ def nft_deals(transfers: DataFrame, sales: DataFrame) -> DataFrame:
     ok = transfers.filter(F.col("successful") & F.col("new_owner").isNotNull()) \
         .select(TRANSFER_COLUMNS).distinct()
     s = sales.filter(F.col("owner").isNotNull()).select(
-        F.col("address").alias("current_owner"), F.col("owner").alias("seller"), "price")
+        F.col("address").alias("current_owner"), F.col("owner").alias("seller"), "price").distinct()
     deals = ok.join(s, "current_owner").filter(F.col("new_owner") != F.col("seller"))
     return deals.select(F.col("current_owner").alias("sale_address"), F.col("nft_item").alias("address"),
                         F.timestamp_seconds("utime").alias("deal_time"), "seller",
-                        F.col("new_owner").alias("buyer"), "price").distinct()
+                        F.col("new_owner").alias("buyer"), "price")
+
+
+def collection_market(listings: DataFrame, deals: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Items, owners, listings, floor price and the deals of the last ``days`` per collection."""
+    items = listings.filter(F.col("collection").isNotNull())
+    recent = deals.filter((F.col("deal_time") > ts_lit(as_of - timedelta(days=days))) & (F.col("deal_time") <= ts_lit(as_of)))
+    sold = recent.select("address", F.col("price").alias("paid")).join(items.select("address", "collection"), "address") \
+        .groupBy("collection").agg(F.count(F.lit(1)).alias("deals"), F.sum("paid").alias("volume"))
+    state = items.groupBy("collection").agg(
+        F.count(F.lit(1)).alias("items"), F.count_distinct("owner").alias("owners"), F.count("price").alias("listed"),
+        F.min("price").alias("floor_price"))
+    return state.join(sold, "collection", "left").select(
+        "collection", "items", "owners", "listed", "floor_price", F.coalesce("deals", F.lit(0).cast("long")).alias("deals"),
+        F.coalesce("volume", F.lit(0)).cast("decimal(38,0)").alias("volume"))

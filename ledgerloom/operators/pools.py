@@ -197,13 +197,31 @@ def _active_pools(reserves: DataFrame, activity: DataFrame, min_swaps: int) -> D
 def reserve_prices(reserves: DataFrame, activity: DataFrame, base_assets=BASE_ASSETS,
                    min_swaps: int = MIN_PAIR_SWAPS, min_base: float = MIN_BASE_RESERVE) -> DataFrame:
     """Price of side-a tokens pooled against a base asset: ``sum(b) / sum(a)``."""
-    pools = _active_pools(reserves.filter(F.col("jetton_b").isin(*base_assets)), activity, min_swaps)
-    sums = pools.groupBy("build_time", F.col("jetton_a").alias("address")).agg(
+    return base_prices(_active_pools(reserves, activity, min_swaps), base_assets, min_base)
+
+
+def base_prices(pools: DataFrame, base_assets=BASE_ASSETS, min_base: float = MIN_BASE_RESERVE) -> DataFrame:
+    """Reserve prices from pools already known to be busy."""
+    sums = pools.filter(F.col("jetton_b").isin(*base_assets)).groupBy("build_time", F.col("jetton_a").alias("address")).agg(
         F.sum("balance_a").alias("a"), F.sum("balance_b").alias("b"))
     return sums.filter(F.col("b").cast("double") > F.lit(float(min_base))).select(
         "build_time", "address", F.try_divide(F.col("b").cast("double"), F.col("a").cast("double")).alias("price"))
 
 
+def next_prices(pools: DataFrame, priced: DataFrame, hops: int) -> DataFrame:
+    """Prices of the tokens that the one-hop rule reaches ``hops`` hops from a reserve price.
+
+    A token gets its price as soon as a pool leads to a priced one, so only tokens
+    priced in the hop before can price new ones.
+    """
+    frontier = priced.filter(F.col("hops") == hops - 1).select("build_time", F.col("address").alias("jetton_b"), F.col("price").alias("pb"))
+    value = F.try_divide(F.col("balance_b").cast("double"), F.col("balance_a").cast("double")) * F.col("pb")
+    reached = pools.join(frontier, ["build_time", "jetton_b"]).groupBy("build_time", F.col("jetton_a").alias("address")) \
+        .agg(F.avg(value).alias("price"))
+    return reached.join(priced.select("build_time", "address"), ["build_time", "address"], "left_anti") \
+        .withColumn("hops", F.lit(hops))
+
+
 def hop_prices(reserves: DataFrame, activity: DataFrame, priced: DataFrame,
                min_swaps: int = MIN_PAIR_SWAPS) -> DataFrame:
     """One hop: mean of ``b / a * price(b)`` per side-a token over busy pools with a priced side b."""
@@ -272,6 +290,6 @@ def as_build(df: DataFrame, grid: BuildGrid) -> DataFrame:
 __all__ = [
     "pools_by_admin", "pools_by_registry", "latest_pool_state", "decode_reserves", "first_landed",
     "pool_token_activity", "infer_pool_pairs", "recovered_reserves", "reported_reserves",
-    "pair_activity", "reserve_prices", "hop_prices", "propagated_prices", "pool_tvl",
+    "pair_activity", "reserve_prices", "base_prices", "next_prices", "hop_prices", "propagated_prices", "pool_tvl",
     "with_symbols", "as_build", "assign_builds",
 ]

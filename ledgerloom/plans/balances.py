@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..config import DEFAULT_AS_OF
+from ..functions.timecols import epoch
 from ..operators import balances as B
 from ..operators import pools as L
-from ..sources.sinks import refresh_mart
-from .common import ledger, mart_path
+from ..sources.sinks import append_builds, refresh_mart
+from .common import history_path, ledger, mart_path, materialize
 
 
 def _changes(lg, at_lt=None) -> DataFrame:
@@ -61,6 +66,42 @@ def token_balance_audit(spark: SparkSession, location: str) -> DataFrame:
     return B.balance_audit(current_balances(lg), lg.wallets)
 
 
+def balance_drift_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Wallet snapshots that the events since the snapshot before do not explain."""
+    lg = ledger(spark, location)
+    return B.balance_drift(lg.wallets, lg.states, lg.transfers, lg.supply)
+
+
+def day_ends(lg, first_day: date, days: int) -> list[int]:
+    """Greatest logical time before the end of each UTC day; -1 before the first transaction."""
+    start = epoch(datetime.combine(first_day, time(), timezone.utc))
+    day = F.greatest(F.floor((F.col("utime") - start) / 86400), F.lit(0)).alias("day")
+    newest = {r.day: r.lt for r in lg.transactions.filter(F.col("utime") < start + days * 86400)
+              .groupBy(day).agg(F.max("lt").alias("lt")).collect()}
+    ends, last = [], -1
+    for k in range(days):
+        last = max(last, newest.get(k) or -1)
+        ends.append(last)
+    return ends
+
+
+def holder_history_build(spark: SparkSession, location: str, first_day: date | None = None, last_day: date | None = None,
+                         path: str | None = None) -> DataFrame:
+    """Holders, held amount and concentration of every token at each day's end; a rerun replaces its days.
+
+    The days default to the thirty before the default build time.
+    """
+    last_day = last_day or DEFAULT_AS_OF.date() - timedelta(days=1)
+    first_day = first_day or last_day - timedelta(days=29)
+    lg = ledger(spark, location)
+    days = (last_day - first_day).days + 1
+    by_day = B.balances_by_day(lg.wallets, lg.states, lg.transfers, lg.supply, day_ends(lg, first_day, days))
+    rows = B.concentration(materialize(B.holdings(by_day, lg.wallets)))
+    dated = rows.withColumn("day", F.date_add(F.lit(first_day), F.col("day")))
+    covered = spark.range(days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
+    return append_builds(dated, path or history_path(spark, location, "holders"), covered, "day")
+
+
 def pool_pairs(lg) -> DataFrame:
     activity = L.pool_token_activity(lg.lp_info, lg.transfers, lg.wallets)
     return L.infer_pool_pairs(lg.lp_info, activity)

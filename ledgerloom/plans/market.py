@@ -13,6 +13,7 @@ from ..config import (BASE_ASSETS, DEFAULT_AS_OF, DEFAULT_BACKFILL_START, LIST_M
 from ..operators import balances as B
 from ..operators import market as M
 from ..operators import tickers as T
+from ..operators import trades as D
 from ..operators.builds import BuildGrid
 from ..sources.sinks import append_builds, publish_builds, publish_mart, read_run, refresh_mart, stage_builds, stage_mart
 from .common import (PLATFORM_HISTORY_SCHEMA, TOKEN_HISTORY_SCHEMA, as_instant, history_path, ledger,
@@ -243,6 +244,17 @@ def token_history_backfill(spark: SparkSession, location: str, start=None, end=N
     return _write_build(spark, TokenMart(lg, grid, swaps=swaps).top, target, grid, TOKEN_HISTORY_SCHEMA)
 
 
+def token_candles_build(spark: SparkSession, location: str, base_assets=BASE_ASSETS) -> DataFrame:
+    """Hourly price candles of every token from all its trades against base assets."""
+    lg = ledger(spark, location)
+    return D.hourly_candles(D.base_trades(swaps_of(lg), base_assets), lg.masters)
+
+
+def trader_profit(spark: SparkSession, location: str, base_assets=BASE_ASSETS) -> DataFrame:
+    """Realised profit and open position of every trader in every token, at average cost."""
+    return D.trader_positions(D.base_trades(swaps_of(ledger(spark, location)), base_assets))
+
+
 # DuckDB statements of the single-build results at the default build time
 # (tables registered under their names).
 def _body(ctes: str) -> str:

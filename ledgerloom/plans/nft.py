@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import DEFAULT_AS_OF
 from ..operators import nft as N
 from ..sources.sinks import refresh_mart
-from .common import ledger, mart_path
+from .common import as_instant, ledger, mart_path, materialize
 
 
 def last_nft_transfers(spark: SparkSession, location: str) -> DataFrame:
@@ -37,6 +38,13 @@ def nft_deals_refresh(spark: SparkSession, location: str, path: str | None = Non
     return refresh_mart(N.nft_deals(lg.nft_transfers, lg.nft_sales), target, None)
 
 
+def nft_collection_market(spark: SparkSession, location: str, as_of=None, days: int = 30) -> DataFrame:
+    """Market state of every NFT collection, with its deals of the last ``days``."""
+    lg = ledger(spark, location)
+    listings = materialize(N.nft_listings(_owners(lg), lg.nft_sales))
+    return N.collection_market(listings, N.nft_deals(lg.nft_transfers, lg.nft_sales), as_instant(as_of, DEFAULT_AS_OF), days)
+
+
 # DuckDB statements of the same results (tables registered under their names).
 NFT_CTES = """
 WITH ok AS (SELECT DISTINCT nft_item, current_owner, new_owner, created_lt, utime
@@ -51,9 +59,9 @@ owners AS (SELECT DISTINCT s.address, s.collection, coalesce(l.new_owner, s.owne
                                             AND l.new_owner IS NOT NULL),
 listed AS (SELECT o.address, o.collection, coalesce(s.owner, o.owner) AS owner, s.price
            FROM owners o LEFT JOIN nft_item_sale s ON s.address = o.owner),
-deals AS (SELECT DISTINCT s.address AS sale_address, t.nft_item AS address,
+deals AS (SELECT s.address AS sale_address, t.nft_item AS address,
                  make_timestamp(t.utime * 1000000) AS deal_time, s.owner AS seller, t.new_owner AS buyer, s.price
-          FROM ok t JOIN nft_item_sale s ON s.address = t.current_owner
+          FROM ok t JOIN (SELECT DISTINCT * FROM nft_item_sale) s ON s.address = t.current_owner
           WHERE s.owner IS NOT NULL AND t.new_owner IS NOT NULL AND t.new_owner <> s.owner)
 """
 LAST_NFT_TRANSFERS_SQL = NFT_CTES + "SELECT * FROM last_moves"

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import (BASE_ASSETS, DEFAULT_AS_OF, DEFAULT_BACKFILL_START, LP_TOKEN_PREFIX,
                       MASTER_REPORTING_PLATFORM, MIN_BASE_RESERVE, MIN_PAIR_SWAPS, PAIR_ACTIVITY_DAYS,
                       TVL_BUILD_STEP, WALLET_REPORTING_PLATFORM)
+from ..functions.timecols import ts_lit
 from ..operators import balances as B
 from ..operators import pools as L
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
-from ..sources.sinks import append_builds, append_new, mark_for_recheck, refresh_mart
+from ..session import shared_dir
+from ..sources.sinks import append_builds, append_new, logged_builds, mark_for_recheck, refresh_mart
 from .common import (OBSERVATION_SCHEMA, as_instant, history_path, ledger,
                      mart_path, materialize, swaps_of)
 
@@ -147,12 +150,13 @@ class PoolMart:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return _pairs(self.lg)
+        return materialize(_pairs(self.lg))
 
     @cached_property
     def balances(self) -> DataFrame:
-        lg = self.lg
-        return B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply))
+        """Balances of the pools' own wallets."""
+        lg, pools = self.lg, self.pairs.select(F.col("address").alias("owner"))
+        return B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, owners=pools))
 
     @cached_property
     def native(self) -> DataFrame:
@@ -249,31 +253,49 @@ def propagated_prices(spark: SparkSession, location: str, as_of=None) -> DataFra
     return _current(spark, location, as_of).prices.drop("build_time")
 
 
-def price_propagation_closure(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    """Prices through pool chains of any length, one hop per round until nothing new is priced.
+def closure_prices(pools: DataFrame, direct: DataFrame) -> DataFrame:
+    """Prices through chains of busy pools of any length: build_time, address, price, hops.
 
-    Each round joins the busy pools with the tokens priced so far; tokens priced
-    earlier never change.  The priced set is checkpointed every round so the
-    lineage stays one round deep, and the loop ends when a round prices nothing,
-    after at most as many rounds as the longest chain of pools.
+    Every hop appends the tokens it prices to one stored table and reads it again, so the
+    lineage stays one hop deep.  The loop ends when a hop prices nothing, after at most
+    as many hops as the longest chain of pools.
     """
+    spark = pools.sparkSession
+    path = f"{shared_dir(spark)}/ledgerloom/intermediate/{uuid.uuid4().hex}"
+    hops, new = 0, direct.select("build_time", "address", "price", F.lit(0).alias("hops"))
+    while True:
+        seen = Observation()
+        new.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+        priced = spark.read.schema("build_time timestamp, address string, price double, hops int").parquet(path)
+        if not seen.get["rows"]:
+            return priced
+        hops += 1
+        new = L.next_prices(pools, priced, hops)
+
+
+def price_propagation_closure(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Prices through pool chains of any length, one hop per round until nothing new is priced."""
     mart = _current(spark, location, as_of)
     busy = mart.activity.filter(F.col("swaps_cnt") > mart.min_swaps).select("build_time", "jetton_a", "jetton_b")
     pools = materialize(mart.reserves.join(busy, ["build_time", "jetton_a", "jetton_b"], "left_semi"))
-    priced = materialize(mart.direct_prices.withColumn("hops", F.lit(0)))
-    while True:
-        known = priced.select("build_time", F.col("address").alias("jetton_b"), F.col("price").alias("pb"), "hops")
-        values = pools.join(known, ["build_time", "jetton_b"]).select(
-            "build_time", F.col("jetton_a").alias("address"), "hops",
-            (F.try_divide(F.col("balance_b").cast("double"), F.col("balance_a").cast("double")) * F.col("pb"))
-            .alias("v"))
-        hop = values.groupBy("build_time", "address").agg(
-            F.avg("v").alias("price"), (F.max("hops") + 1).alias("hops"))
-        new = materialize(hop.join(priced.select("build_time", "address"), ["build_time", "address"], "left_anti"))
-        if new.isEmpty():
-            break
-        priced = materialize(priced.unionByName(new.select(priced.columns)))
-    return priced.drop("build_time").select("address", "price", F.col("hops").cast("int"))
+    return closure_prices(pools, L.base_prices(pools, mart.base_assets, mart.min_base)).select("address", "price", "hops")
+
+
+def price_propagation_closure_history(spark: SparkSession, location: str, start=None, end=None, base_assets=BASE_ASSETS,
+                                      min_swaps: int = MIN_PAIR_SWAPS, min_base: float = MIN_BASE_RESERVE,
+                                      path: str | None = None) -> DataFrame:
+    """Closure prices of every stored reserve build in ``[start, end]``, all builds in one pass per hop.
+
+    A rerun replaces its builds, also those that now have no price.
+    """
+    first, last = (ts_lit(as_instant(*x)) for x in ((start, DEFAULT_BACKFILL_START), (end, DEFAULT_AS_OF)))
+    stored = ledger(spark, location).reserve_history.filter(F.col("build_time").between(first, last))
+    target = path or history_path(spark, location, "closure_prices")
+    builds = stored.select("build_time").union(logged_builds(spark, target).filter(F.col("build_time").between(first, last)))
+    pools = materialize(stored.filter(
+        (F.col("swaps_cnt") > min_swaps) & F.col("jetton_a").isNotNull() & F.col("jetton_b").isNotNull()
+        & (F.col("balance_a") > 0) & (F.col("balance_b") > 0)))
+    return append_builds(closure_prices(pools, L.base_prices(pools, base_assets, min_base)), target, builds.distinct())
 
 
 def pool_tvl(spark: SparkSession, location: str, as_of=None) -> DataFrame:

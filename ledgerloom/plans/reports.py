@@ -8,43 +8,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, IPFS_GATEWAY, PRICE_HISTORY_MAX_DAYS, TOKEN_BUILD_STEP, TOP_MAX_RANK, TOP_MIN_VOLUME
-from ..functions.timecols import epoch
+from ..functions.timecols import epoch, ts_lit
 from ..operators import reports as R
 from ..operators.builds import BuildGrid
-from .common import as_instant, ledger, materialize
-from .market import TokenMart
+from ..sources.sinks import read_history, refresh_mart
+from .common import PLATFORM_HISTORY_SCHEMA, TOKEN_HISTORY_SCHEMA, as_instant, ledger, mart_path, materialize
+from .market import TokenMart, platform_volume_build
 
 
-def _history(spark, location, start, end) -> DataFrame:
-    """Token builds on the 20-minute grid over ``[start, end]``, computed in one job."""
-    grid = BuildGrid(start, end, TOKEN_BUILD_STEP)
-    return materialize(TokenMart(ledger(spark, location), grid).top)
+def _history(spark, location, start, end, step=TOKEN_BUILD_STEP) -> DataFrame:
+    """Token builds over ``[start, end]``, computed in one job."""
+    return materialize(TokenMart(ledger(spark, location), BuildGrid(start, end, step)).top)
 
 
-def _top_with_previous(spark, location, as_of, min_volume, max_rank) -> DataFrame:
+def _stored(spark, path: str, schema: str, when) -> DataFrame:
+    """Builds of a stored history at or before ``when``."""
+    history = read_history(spark, path, schema)
+    if history is None:
+        raise FileNotFoundError(f"no history at {path}")
+    return history.filter(F.col("build_time") <= ts_lit(when))
+
+
+def _top_with_previous(spark, location, as_of, min_volume, max_rank, token_history=None) -> DataFrame:
+    """From a stored history, or else from the two builds needed; if one has no rows, from all of a day and an hour."""
     when = as_instant(as_of, DEFAULT_AS_OF)
-    history = _history(spark, location, when - timedelta(hours=25), when)
+    if token_history is not None:
+        history = _stored(spark, token_history, TOKEN_HISTORY_SCHEMA, when)
+    else:
+        apart = timedelta(days=1) + TOKEN_BUILD_STEP
+        history = _history(spark, location, when - apart, when, apart)
+        if history.select("build_time").distinct().count() < 2:
+            history = _history(spark, location, when - timedelta(hours=25), when)
     return R.top_with_previous(history, when, min_volume, max_rank)
 
 
 def top_with_previous(spark: SparkSession, location: str, as_of=None, min_volume: int = TOP_MIN_VOLUME,
-                      max_rank: int = TOP_MAX_RANK) -> DataFrame:
+                      max_rank: int = TOP_MAX_RANK, token_history: str | None = None) -> DataFrame:
     """Listed tokens of the newest build beside the newest build at least a day older."""
-    return _top_with_previous(spark, location, as_of, min_volume, max_rank)
+    return _top_with_previous(spark, location, as_of, min_volume, max_rank, token_history)
 
 
 def token_trends(spark: SparkSession, location: str, as_of=None, min_volume: int = TOP_MIN_VOLUME,
-                 max_rank: int = TOP_MAX_RANK) -> DataFrame:
+                 max_rank: int = TOP_MAX_RANK, token_history: str | None = None) -> DataFrame:
     """Value and percent change against the previous day for each listed token."""
-    return R.with_trends(_top_with_previous(spark, location, as_of, min_volume, max_rank))
+    return R.with_trends(_top_with_previous(spark, location, as_of, min_volume, max_rank, token_history))
 
 
-def platform_volume_report(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+def platform_volume_report(spark: SparkSession, location: str, as_of=None, platform_history: str | None = None) -> DataFrame:
     """Rows of the newest platform build at or before ``as_of``."""
-    from .market import platform_volume_build
     when = as_instant(as_of, DEFAULT_AS_OF)
-    history = platform_volume_build(spark, location, when)
-    return R.newest_build(history, when)
+    if platform_history is not None:
+        return R.newest_build(_stored(spark, platform_history, PLATFORM_HISTORY_SCHEMA, when), when)
+    return R.newest_build(platform_volume_build(spark, location, when), when)
+
+
+def market_report_run(spark: SparkSession, location: str, as_of=None, min_volume: int = TOP_MIN_VOLUME,
+                      token_history: str | None = None, platform_history: str | None = None,
+                      path: str | None = None) -> DataFrame:
+    """Publish the market page: platform volumes with their total, and the listed tokens with trends.
+
+    ``token_history`` and ``platform_history`` are paths of stored histories; one that is not
+    given is computed for the builds needed.  Returns the platform rows.
+    """
+    base = path or mart_path(spark, location, "market_report")
+    refresh_mart(token_trends(spark, location, as_of, min_volume, token_history=token_history), f"{base}/tokens", None)
+    platforms = materialize(platform_volume_report(spark, location, as_of, platform_history))
+    total = platforms.groupBy("build_time").agg(F.sum("market_volume_ton").alias("total_volume_ton"))
+    rows = platforms.join(total, "build_time").select("build_time", "platform", "market_volume_ton", "total_volume_ton")
+    return refresh_mart(rows, f"{base}/platforms", None)
 
 
 def token_price_history(spark: SparkSession, location: str, address: str | None = None,

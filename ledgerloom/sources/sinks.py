@@ -149,6 +149,14 @@ def read_history(spark: SparkSession, path: str, schema: str, partition: str = "
     return rows.join(newest, [partition, "run"]).select([f.name for f in rows.schema.fields if f.name != "run"])
 
 
+def logged_builds(spark: SparkSession, path: str, partition: str = "build_time") -> DataFrame:
+    """Build times that some run of a history table covered, with or without rows."""
+    fs, p = _fs(spark, f"{path}/runs")
+    if not fs.exists(p):
+        return spark.createDataFrame([], f"{partition} timestamp")
+    return spark.read.parquet(f"{path}/runs").select(partition).distinct()
+
+
 def read_builds(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -56,6 +56,10 @@ SCHEMAS: dict[str, str] = {
         "payload_id bigint, check_time timestamp, source string, subject string, "
         "method string, payload string"
     ),
+    "reserve_history": (
+        "build_time timestamp, platform string, address string, jetton_a string, jetton_b string, "
+        "balance_a decimal(38,0), balance_b decimal(38,0), swaps_cnt bigint"
+    ),
 }
 
 # Tables whose repeated rows are exact copies sharing this key: deduplicating on
@@ -156,6 +160,10 @@ class Ledger:
     def payloads(self) -> DataFrame:
         return self.table("landed_payloads")
 
+    @property
+    def reserve_history(self) -> DataFrame:
+        return self.table("reserve_history")
+
     # -- registries -----------------------------------------------------------
     def registry(self, name: str) -> DataFrame:
         return self.registries.filter(F.col("registry") == name)

@@ -24,13 +24,12 @@ def nft_deals_stream(spark: SparkSession, location: str, max_files: int | None =
     lg = Ledger(spark, location)
     base = stream_dir(spark, location, "nft_deals")
     sales = lg.nft_sales.filter(F.col("owner").isNotNull()).select(
-        F.col("address").alias("current_owner"), F.col("owner").alias("seller"), "price")
+        F.col("address").alias("current_owner"), F.col("owner").alias("seller"), "price").distinct()
     transfers = stream_table(spark, location, "nft_transfers", max_files).filter(
-        F.col("successful") & F.col("new_owner").isNotNull()).select(*TRANSFER_COLUMNS)
+        F.col("successful") & F.col("new_owner").isNotNull()).select(*TRANSFER_COLUMNS).dropDuplicates()
     deals = transfers.join(sales, "current_owner").filter(F.col("new_owner") != F.col("seller")).select(
         F.col("current_owner").alias("sale_address"), F.col("nft_item").alias("address"),
         F.timestamp_seconds("utime").alias("deal_time"), "seller", F.col("new_owner").alias("buyer"), "price")
-    unique = deals.dropDuplicates(["sale_address", "address", "deal_time", "seller", "buyer", "price"])
-    run_available(unique.writeStream.format("parquet").outputMode("append")
+    run_available(deals.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{base}/deals"), f"{base}/checkpoint")
     return spark.read.schema(DEAL_SCHEMA).parquet(f"{base}/deals")
