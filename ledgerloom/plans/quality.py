@@ -60,11 +60,12 @@ def parse_backlog(spark: SparkSession, location: str) -> DataFrame:
     """Unusable landed payloads (the parse queue) and accounts never checked, against their limits.
 
     The parse queue is the set of landed payloads that did not parse; unchecked
-    accounts are accounts none of whose snapshots has a check time.
+    accounts are addresses that send or receive messages but have no account snapshot.
     """
     lg = ledger(spark, location)
     queue = T.quarantine(T.parse_payloads(lg.payloads))
-    unchecked = lg.states.groupBy("address").agg(F.max("check_time").alias("t")).filter(F.col("t").isNull())
+    seen = lg.messages.select(F.explode(F.array("source", "destination")).alias("address")).filter("address IS NOT NULL")
+    unchecked = seen.distinct().join(lg.states, "address", "left_anti")
     return Q.backlog("parse queue", queue, PARSE_QUEUE_LIMIT).unionByName(
         Q.backlog("unchecked accounts", unchecked, UNCHECKED_ACCOUNTS_LIMIT))
 

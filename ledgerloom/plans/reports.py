@@ -96,7 +96,7 @@ def token_price_history(spark: SparkSession, location: str, address: str | None
     history = _history(spark, location, as_instant(first), as_instant(last))
     if address is None:
         newest = history.filter(F.col("build_time") == F.timestamp_seconds(F.lit(last)))
-        top = newest.filter(F.col("market_volume_rank") == 1).agg(F.min("address").alias("address"))
+        top = newest.agg(F.min_by("address", F.struct("market_volume_rank", "address")).alias("address"))
         history = history.join(top, "address", "left_semi")
         return R.price_history(history, None, start_s, end_s)
     return R.price_history(history, address, start_s, end_s)

@@ -12,7 +12,7 @@ from ledgerloom.config import NATIVE_COIN
 from ledgerloom.operators import balances as B
 from ledgerloom.operators import nft as N
 from ledgerloom.operators import trades as T
-from ledgerloom.plans import balances, nft, pools, reports
+from ledgerloom.plans import balances, nft, pools, quality, reports
 from ledgerloom.plans.common import PLATFORM_HISTORY_SCHEMA, SWAP_SCHEMA
 from ledgerloom.sources.sinks import append_builds
 from ledgerloom.sources.tables import SCHEMAS
@@ -137,3 +137,10 @@ def test_platform_report_reads_a_stored_history(spark, tmp_path):
     got = reports.platform_volume_report(spark, "unused", NOON, str(tmp_path / "platforms"))
     assert sorted(r.market_volume_ton for r in got.collect()) == [5, 6]
     assert ", ".join(f"{n} {t}" for n, t in got.dtypes) == PLATFORM_HISTORY_SCHEMA
+
+
+def test_accounts_without_a_snapshot_are_unchecked(spark):
+    location = write_tables(spark, {
+        "messages": [(1, 1, None, None, "A", None, 0, 1), (2, 2, 1, "A", "B", D(1), 0, 2), (3, 3, 1, "B", "C", D(1), 0, 2)],
+        "account_state": [(1, "A", 1, D(0), 5, None, None)]})
+    assert {r[0]: r[1] for r in quality.parse_backlog(spark, location).collect()} == {"parse queue": 0, "unchecked accounts": 2}
