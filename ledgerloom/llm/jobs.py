@@ -92,7 +92,5 @@ def text_pieces(spark: SparkSession, location: str, model: str | None = None) ->
 
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """Main text of every page and its length."""
-    pages = table(spark, location, "pages")
-    text = main_text(pages).withColumnRenamed("page_id", "id")
-    return pages.select("page_id", "url").join(text, F.col("page_id") == F.col("id")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = table(spark, location, "pages").select(F.struct("page_id", "url").alias("page"), "html")
+    return main_text(pages, id_col="page").select("page_id.*", "text", F.length("text").cast("long").alias("n_chars"))

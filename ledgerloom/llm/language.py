@@ -12,10 +12,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 PIECE_BYTES = 2048
@@ -59,11 +60,12 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str =
     Texts of fewer than ``min_letters`` bytes of words are too short to show a margin
     and are not rejected for it.
     With equal sizes the first language by name is taken.  With a single known
-    language every text with a letter is that language.  Repeated rows and null ids are kept.
+    language every text with a letter is that language.  Repeated rows and null ids are kept;
+    ids of any type, also a struct of several columns, are handed through.
     """
     languages = list(samples)
 
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = []
         for lang in languages:
             content = zstandard.ZstdCompressionDict(samples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -71,7 +73,7 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str =
             coders.append(zstandard.ZstdCompressor(level=level, dict_data=content, write_content_size=False))
         for batch in batches:
             best, score, rejected = [], [], []
-            for text in batch["text"]:
+            for text in batch.column("text").to_pylist():
                 data = letters_only(text or "").encode()
                 if not data or not coders:
                     best.append(UNKNOWN), score.append(0.0), rejected.append(True)
@@ -83,8 +85,10 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str =
                 best.append(languages[order[0]])
                 score.append(float(1 - np.exp(-20 * margin)))
                 rejected.append(bool(margin < min_margin and len(data) >= min_letters))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": best, "score": score, "rejected": rejected})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
+                ["doc_id", "lang_pred", "score", "rejected"])
 
     ids = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return ids.mapInPandas(identify, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, lang_pred string, "
-                                     "score double, rejected boolean")
+    return ids.mapInArrow(identify, StructType([
+        ids.schema["doc_id"], StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]))

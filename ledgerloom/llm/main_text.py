@@ -17,9 +17,10 @@ from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
                    "time tt u var".split())
@@ -272,15 +273,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
 
     White space within a block becomes one space, character references are decoded and main
     blocks are joined by line breaks in page order.  Null and empty pages, and pages
-    without main text, give an empty text.  Null ids and repeated rows are kept.
+    without main text, give an empty text.  Null ids and repeated rows are kept; ids of any type, also a
+    struct of several columns, are handed through.
     """
     model = labeller or train_labeller()
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                blocks = [page_blocks(html) for html in part["html"]]
+                part = batch.slice(start, 500)
+                blocks = [page_blocks(html) for html in part.column("html").to_pylist()]
                 texts = [""] * len(part)
                 by_length = sorted((k for k in range(len(part)) if blocks[k]), key=lambda k: len(blocks[k]))
                 for k in range(0, len(by_length), 50):
@@ -288,7 +290,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
                     chance, _ = model.probabilities([_features(blocks[i]) for i in some])
                     for column, i in enumerate(some):
                         texts[i] = "\n".join(b[1] for b, p in zip(blocks[i], chance[:, column]) if p > 0.5)
-                yield pd.DataFrame({"page_id": part["page_id"], "text": texts, "n_blocks": [len(b) for b in blocks]})
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("page_id"), pa.array(texts, pa.string()), pa.array(map(len, blocks), pa.int64())], ["page_id", "text", "n_blocks"])
 
-    html = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(html_col).alias("html"))
-    return html.mapInPandas(extract, "page_id long, text string, n_blocks long")
+    html = pages.select(F.col(id_col).alias("page_id"), F.col(html_col).alias("html"))
+    return html.mapInArrow(extract, StructType([
+        html.schema["page_id"], StructField("text", StringType()), StructField("n_blocks", LongType())]))

@@ -13,15 +13,15 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"  # stands for a space within pieces
 CACHED_WORDS = 800_000  # about 200 MB, and half as much for as many pairs of pieces
-BEGINNING = -1  # a text that only begins a piece
-NO_PIECE = -2  # a character outside the vocabulary, spelled in bytes
+NO_PIECE = -1  # a character outside the vocabulary, spelled in bytes
 
 
 class PieceModel:
@@ -39,7 +39,12 @@ class PieceModel:
         for byte, i in self.bytes.items():
             self.spelled[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
-        self.steps = {text[:k]: BEGINNING for text in self.ids for k in range(1, len(text))} | self.ids
+        self.tree: dict = {}  # character: subtree; the empty string: id of the piece that ends there
+        for text, i in self.ids.items():
+            node = self.tree
+            for letter in text:
+                node = node.setdefault(letter, {})
+            node[""] = i
         # Runs of text that no piece reaches across: to the next space, or line break if no piece holds one.
         stops = SPACE if any("\n" in text for text in self.ids) else SPACE + "\n"
         self.runs = re.compile(f"{SPACE}+[^{stops}]*|[^{stops}]+|\n")
@@ -67,25 +72,26 @@ class PieceModel:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a text in order, each given out as soon as no later character can change it."""
-        steps, fitting, vocabulary = self.steps, self.fitting, len(self.texts)
+        tree, fitting, vocabulary = self.tree, self.fitting, len(self.texts)
         longest, size = self.longest, len(text)
         back = {0: (-1, NO_PIECE)}  # position: where its last piece begins, and that piece
         done = 0
         for at in range(size):
             if at not in back:
                 continue
-            last = back[at][1]
-            for stop in range(at + 1, min(at + longest, size) + 1):
-                piece = steps.get(text[at:stop], NO_PIECE)
-                if piece < 0:
-                    if stop == at + 1 and stop not in back:
-                        back[stop] = (at, NO_PIECE)
-                    if piece == NO_PIECE:
-                        break
-                elif stop not in back:
+            last, node, stop = back[at][1], tree, at
+            for letter in text[at : at + longest]:
+                node = node.get(letter)
+                if node is None:
+                    break
+                stop += 1
+                if stop not in back and "" in node:
+                    piece = node[""]
                     fit = True if last < 0 else fitting.get(last * vocabulary + piece)
                     if self.fits(last, piece) if fit is None else fit:
                         back[stop] = (at, piece)
+            if at + 1 not in back and "" not in tree.get(text[at], ()):
+                back[at + 1] = (at, NO_PIECE)
             if at - done >= 4 * longest:
                 alive = {p for p in back if p > at}
                 while len(alive) > 1:  # follow all open paths back to their common boundary
@@ -136,27 +142,38 @@ def _model(path: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Piece ids of every text: ``doc_id, ids``.  Null and empty texts have none; every row is kept."""
+    """Piece ids of every text: ``doc_id, ids``.
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Null and empty texts have none; every row is kept.  Ids of any type, also a struct of several
+    columns, are handed through.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)
         for batch in batches:
             for k in range(0, len(batch), 500):
-                part = batch.iloc[k : k + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [model.encode(t or "") for t in part["text"]]})
+                part = batch.slice(k, 500)
+                ids = [model.encode(text) for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
 
-    text = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return text.mapInPandas(encode, "doc_id long, ids array<int>")
+    text = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return text.mapInArrow(encode, StructType([text.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Adds the decoded ``text`` to rows of ``doc_id, ids``: the original, with any U+2581 as a space."""
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)
         for batch in batches:
             for k in range(0, len(batch), 500):
-                part = batch.iloc[k : k + 500]
-                yield part.assign(text=[model.decode(ids) for ids in part["ids"]])
-
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids array<int>, text string")
+                part = batch.slice(k, 500)
+                ids = part.column("ids")
+                values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+                texts = [model.decode(values[a:b]) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    ids = encoded.select("doc_id", "ids")
+    return ids.mapInArrow(decode, StructType([*ids.schema, StructField("text", StringType())]))
