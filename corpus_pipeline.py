@@ -22,23 +22,24 @@ from ledgerloom.llm.store import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents whose language cannot be told; fill in a missing ``lang``."""
-    found = identify_language(docs, jobs.learned_languages(docs)).where("NOT rejected").select("doc_id", "lang_pred")
-    known = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return known.select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"))
+    found = identify_language(rows, jobs.learned_languages(docs), id_col="doc", text_col="doc.text").where("NOT rejected")
+    return found.select(F.col("doc_id").withField("lang", F.coalesce("doc_id.lang", "lang_pred")).alias("doc")).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the first document of every class of near duplicates."""
-    classes = near_duplicate_classes(docs)
-    return docs.join(classes.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of every class of near duplicates, once if its row is repeated."""
+    later = near_duplicate_classes(docs).where("class_id <> doc_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    left = remove_repeated_passages(docs, whole_characters=True).where("n_removed < n_bytes OR n_bytes = 0")
-    text = left.select("doc_id", F.col("kept").cast("string").alias("text"))
-    cut = docs.drop("text").join(text, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    cut = remove_repeated_passages(docs, whole_characters=True).where("n_removed > 0").dropDuplicates(["doc_id"])
+    left = docs.alias("doc").join(cut.alias("cut"), "doc_id", "left").where("cut.kept IS NULL OR cut.n_removed < cut.n_bytes")
+    text = F.col("cut.kept").cast("string")
+    new = {"text": F.coalesce(text, "doc.text"), "n_chars": F.coalesce(F.length(text).cast(docs.schema["n_chars"].dataType), "doc.n_chars")}
+    return left.select([new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -49,8 +50,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> Da
 
 def to_pieces(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Piece ids of every remaining document, with its language and source."""
-    ids = encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return docs.select("doc_id", "lang", "source").join(ids, "doc_id").withColumn("n_tokens", F.size("ids").cast("long"))
+    rows = docs.select(F.struct("doc_id", "lang", "source").alias("doc"), "text")
+    ids = encode_pieces(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), id_col="doc")
+    return ids.select("doc_id.*", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
