@@ -32,6 +32,7 @@ BLOCK_BYTES = 8 << 20  # text that one task holds at a time
 SHALLOW_BYTES = 24
 
 _LOW = np.uint64(0xFFFFFFFF)
+_SENT = np.uint64(2**48 - 1)  # part of an anchor's hash that is compared; a chance match only sends more text
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
@@ -94,7 +95,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     anchor = (lowest[windows] & _LOW).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     low, high = windows[first], windows[np.append(first[1:], len(windows)) - 1]
-    return np.searchsorted(offsets, low, side="right") - 1, low, high, hashes[anchor[first]]
+    return np.searchsorted(offsets, low, side="right") - 1, low, high, hashes[anchor[first]] & _SENT
 
 
 def _runs(docs: pd.DataFrame, length: int) -> Iterator[tuple]:
@@ -107,6 +108,18 @@ def _named(docs: pd.DataFrame) -> pd.DataFrame:
     return docs[docs["doc_id"].notna()]
 
 
+def _by_place(hashes: np.ndarray) -> bytes:
+    """Ascending hashes with their first bytes together, then their second ones: high bytes repeat and compress."""
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_places(parts: pd.Series) -> np.ndarray:
+    """Hashes of all parts, one after the other."""
+    columns = [np.frombuffer(part, np.uint8).reshape(8, -1) for part in parts]
+    whole = np.concatenate(columns, axis=1) if columns else np.zeros((8, 0), np.uint8)
+    return np.ascontiguousarray(whole.T).reshape(-1).view(np.uint64)
+
+
 def _anchor_hashes(length: int, buckets: int):
     """Distinct anchor hashes of a block by bucket, and which of them several of its documents have."""
 
@@ -127,7 +140,7 @@ def _anchor_hashes(length: int, buckets: int):
         hashes, several, bucket = hashes[order], several[order], bucket[order]
         cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
         return pd.DataFrame({"block": block, "bucket": bucket[cuts[:-1]],
-                             "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+                             "hashes": [_by_place(hashes[a:b]) for a, b in zip(cuts, cuts[1:])],
                              "repeated": [several[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
     return hashes_of
@@ -135,13 +148,13 @@ def _anchor_hashes(length: int, buckets: int):
 
 def _common_hashes(bucket: pd.DataFrame) -> pd.DataFrame:
     """For each block, those of its hashes that occur in more than one document."""
-    hashes = np.frombuffer(b"".join(bucket["hashes"]), np.uint64)
+    hashes = _from_places(bucket["hashes"])
     several = np.frombuffer(b"".join(bucket["repeated"]), bool)
     _, number, uses = np.unique(hashes, return_inverse=True, return_counts=True)
     known = uses > 1
     known[number[several]] = True
     keep, ends = known[number], np.cumsum([len(h) // 8 for h in bucket["hashes"]])
-    parts = [hashes[a:b][keep[a:b]].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
+    parts = [_by_place(hashes[a:b][keep[a:b]]) for a, b in zip(np.append(0, ends[:-1]), ends)]
     out = pd.DataFrame({"block": bucket["block"].to_numpy(), "hashes": parts})
     return out[out["hashes"].str.len() > 0]
 
@@ -152,7 +165,7 @@ def _stretches(length: int, buckets: int):
     def stretches(docs: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
         docs = _named(docs)
         ids = docs["doc_id"].to_numpy(np.int64)
-        known = np.sort(np.frombuffer(b"".join(common["hashes"]), np.uint64))
+        known = np.sort(_from_places(common["hashes"]))
         columns: list[list] = [[], [], [], []]
         stretch: list[bytes] = []
         for row, data, offsets, text, low, high, hashes in _runs(docs, length) if len(known) else ():
