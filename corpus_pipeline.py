@@ -34,12 +34,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs, whole_characters=True).where("n_removed > 0").dropDuplicates(["doc_id"])
-    left = docs.alias("doc").join(cut.alias("cut"), "doc_id", "left").where("cut.kept IS NULL OR cut.n_removed < cut.n_bytes")
-    text = F.col("cut.kept").cast("string")
-    new = {"text": F.coalesce(text, "doc.text"), "n_chars": F.coalesce(F.length(text).cast(docs.schema["n_chars"].dataType), "doc.n_chars")}
-    return left.select([new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
+    """Cut passages that an earlier document holds; documents of which nothing is left go.  Null texts become empty."""
+    named = docs.where("doc_id IS NOT NULL")
+    left = remove_repeated_passages(named, whole_characters=True).where("n_removed < n_bytes OR n_bytes = 0")
+    text = left.select("doc_id", F.col("kept").cast("string").alias("text"))
+    # One row of the short columns per id, so that a repeated row meets its text once.
+    cut = text.join(named.drop("text").dropDuplicates(["doc_id"]), "doc_id")
+    cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
