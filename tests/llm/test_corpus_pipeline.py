@@ -62,7 +62,7 @@ def test_stages_by_themselves(spark, built):
     assert 100 not in left and len(cut) == docs.count() - 1  # nothing is left of the copy
     assert left[110].text == texts[110] and shared not in left[111].text
     assert all(r.n_chars == len(r.text) for r in cut if r.text is not None and r.doc_id is not None)
-    assert left[130].text is None and left[132].text == "" and left[None].text
+    assert left[130].text == left[132].text == "" and left[None].text
 
     clean = corpus_pipeline.drop_contaminated(spark, docs, folder)
     assert {r.doc_id for r in clean.collect()} == {*texts, None} - {120} and clean.count() == docs.count() - 1
