@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 SPACE = "▁"  # stands for a space within pieces
 CACHED_WORDS = 800_000  # about 200 MB, and half as much for as many pairs of pieces
+NEVER = float("-inf")  # score of parts that do not merge
 NO_PIECE = -1  # a character outside the vocabulary, spelled in bytes
 
 
@@ -39,12 +40,13 @@ class PieceModel:
         for byte, i in self.bytes.items():
             self.spelled[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
-        self.tree: dict = {}  # character: subtree; the empty string: id of the piece that ends there
+        self.tree: dict = {}  # last letter: subtree of the letters before; the empty string: id of the piece that begins there
         for text, i in self.ids.items():
             node = self.tree
-            for letter in text:
+            for letter in reversed(text):
                 node = node.setdefault(letter, {})
             node[""] = i
+        self.before, self.back = "", {0: (-1, NO_PIECE)}  # the text searched last, and its steps
         # Runs of text that no piece reaches across: to the next space, or line break if no piece holds one.
         stops = SPACE if any("\n" in text for text in self.ids) else SPACE + "\n"
         self.runs = re.compile(f"{SPACE}+[^{stops}]*|[^{stops}]+|\n")
@@ -53,56 +55,70 @@ class PieceModel:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging the characters of both pieces, best score first, ends in these two."""
-        a, b = self.texts[left], self.texts[right]
         if len(self.fitting) > CACHED_WORDS:
             self.fitting.clear()
-        fit = self.fitting[left * len(self.texts) + right] = a + b not in self.ids and self._merged([*a, *b]) == [a, b]
+        fit = self.fitting[left * len(self.texts) + right] = self._stay_apart(self.texts[left], self.texts[right])
         return fit
 
-    def _merged(self, parts: list[str]) -> list[str]:
-        scores = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
-        while possible := [s for s in scores if s is not None]:
-            at = scores.index(max(possible))
+    def _stay_apart(self, left: str, right: str) -> bool:
+        parts, border, score = [*left, *right], len(left), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while (best := max(scores)) > NEVER:
+            at = scores.index(best)
+            if at == border - 1:
+                return False
+            border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del scores[at]
             for k in (at - 1, at):
                 if 0 <= k < len(scores):
-                    scores[k] = self.scores.get(parts[k] + parts[k + 1])
-        return parts
+                    scores[k] = score(parts[k] + parts[k + 1], NEVER)
+        return len(parts) == 2
 
     def stream(self, text: str) -> Iterator[int]:
-        """Ids of a text in order, each given out as soon as no later character can change it."""
+        """Ids of a text in order, each given out as soon as no later character can change it.
+
+        Steps up to the end of a beginning that the text before had as well are taken over from it.
+        """
         tree, fitting, vocabulary = self.tree, self.fitting, len(self.texts)
         longest, size = self.longest, len(text)
-        back = {0: (-1, NO_PIECE)}  # position: where its last piece begins, and that piece
-        done = 0
-        for at in range(size):
-            if at not in back:
-                continue
-            last, node, stop = back[at][1], tree, at
-            for letter in text[at : at + longest]:
-                node = node.get(letter)
+        before, back = self.before, self.back  # position: where its last piece begins, and that piece
+        self.before = ""
+        known = done = 0
+        for a, b in zip(text, before):
+            if a != b:
+                break
+            known += 1
+        for stop in range(known + 1, size + 1):
+            node = tree
+            for start in range(stop - 1, max(stop - longest, done) - 1, -1):
+                node = node.get(text[start])
                 if node is None:
+                    back[stop] = (stop - 1, NO_PIECE)
                     break
-                stop += 1
-                if stop not in back and "" in node:
-                    piece = node[""]
+                if "" in node:
+                    piece, last = node[""], back[start][1]
                     fit = True if last < 0 else fitting.get(last * vocabulary + piece)
                     if self.fits(last, piece) if fit is None else fit:
-                        back[stop] = (at, piece)
-            if at + 1 not in back and "" not in tree.get(text[at], ()):
-                back[at + 1] = (at, NO_PIECE)
-            if at - done >= 4 * longest:
-                alive = {p for p in back if p > at}
+                        back[stop] = (start, piece)
+                        break
+            else:
+                back[stop] = (stop - 1, NO_PIECE)
+            if stop - done >= 4 * longest:
+                alive = set(range(stop - longest + 1, stop + 1))
                 while len(alive) > 1:  # follow all open paths back to their common boundary
                     farthest = max(alive)
                     alive.remove(farthest)
                     alive.add(back[farthest][0])
                 common = alive.pop()
                 yield from self._path(text, back, done, common)
-                back = {p: step for p, step in back.items() if p >= common}
+                back = {p: back[p] for p in range(common, stop + 1)}
                 done = common
         yield from self._path(text, back, done, size)
+        if done:
+            self.back = {0: (-1, NO_PIECE)}
+        else:
+            self.before = text
 
     def _path(self, text: str, back: dict[int, tuple[int, int]], start: int, stop: int) -> list[int]:
         ids: list[int] = []
@@ -112,18 +128,15 @@ class PieceModel:
             ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[stop:end].encode())]
         return ids[::-1]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; runs between spaces are encoded once and reused."""
-        if not text:
-            return np.zeros(0, np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; runs between spaces are encoded once, in order, and reused."""
         known = self.known
-        words = self.runs.findall(SPACE + text.replace(" ", SPACE))
-        for word in {w for w in words if w not in known}:
-            known[word] = np.array([*self.stream(word)], np.int32).tobytes()
-        ids = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
         if len(known) > CACHED_WORDS:
             known.clear()
-        return ids
+        words = [self.runs.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        for word in sorted(set().union(*words).difference(known)):
+            known[word] = np.array([*self.stream(word)], np.int32).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, without the space that encoding puts first; control ids give nothing."""
@@ -153,7 +166,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
-                ids = [model.encode(text) for text in part.column("text").to_pylist()]
+                ids = model.encode(part.column("text").to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])

@@ -167,7 +167,10 @@ def test_pieces_equal_the_library_and_decode(docs, none, texts):
     for i, text in texts[:-1]:
         assert list(got[i][0]) == library.encode(text or ""), i
         assert got[i][1] == (text or ""), i
-    assert PieceModel(path).decode(PieceModel(path).encode("a ▁b 😀\n")) == "a  b 😀\n"
+    model = PieceModel(path)
+    assert model.decode(model.encode(["a ▁b 😀\n"])[0]) == "a  b 😀\n"
+    long = ["a" * 5000, "ab" * 300 + "é" * 400, "x😀y" * 200, "abcdefghij" * 90, "abcdefghij" * 90 + "k", " " * 500 + "x"]
+    assert [ids.tolist() for ids in model.encode(long)] == library.encode(long)
     assert encode_pieces(none, path).count() == 0
 
 
