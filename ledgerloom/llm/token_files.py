@@ -49,7 +49,9 @@ class WordEncoder:
 
     def __init__(self, path: str, split: str = WORDS):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.coded = [i.to_bytes(self.type.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.split = regex.compile(split)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -73,8 +75,8 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
-            letters = word if word.isascii() and word.isprintable() else "".join(self.letters[b] for b in word.encode())
-            ids = self.words[word] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], self.type).tobytes()
+            letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
+            ids = self.words[word] = b"".join([self.coded[token.id] for token in self.model.tokenize(letters)])
         return ids
 
 
