@@ -14,6 +14,7 @@ from .main_text import main_text
 from .near_duplicates import near_duplicate_classes
 from .pieces import decode_pieces, encode_pieces
 from .quality import quality_verdicts
+from .repeated_lines import drop_repeated_lines
 from .repeated_passages import remove_repeated_passages
 from .token_files import read_token_files, write_token_files
 from .toxicity import fit_severity, grade_severity
@@ -57,6 +58,12 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Lines of every document that at least five documents hold, and a digest of the text without them."""
+    left = drop_repeated_lines(table(spark, location, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def license_statements(spark: SparkSession, location: str) -> DataFrame:
     """Licence phrases and statements found in every document."""
     return license_labels(table(spark, location, "documents"))
