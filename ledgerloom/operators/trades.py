@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from ..config import BASE_ASSETS
 from ..functions.timecols import hour_start
+from .asof import newest_before
 
 AMOUNT = "decimal(38,0)"
 
 
-def base_trades(swaps: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
+def all_trades(swaps: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
     """Each swap as a sell of its source token, a buy of its destination token, or both.
 
-    A sell needs a base asset as destination, a buy one as source.  Trades with an
-    amount that is null or not above 0 are left out.
+    A sell needs a base asset as destination, a buy one as source.
     """
     def trade(direction: str, token: str, base: str):
         return F.when(F.col(f"swap_{base}_token").isin(*base_assets), F.struct(
@@ -28,8 +28,62 @@ def base_trades(swaps: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
             F.col(f"swap_{token}_amount").alias("amount_token"), F.col(f"swap_{base}_amount").alias("amount_ton")))
 
     trades = F.array_compact(F.array(trade("sell", "src", "dst"), trade("buy", "dst", "src")))
-    return swaps.select("msg_id", "swap_time", F.col("swap_src_owner").alias("trader"), F.inline(trades)) \
-        .filter("amount_token > 0 AND amount_ton > 0")
+    return swaps.select("msg_id", "platform", "swap_time", F.col("swap_src_owner").alias("trader"), F.inline(trades))
+
+
+def base_trades(swaps: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
+    """The trades whose amounts are both above 0, so that they have a price."""
+    return all_trades(swaps, base_assets).drop("platform").filter("amount_token > 0 AND amount_ton > 0")
+
+
+def volume_cube(trades: DataFrame) -> DataFrame:
+    """Trades, traders and volume for every combination of day, platform and token and every subtotal.
+
+    A column that a row is totalled over is null.  Trades are first summed per trader, so that
+    the eight levels copy and shuffle those sums instead of single trades.
+    """
+    daily = trades.groupBy(F.to_date("swap_time").alias("day"), "platform", "token", "trader").agg(
+        F.count("*").alias("n"), F.sum("amount_ton").alias("ton"))
+    return daily.cube("day", "platform", "token").agg(
+        F.sum("n").alias("trades"), F.count_distinct("trader").alias("traders"), F.sum("ton").cast(AMOUNT).alias("volume_ton"))
+
+
+def handovers(resolved: DataFrame, registries: DataFrame) -> DataFrame:
+    """Transfers of a token between two owners, neither of them a registered address: ``day, token, a, b``."""
+    listed = registries.select("address").distinct()
+    moved = resolved.filter("source_owner <> destination_owner").select(
+        F.to_date("swap_time").alias("day"), F.col("jetton_master").alias("token"),
+        F.col("source_owner").alias("a"), F.col("destination_owner").alias("b")).distinct()
+    for end in "ab":
+        moved = moved.join(listed.withColumnRenamed("address", end), end, "left_anti")
+    return moved.select("day", "token", "a", "b")
+
+
+def circular_volumes(trades: DataFrame, rings: DataFrame) -> DataFrame:
+    """Trades and volume per day and platform, and the part of traders who are in a ring of the token that day."""
+    members = rings.select("day", "token", F.col("node").alias("trader"), F.lit(True).alias("circular"))
+    marked = trades.withColumn("day", F.to_date("swap_time")).join(members, ["day", "token", "trader"], "left")
+    return marked.groupBy("day", "platform").agg(
+        F.count("*").alias("trades"), F.sum("amount_ton").cast(AMOUNT).alias("volume_ton"), F.count("circular").alias("circular_trades"),
+        F.coalesce(F.sum(F.when(F.col("circular"), F.col("amount_ton"))), F.lit(0)).cast(AMOUNT).alias("circular_ton"))
+
+
+def swap_values(swaps: DataFrame, store: Callable[[DataFrame], DataFrame], base_assets=BASE_ASSETS) -> DataFrame:
+    """Both sides of every swap at the newest trade price before it; null without an earlier trade.
+
+    Base assets have price 1.  ``store`` writes an intermediate table and returns it.
+    """
+    trades = base_trades(swaps, base_assets).select(
+        "token", F.unix_seconds("swap_time").alias("at"), "msg_id",
+        (F.col("amount_ton").cast("double") / F.col("amount_token").cast("double")).alias("price"))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"swap_{side}_token").alias("token")) for side in ("src", "dst")])
+    asked = swaps.select("msg_id", F.unix_seconds("swap_time").alias("at"), F.inline(sides)).filter(~F.col("token").isin(*base_assets))
+    found = newest_before(asked, trades, "token", "at", "msg_id", "price", store).groupBy("msg_id").agg(
+        *[F.max(F.when(F.col("side") == side, F.col("price"))).alias(f"{side}_found") for side in ("src", "dst")])
+    price = {side: F.when(F.col(f"swap_{side}_token").isin(*base_assets), F.lit(1.0)).otherwise(F.col(f"{side}_found")) for side in ("src", "dst")}
+    return swaps.join(found, "msg_id", "left").select(
+        "msg_id", "platform", "swap_time", *[price[side].alias(f"{side}_price") for side in ("src", "dst")],
+        *[(F.col(f"swap_{side}_amount").cast("double") * price[side]).alias(f"{side}_value") for side in ("src", "dst")])
 
 
 def hourly_candles(trades: DataFrame, masters: DataFrame) -> DataFrame:

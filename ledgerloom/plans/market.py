@@ -15,9 +15,12 @@ from ..operators import market as M
 from ..operators import tickers as T
 from ..operators import trades as D
 from ..operators.builds import BuildGrid
+from ..operators.rings import ring_members
+from ..operators.swaps import resolve_transfers
 from ..sources.sinks import append_builds, publish_builds, publish_mart, read_run, refresh_mart, stage_builds, stage_mart
 from .common import (PLATFORM_HISTORY_SCHEMA, TOKEN_HISTORY_SCHEMA, as_instant, history_path, ledger,
                      mart_path, materialize, swaps_of)
+from .swaps import SWAP_CTES
 
 
 class TokenMart:
@@ -255,6 +258,28 @@ def trader_profit(spark: SparkSession, location: str, base_assets=BASE_ASSETS) -
     return D.trader_positions(D.base_trades(swaps_of(ledger(spark, location)), base_assets))
 
 
+def trading_volume_cube(spark: SparkSession, location: str, base_assets=BASE_ASSETS) -> DataFrame:
+    """Trades, traders and volume by day, platform and token with every subtotal, over all time."""
+    return D.volume_cube(D.all_trades(swaps_of(ledger(spark, location)), base_assets))
+
+
+def swaps_valued_at_time(spark: SparkSession, location: str, base_assets=BASE_ASSETS) -> DataFrame:
+    """Both sides of every swap in the native coin, at the newest price before the swap."""
+    return D.swap_values(materialize(swaps_of(ledger(spark, location))), materialize, base_assets)
+
+
+def circular_trading_report(spark: SparkSession, location: str, base_assets=BASE_ASSETS, path: str | None = None) -> DataFrame:
+    """Daily volume of each platform, and how much of it comes from owners who pass the token round among themselves.
+
+    These owners are written to a table of their own, by day and token; each run replaces it.
+    """
+    lg = ledger(spark, location)
+    moved = D.handovers(resolve_transfers(lg.transfers, lg.wallets, dedup=False), lg.registries)
+    rings = refresh_mart(ring_members(moved, ["day", "token"], materialize), path or mart_path(spark, location, "trading_rings"),
+                         ["day", "token", "node"])
+    return D.circular_volumes(D.all_trades(swaps_of(lg), base_assets), rings)
+
+
 # DuckDB statements of the single-build results at the default build time
 # (tables registered under their names).
 def _body(ctes: str) -> str:
@@ -272,7 +297,6 @@ _AS_OF_S = 1796083200
 
 def _market_ctes() -> str:
     from .balances import BALANCE_CTES
-    from .swaps import SWAP_CTES
     from .tickers import TICKER_BODY
     return SWAP_CTES + ",\n" + _body(BALANCE_CTES) + ",\n" + TICKER_BODY + f""",
 recent AS (
@@ -360,3 +384,29 @@ TOKEN_CREATION_SQL = MARKET_CTES + "SELECT * FROM created"
 ACTIVE_OWNERS_SQL = MARKET_CTES + "SELECT * FROM active"
 TOP_TOKENS_SQL = MARKET_CTES + "SELECT * FROM top"
 PLATFORM_VOLUME_SQL = MARKET_CTES + "SELECT * FROM platforms"
+
+_TRADE_CTES = SWAP_CTES + f""",
+trades AS (
+  SELECT msg_id, platform, swap_time, swap_src_owner AS trader, swap_src_token AS token,
+         swap_src_amount AS amount_token, swap_dst_amount AS amount_ton FROM swaps WHERE swap_dst_token IN {_BASE_SQL}
+  UNION ALL
+  SELECT msg_id, platform, swap_time, swap_src_owner, swap_dst_token, swap_dst_amount, swap_src_amount
+  FROM swaps WHERE swap_src_token IN {_BASE_SQL})
+"""
+TRADING_VOLUME_CUBE_SQL = _TRADE_CTES + """
+SELECT CAST(swap_time AS DATE) AS day, platform, token, count(*) AS trades, count(DISTINCT trader) AS traders,
+       CAST(sum(amount_ton) AS DECIMAL(38,0)) AS volume_ton
+FROM trades GROUP BY CUBE (CAST(swap_time AS DATE), platform, token)
+"""
+SWAPS_VALUED_AT_TIME_SQL = _TRADE_CTES + f""",
+priced AS (
+  SELECT token, swap_time AS at, max_by(CAST(amount_ton AS DOUBLE) / CAST(amount_token AS DOUBLE), msg_id) AS price
+  FROM trades WHERE amount_ton > 0 AND amount_token > 0 GROUP BY token, swap_time),
+found AS (
+  SELECT s.*, CASE WHEN swap_src_token IN {_BASE_SQL} THEN 1.0 ELSE a.price END AS src_price,
+         CASE WHEN swap_dst_token IN {_BASE_SQL} THEN 1.0 ELSE b.price END AS dst_price
+  FROM swaps s ASOF LEFT JOIN priced a ON a.token = s.swap_src_token AND a.at < s.swap_time
+  ASOF LEFT JOIN priced b ON b.token = s.swap_dst_token AND b.at < s.swap_time)
+SELECT msg_id, platform, swap_time, src_price, dst_price, CAST(swap_src_amount AS DOUBLE) * src_price AS src_value,
+       CAST(swap_dst_amount AS DOUBLE) * dst_price AS dst_value FROM found
+"""

@@ -56,6 +56,7 @@ SCHEMAS: dict[str, str] = {
         "payload_id bigint, check_time timestamp, source string, subject string, "
         "method string, payload string"
     ),
+    "load_rounds": "msg_id bigint, round int",
     "reserve_history": (
         "build_time timestamp, platform string, address string, jetton_a string, jetton_b string, "
         "balance_a decimal(38,0), balance_b decimal(38,0), swaps_cnt bigint"

@@ -27,7 +27,7 @@ STREAMED = {"jetton_transfers", "jetton_supply", "nft_transfers", "messages", "c
             "landed_payloads"}
 
 
-def split_copy(spark, source: str, parts: int):
+def split_copy(spark, source: str, parts: int, streamed=frozenset(STREAMED)):
     """Copy the tables; streamed ones are split into row-ordered files landing one after another.
 
     Returns the new folder and a function that lands the next file of every streamed table.
@@ -35,7 +35,7 @@ def split_copy(spark, source: str, parts: int):
     folder = tempfile.mkdtemp(prefix="ledgerloom-stream-")
     pending = {}
     for name in ALL_TABLES:
-        if name not in STREAMED:
+        if name not in streamed:
             shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
             continue
         table = load_table(spark, source, name).toArrow()
