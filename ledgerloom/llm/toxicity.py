@@ -59,6 +59,16 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["toxic", "buckets"])
 
 
+def training_labels(labels: DataFrame, id_col: str = "doc_id", toxic_col: str = "toxic", texts: int = 3000) -> DataFrame:
+    """At most ``texts`` toxic and as many other ids with their labels, the first by a hash of the id.
+
+    Chosen from the labels alone, so that only these texts need to be fetched.  Rows without id or label are not used.
+    """
+    known = labels.where(F.col(id_col).isNotNull() & F.col(toxic_col).isNotNull()).select(id_col, toxic_col)
+    first = [known.where(kind).orderBy(F.xxhash64(id_col), id_col).limit(texts) for kind in (F.col(toxic_col) > 0, F.col(toxic_col) <= 0)]
+    return first[0].union(first[1])
+
+
 def fit_severity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", texts: int = 3000,
                  min_texts: int = 5, steps: int = 300) -> SeverityModel:
     """Fit on at most ``texts`` toxic and as many other texts, chosen by a hash of the text.
