@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .memory import releasing
 from .store import stored
 from .words import Words, text_chunks
 
@@ -39,12 +40,12 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """
     bench = items.select(F.col(item_id_col).cast("string").alias("item"),
                          F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
-    windows = stored(bench.mapInArrow(_window_reader(window), "item string, win long, len int, place int, gram long"))
+    windows = stored(bench.mapInArrow(releasing(_window_reader(window)), "item string, win long, len int, place int, gram long"))
     short = [r.len for r in windows.where(F.col("len") < SHINGLE_WORDS).select("len").distinct().collect()]
     text = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     wanted = windows.select("gram").distinct()
     grams = text.where("doc_id IS NOT NULL").mapInArrow(
-        _gram_reader(sorted({SHINGLE_WORDS, *short})), "doc_id long, pos int, gram long")
+        releasing(_gram_reader(sorted({SHINGLE_WORDS, *short}))), "doc_id long, pos int, gram long")
     found = stored(grams.join(wanted, "gram", "left_semi").distinct())
 
     places = windows.select("win", "len", "place", "gram").distinct()

@@ -17,7 +17,7 @@ from .quality import quality_verdicts
 from .repeated_lines import drop_repeated_lines
 from .repeated_passages import remove_repeated_passages
 from .token_files import read_token_files, write_token_files
-from .toxicity import fit_severity, grade_severity
+from .toxicity import fit_severity, grade_severity, training_labels
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -45,11 +45,11 @@ def languages(spark: SparkSession, location: str) -> DataFrame:
     """Language of every document, learned from the languages given for three quarters of them."""
     docs = table(spark, location, "documents")
     found = identify_language(docs, learned_languages(docs))
-    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def learned_languages(docs: DataFrame) -> dict[str, bytes]:
-    return language_samples(docs.where(~_held_out()), order=F.xxhash64("doc_id"))
+    return language_samples(docs.where(~_held_out()))
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
@@ -78,8 +78,8 @@ def quality(spark: SparkSession, location: str) -> DataFrame:
 def toxic_severity(spark: SparkSession, location: str) -> DataFrame:
     """Expected severity of toxic language in every document, learned from the labelled ones."""
     docs = table(spark, location, "documents")
-    labels = table(spark, location, "labels").select("doc_id", "toxic")
-    return grade_severity(docs, fit_severity(docs.join(labels, "doc_id")))
+    chosen = training_labels(table(spark, location, "labels"))  # at most 6,000 rows
+    return grade_severity(docs, fit_severity(docs.join(F.broadcast(chosen), "doc_id")))
 
 
 def token_files(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:

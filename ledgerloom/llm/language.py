@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from .memory import releasing
+
 UNKNOWN = "und"
 PIECE_BYTES = 2048
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -29,19 +31,17 @@ def letters_only(text: str) -> str:
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order: Column | None = None,
-                     texts: int = 400, chars: int = 400) -> dict[str, bytes]:
-    """Dictionary content per language, fitted on a bounded sample.
+                     texts: int = 300) -> dict[str, bytes]:
+    """Dictionary content per language: the whole texts of a bounded sample.
 
-    ``texts`` texts of each language, the first by ``order`` (a 64-bit hash, by default of
-    the text), give at most ``chars`` characters each; this bounds what is gathered.
+    ``texts`` texts of each language are used, the first by ``order`` (a 64-bit hash, by default of the text).
     Only hashes low enough to be among the first are sorted, however many texts there are.
     Rows without text or language are not used.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, chars).alias("text"),
-        (F.xxhash64(text_col) if order is None else order).alias("rank"))
-    share = known.groupBy("lang").agg((F.lit(4.0 * texts) / F.count("*")).alias("share"))
-    low = known.join(share, "lang").where(F.col("rank") <= F.lit(2.0**64) * F.col("share") - F.lit(2.0**63))
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (F.xxhash64(text_col) if order is None else order).alias("rank"))
+    share = known.groupBy("lang").agg((F.lit(4.0 * texts) / F.count("*")).alias("share"))  # one row per language
+    low = known.join(F.broadcast(share), "lang").where(F.col("rank") <= F.lit(2.0**64) * F.col("share") - F.lit(2.0**63))
     first = Window.partitionBy("lang").orderBy("rank", "text")
     rows = low.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).orderBy("lang", "n").collect()
     samples: dict[str, list[str]] = {}
@@ -51,14 +51,12 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
 
 
 def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text",
-                      min_margin: float = 0.01, min_letters: int = 60, level: int = 3) -> DataFrame:
+                      min_margin: float = 0.01, level: int = 3) -> DataFrame:
     """Language of every text: ``doc_id, lang_pred, score, rejected``.
 
     ``score`` (0 to 1) grows with the margin by which the second-best language
     compresses worse.  A text is ``rejected`` if that margin is below ``min_margin``
     of its compressed size, or if it is ``und``: null, empty or without a letter.
-    Texts of fewer than ``min_letters`` bytes of words are too short to show a margin
-    and are not rejected for it.
     With equal sizes the first language by name is taken.  With a single known
     language every text with a letter is that language.  Repeated rows and null ids are kept;
     ids of any type, also a struct of several columns, are handed through.
@@ -73,9 +71,10 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str =
             coders.append(zstandard.ZstdCompressor(level=level, dict_data=content, write_content_size=False))
         for batch in batches:
             best, score, rejected = [], [], []
-            for text in batch.column("text").to_pylist():
-                data = letters_only(text or "").encode()
-                if not data or not coders:
+            for text in batch.column("text"):  # one text at a time, as a list of them all would double the memory
+                words = letters_only(text.as_py() or "")
+                data = words.encode()
+                if not any(map(str.isalpha, words)) or not coders:
                     best.append(UNKNOWN), score.append(0.0), rejected.append(True)
                     continue
                 pieces = [data[k : k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
@@ -84,11 +83,11 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], id_col: str =
                 margin = sizes[order[1]] / sizes[order[0]] - 1 if len(sizes) > 1 else 1.0
                 best.append(languages[order[0]])
                 score.append(float(1 - np.exp(-20 * margin)))
-                rejected.append(bool(margin < min_margin and len(data) >= min_letters))
+                rejected.append(bool(margin < min_margin))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
     ids = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return ids.mapInArrow(identify, StructType([
+    return ids.mapInArrow(releasing(identify), StructType([
         ids.schema["doc_id"], StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]))

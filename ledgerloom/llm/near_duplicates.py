@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .memory import releasing
 from .store import stored
 from .words import Words, mix, text_chunks
 
@@ -54,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     prints = stored(text.where("doc_id IS NOT NULL").mapInArrow(
-        _fingerprints(words, *choose_bands(similarity, recall)),
+        releasing(_fingerprints(words, *choose_bands(similarity, recall))),
         "doc_id long, n_words long, n_grams long, same_a long, same_b long, bands array<long>"))
     same = ["n_words", "same_a", "same_b"]
     copies = prints.where("n_words > 0").groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
@@ -67,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     parts = units.count() // BLOCK_DOCS + 1
     compared = (text.join(units, "doc_id").withColumn("part", F.pmod(F.xxhash64("unit"), F.lit(parts)))
                 .withColumn("text", F.col("text").cast("binary")).dropDuplicates(["doc_id", "unit", "side"])
-                .groupBy("part").applyInPandas(_compare(words, similarity), "doc_id long, links long, low long"))
+                .groupBy("part").applyInPandas(releasing(_compare(words, similarity)), "doc_id long, links long, low long"))
     links = stored(compared)
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from .memory import releasing
+
 SPACE = "▁"  # stands for a space within pieces
 CACHED_WORDS = 800_000  # about 200 MB, and half as much for as many pairs of pieces
 NEVER = float("-inf")  # score of parts that do not merge
@@ -172,7 +174,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
 
     text = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return text.mapInArrow(encode, StructType([text.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))
+    return text.mapInArrow(releasing(encode), StructType([text.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -189,4 +191,4 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     ids = encoded.select("doc_id", "ids")
-    return ids.mapInArrow(decode, StructType([*ids.schema, StructField("text", StringType())]))
+    return ids.mapInArrow(releasing(decode), StructType([*ids.schema, StructField("text", StringType())]))

@@ -25,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .memory import releasing
 from .words import mix, text_chunks
 
 ANCHOR_BYTES = 24  # bytes hashed at each position; read as three eight-byte numbers
-BLOCK_BYTES = 8 << 20  # text that one task holds at a time
+BLOCK_BYTES = 4 << 20  # text that one task holds at a time
 SHALLOW_BYTES = 24
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -56,13 +57,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias("block")
     blocks = text.select("doc_id", "data", block).groupBy("block")
 
-    anchors = blocks.applyInPandas(_anchor_hashes(length, n), "block long, bucket long, hashes binary, repeated binary")
-    common = anchors.groupBy("bucket").applyInPandas(_common_hashes, "block long, hashes binary")
+    anchors = blocks.applyInPandas(releasing(_anchor_hashes(length, n)), "block long, bucket long, hashes binary, repeated binary")
+    common = anchors.groupBy("bucket").applyInPandas(releasing(_common_hashes), "block long, hashes binary")
     pieces = blocks.cogroup(common.groupBy("block")).applyInPandas(
-        _stretches(length, n), "bucket long, packed binary")
-    spans = pieces.groupBy("bucket").applyInPandas(_repeated_spans(length), "doc_id long, start long, stop long")
+        releasing(_stretches(length, n)), "bucket long, packed binary")
+    spans = pieces.groupBy("bucket").applyInPandas(releasing(_repeated_spans(length)), "doc_id long, start long, stop long")
     return blocks.cogroup(spans.select("doc_id", "start", "stop", block).groupBy("block")).applyInPandas(
-        _without_spans(whole_characters), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        releasing(_without_spans(whole_characters)), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20  # texts are handled in runs of about this size, a longer text by itself
+CHUNK_BYTES = 1 << 18  # texts are handled in runs of about this size, a longer text by itself
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
