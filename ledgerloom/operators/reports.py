@@ -45,7 +45,7 @@ def with_trends(top: DataFrame) -> DataFrame:
     def trend(value, prev, exact, value_type):
         pct = percent_change_half_even(F.col(value), F.col(prev)) if exact else \
             percent_change_double(F.col(value), F.col(prev))
-        return F.struct(F.col(value).cast(value_type).alias("value"), pct.try_cast("int").alias("percent"))
+        return F.struct(F.col(value).cast(value_type).alias("value"), pct.alias("percent"))
 
     return top.select(
         "address", "name", "market_volume_rank",
