@@ -16,6 +16,7 @@ from ..operators import balances as B
 from ..operators import pools as L
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
+from ..operators.routes import best_routes, lasting_shifts, pool_values
 from ..session import shared_dir
 from ..sources.sinks import append_builds, append_new, logged_builds, mark_for_recheck, refresh_mart
 from .common import (OBSERVATION_SCHEMA, as_instant, history_path, ledger,
@@ -281,6 +282,17 @@ def price_propagation_closure(spark: SparkSession, location: str, as_of=None) ->
     return closure_prices(pools, L.base_prices(pools, mart.base_assets, mart.min_base)).select("address", "price", "hops")
 
 
+def stored_pools(spark: SparkSession, location: str, start=None, end=None, history: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Usable pools of the stored reserve builds in ``[start, end]``, and these builds, with those logged in ``history``."""
+    first, last = (ts_lit(as_instant(*x)) for x in ((start, DEFAULT_BACKFILL_START), (end, DEFAULT_AS_OF)))
+    stored = ledger(spark, location).reserve_history.filter(F.col("build_time").between(first, last))
+    builds = stored.select("build_time")
+    if history is not None:
+        builds = builds.union(logged_builds(spark, history).filter(F.col("build_time").between(first, last)))
+    return stored.filter("jetton_a IS NOT NULL AND jetton_b IS NOT NULL AND swaps_cnt IS NOT NULL AND balance_a > 0 AND balance_b > 0"), \
+        builds.distinct()
+
+
 def price_propagation_closure_history(spark: SparkSession, location: str, start=None, end=None, base_assets=BASE_ASSETS,
                                       min_swaps: int = MIN_PAIR_SWAPS, min_base: float = MIN_BASE_RESERVE,
                                       path: str | None = None) -> DataFrame:
@@ -288,14 +300,29 @@ def price_propagation_closure_history(spark: SparkSession, location: str, start=
 
     A rerun replaces its builds, also those that now have no price.
     """
-    first, last = (ts_lit(as_instant(*x)) for x in ((start, DEFAULT_BACKFILL_START), (end, DEFAULT_AS_OF)))
-    stored = ledger(spark, location).reserve_history.filter(F.col("build_time").between(first, last))
     target = path or history_path(spark, location, "closure_prices")
-    builds = stored.select("build_time").union(logged_builds(spark, target).filter(F.col("build_time").between(first, last)))
-    pools = materialize(stored.filter(
-        (F.col("swaps_cnt") > min_swaps) & F.col("jetton_a").isNotNull() & F.col("jetton_b").isNotNull()
-        & (F.col("balance_a") > 0) & (F.col("balance_b") > 0)))
-    return append_builds(closure_prices(pools, L.base_prices(pools, base_assets, min_base)), target, builds.distinct())
+    pools, builds = stored_pools(spark, location, start, end, target)
+    busy = materialize(pools.filter(F.col("swaps_cnt") > min_swaps))
+    return append_builds(closure_prices(busy, L.base_prices(busy, base_assets, min_base)), target, builds)
+
+
+def best_route_price_history(spark: SparkSession, location: str, start=None, end=None, base_assets=BASE_ASSETS,
+                             min_swaps: int = MIN_PAIR_SWAPS, path: str | None = None) -> DataFrame:
+    """Prices through the most trustworthy chain of busy pools, for every stored reserve build in ``[start, end]``.
+
+    A rerun replaces its builds, also those that now have no price.
+    """
+    target = path or history_path(spark, location, "best_route_prices")
+    pools, builds = stored_pools(spark, location, start, end, target)
+    return append_builds(best_routes(pools.filter(F.col("swaps_cnt") > min_swaps), base_assets), target, builds)
+
+
+def pool_value_shifts(spark: SparkSession, location: str, min_builds: int = 6, penalty: float = 1.0, start=None, end=None,
+                      base_assets=BASE_ASSETS, min_swaps: int = MIN_PAIR_SWAPS, min_base: float = MIN_BASE_RESERVE) -> DataFrame:
+    """When pools changed their value for good, at closure prices, over the stored reserve builds in ``[start, end]``."""
+    prices = price_propagation_closure_history(spark, location, start, end, base_assets, min_swaps, min_base)
+    pools, _ = stored_pools(spark, location, start, end)
+    return lasting_shifts(pool_values(pools, prices, base_assets), min_builds, penalty)
 
 
 def pool_tvl(spark: SparkSession, location: str, as_of=None) -> DataFrame:
