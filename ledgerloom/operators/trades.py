@@ -68,14 +68,19 @@ def circular_volumes(trades: DataFrame, rings: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("circular"), F.col("amount_ton"))), F.lit(0)).cast(AMOUNT).alias("circular_ton"))
 
 
+def trade_prices(swaps: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
+    """Price of every trade in base units: ``token, at, msg_id, price``, with ``at`` in epoch seconds."""
+    return base_trades(swaps, base_assets).select(
+        "token", F.unix_seconds("swap_time").alias("at"), "msg_id",
+        (F.col("amount_ton").cast("double") / F.col("amount_token").cast("double")).alias("price"))
+
+
 def swap_values(swaps: DataFrame, store: Callable[[DataFrame], DataFrame], base_assets=BASE_ASSETS) -> DataFrame:
     """Both sides of every swap at the newest trade price before it; null without an earlier trade.
 
     Base assets have price 1.  ``store`` writes an intermediate table and returns it.
     """
-    trades = base_trades(swaps, base_assets).select(
-        "token", F.unix_seconds("swap_time").alias("at"), "msg_id",
-        (F.col("amount_ton").cast("double") / F.col("amount_token").cast("double")).alias("price"))
+    trades = trade_prices(swaps, base_assets)
     sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"swap_{side}_token").alias("token")) for side in ("src", "dst")])
     asked = swaps.select("msg_id", F.unix_seconds("swap_time").alias("at"), F.inline(sides)).filter(~F.col("token").isin(*base_assets))
     found = newest_before(asked, trades, "token", "at", "msg_id", "price", store).groupBy("msg_id").agg(

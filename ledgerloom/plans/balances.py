@@ -11,8 +11,10 @@ from ..config import DEFAULT_AS_OF
 from ..functions.timecols import epoch
 from ..operators import balances as B
 from ..operators import pools as L
+from ..operators import worth as V
+from ..operators.trades import trade_prices
 from ..sources.sinks import append_builds, refresh_mart
-from .common import history_path, ledger, mart_path, materialize
+from .common import history_path, ledger, mart_path, materialize, swaps_of
 
 
 def _changes(lg, at_lt=None) -> DataFrame:
@@ -102,6 +104,26 @@ def holder_history_build(spark: SparkSession, location: str, first_day: date | N
     return append_builds(dated, path or history_path(spark, location, "holders"), covered, "day")
 
 
+def owner_value_history(spark: SparkSession, location: str, first_day: date | None = None, last_day: date | None = None,
+                        path: str | None = None) -> DataFrame:
+    """What each owner's tokens were worth in the native coin, on average over each day and at its end.
+
+    The days default to the thirty before the default build time; a rerun replaces its days.
+    """
+    last_day = last_day or DEFAULT_AS_OF.date() - timedelta(days=1)
+    first_day = first_day or last_day - timedelta(days=29)
+    days = (last_day - first_day).days + 1
+    lg = ledger(spark, location)
+    start = epoch(datetime.combine(first_day, time(), timezone.utc))
+    ends = day_ends(lg, first_day - timedelta(days=1), days + 1)
+    steps = V.balance_steps(lg.wallets, lg.states, lg.transfers, lg.supply, lg.transactions, start, ends, materialize)
+    prices = V.price_steps(trade_prices(swaps_of(lg, until=start + days * 86400 - 1)), start, days)
+    rows = V.owner_values(steps, lg.wallets, prices, start, days, materialize)
+    dated = rows.withColumn("day", F.date_add(F.lit(first_day), F.col("day")))
+    covered = spark.range(days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
+    return append_builds(dated, path or history_path(spark, location, "owner_values"), covered, "day")
+
+
 def pool_pairs(lg) -> DataFrame:
     activity = L.pool_token_activity(lg.lp_info, lg.transfers, lg.wallets)
     return L.infer_pool_pairs(lg.lp_info, activity)
