@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ..config import (DEFAULT_AS_OF, FRESHNESS_LIMITS, PARSE_QUEUE_LIMIT, TVL_BUILD_STEP,
                       UNCHECKED_ACCOUNTS_LIMIT)
 from ..operators import quality as Q
+from ..operators import references as R
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
 from ..operators.pools import with_symbols
-from ..sources.sinks import append_builds, read_history
-from .common import TOKEN_HISTORY_SCHEMA, as_instant, history_path, ledger, materialize, swaps_of
+from ..sources.sinks import append_builds, read_history, refresh_mart
+from ..sources.tables import SCHEMAS
+from .common import TOKEN_HISTORY_SCHEMA, as_instant, history_path, ledger, mart_path, materialize, swaps_of
 from .market import token_history_backfill
 from .pools import tvl_history
 
@@ -143,3 +145,17 @@ def token_history_freshness(spark: SparkSession, location: str, as_of=None, path
     return history.agg(lag.cast("long").alias("value")).select(
         F.lit("token history lag").alias("check"), "value", F.lit(FRESHNESS_LIMITS["token history lag"]).cast("long").alias("limit"),
         F.lit("<").alias("condition"))
+
+
+def reference_audit(spark: SparkSession, location: str, min_share: float = 0.9, path: str | None = None) -> DataFrame:
+    """Columns whose values mostly occur in another column, with the number of values and rows that don't.
+
+    The rows that hold such a value are written to a table of their own, with the names of both columns.
+    """
+    lg = ledger(spark, location)
+    tables = {name: lg.table(name) for name in SCHEMAS}
+    columns = R.compared_columns(tables)
+    values = materialize(R.value_columns(tables))
+    pairs = materialize(R.column_references(values, columns, min_share))
+    refresh_mart(R.named(R.broken_rows(tables, values, pairs, materialize), columns), path or mart_path(spark, location, "broken_references"), None)
+    return R.named(pairs, columns)
