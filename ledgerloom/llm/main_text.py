@@ -12,8 +12,10 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property, lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,32 +29,43 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style title noscript template svg math iframe object canvas audio video".split())
 NAMES, WORDS, NAME_SIZE, WORD_SIZE, COUNTS, HIDDEN = 1024, 1024, 12, 4, 4, 16
+STRETCH = 1000  # blocks of a page that are labelled at once
+HELD_ELEMENTS = 50_000  # elements of parsed pages held at once; a longer page is held alone
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page in order: names on the path, text, characters within links."""
+    """Text blocks of a page in order: element above, text, characters within links.
+
+    Elements are numbered as they open, and each knows its parent, so a path costs one step however deep it is.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.path: list[tuple[str, list[str]]] = []
+        self.parents, self.names = [0], [[]]  # element 0 is the page itself
+        self.path: list[tuple[str, int]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in the path a tag is open; "" for all but inline tags
         self.parts: list[str] = []
         self.linked = self.unseen = 0
-        self.blocks: list[tuple[list[str], str, int]] = []
+        self.blocks: list[tuple[int, str, int]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(([name for _, names in self.path for name in names], text, self.linked))
+            self.blocks.append((self.path[-1][1] if self.path else 0, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def _last(self, *tags: str) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
-        for k in range(len(self.path) - 1, -1, -1):
-            if self.path[k][0] == tag:
-                self.unseen -= sum(name in UNSEEN for name, _ in self.path[k:])
-                del self.path[k:]
-                return
-            if self.path[k][0] in within:
-                return
+        """Close the innermost ``tag`` and all in it, unless one of ``within`` was opened in it."""
+        k = self._last(tag)
+        while self._last(*within) < k < len(self.path):
+            closed, _ = self.path.pop()
+            self.places[closed].pop()
+            if closed not in INLINE:
+                self.places[""].pop()
+            self.unseen -= closed in UNSEEN
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -67,17 +80,17 @@ class _Blocks(HTMLParser):
             for key, value in attrs:
                 if key in ("class", "id", "role") and value:
                     names += re.findall(r"[a-z]+", value.lower())
-            self.path.append((tag, names))
+            self.places[tag].append(len(self.path))
+            if tag not in INLINE:
+                self.places[""].append(len(self.path))
+            self.parents.append(self.path[-1][1] if self.path else 0)
+            self.names.append([zlib.crc32(n.encode()) % NAMES for n in names])
+            self.path.append((tag, len(self.names) - 1))
             self.unseen += tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
-            for k in range(len(self.path) - 1, -1, -1):
-                if self.path[k][0] == tag:
-                    del self.path[k]
-                if k < len(self.path) and self.path[k][0] in INLINE:
-                    continue
-                break
+            self._close(tag, ("",))
         else:
             self.end_block()
             self._close(tag)
@@ -85,23 +98,44 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.path):
+            if self.places["a"]:
                 self.linked += len(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[list[str], str, int]]:
+def _read(html: str | None) -> _Blocks:
     reader = _Blocks()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader
+
+
+def page_blocks(html: str | None) -> list[tuple[int, str, int]]:
+    return _read(html).blocks
+
+
+class Page:
+    """What the labeller reads of a page: its elements and, for each block, the element above, words and counts."""
 
+    def __init__(self, read: _Blocks):
+        self.parents, self.names = read.parents, read.names
+        self.above = np.array([element for element, _, _ in read.blocks], np.int64)
+        words = [array("h", [zlib.crc32(w.encode()) % WORDS for w in sorted(set(re.findall(r"\w+", text.lower())))]) for _, text, _ in read.blocks]
+        self.ends = np.cumsum([0, *map(len, words)])
+        self.words = np.frombuffer(b"".join(words), np.int16)
+        self.counts = np.minimum(np.array([(np.log1p(len(t)) / 5, linked / len(t), len(w) / 50, t[-1] in ".!?:;\"'")
+                                           for (_, t, linked), w in zip(read.blocks, words)], float).reshape(-1, COUNTS), 3)
 
-def _features(blocks: list[tuple[list[str], str, int]]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-    names = [[zlib.crc32(n.encode()) % NAMES for n in path] for path, _, _ in blocks]
-    words = [[zlib.crc32(w.encode()) % WORDS for w in sorted(set(re.findall(r"\w+", text.lower())))] for _, text, _ in blocks]
-    counts = np.array([(np.log1p(len(t)) / 5, linked / len(t), len(w) / 50, t[-1] in ".!?:;\"'") for (_, t, linked), w in zip(blocks, words)], float)
-    return names, words, np.minimum(counts, 3)
+    def __len__(self) -> int:
+        return len(self.above)
+
+    @cached_property
+    def paths(self) -> list[list[int]]:
+        """Names above each block, written out; only for short pages."""
+        above: list[list[int]] = []
+        for parent, names in zip(self.parents, self.names):
+            above.append((above[parent] if above else []) + names)
+        return [above[element] for element in self.above]
 
 
 class BlockLabeller:
@@ -116,47 +150,73 @@ class BlockLabeller:
             self.w[way] = rng.normal(0, 0.25, (size + HIDDEN + 1, 4 * HIDDEN))
             self.w[way][-1, HIDDEN : 2 * HIDDEN] = 1  # remember by default
 
-    def inputs(self, pages: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        """Block vectors (block number, page, value), padded at the end, and which are real."""
-        x = np.zeros((max(len(p[0]) for p in pages), len(pages), NAME_SIZE + WORD_SIZE + COUNTS))
+    def path_vectors(self, page: Page) -> np.ndarray:
+        """Scaled sum of the vectors of all names above each block, each element adding its own to its parent's."""
+        total, count = np.zeros((len(page.names), NAME_SIZE)), np.zeros(len(page.names))
+        for k, (parent, names) in enumerate(zip(page.parents, page.names)):
+            total[k], count[k] = total[parent], count[parent] + len(names)
+            for name in names:
+                total[k] += self.w["names"][name]
+        return total[page.above] / np.sqrt(np.maximum(count[page.above], 1))[:, None]
+
+    def inputs(self, pages: list[Page], paths: list[np.ndarray], start: int = 0, steps: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of ``steps`` blocks from ``start`` on (block, page, value), padded at the end, and which are real."""
+        longest = max(map(len, pages)) - start
+        x = np.zeros((min(longest, steps or longest), len(pages), NAME_SIZE + WORD_SIZE + COUNTS))
         real = np.zeros(x.shape[:2], bool)
-        for k, (names, words, counts) in enumerate(pages):
-            n = len(names)
+        for k, page in enumerate(pages):
+            ends = page.ends[start : start + len(x) + 1]
+            n = len(ends) - 1
+            if n < 1:
+                continue
             real[:n, k] = True
-            for column, lists, table in ((0, names, "names"), (NAME_SIZE, words, "words")):
-                owner = np.repeat(np.arange(n), [len(v) for v in lists])
-                rows = self.w[table][np.fromiter((i for v in lists for i in v), np.int64, len(owner))]
-                total = np.zeros((n, rows.shape[1]))
-                np.add.at(total, owner, rows)
-                x[:n, k, column : column + rows.shape[1]] = total / np.sqrt(np.maximum([len(v) for v in lists], 1))[:, None]
-            x[:n, k, NAME_SIZE + WORD_SIZE :] = counts
+            x[:n, k, :NAME_SIZE] = paths[k][start : start + n]
+            total = np.zeros((n, WORD_SIZE))
+            np.add.at(total, np.repeat(np.arange(n), np.diff(ends)), self.w["words"][page.words[ends[0] : ends[-1]]])
+            x[:n, k, NAME_SIZE : NAME_SIZE + WORD_SIZE] = total / np.sqrt(np.maximum(np.diff(ends), 1))[:, None]
+            x[:n, k, NAME_SIZE + WORD_SIZE :] = page.counts[start : start + n]
         return x, real
 
-    def _run(self, x: np.ndarray, real: np.ndarray, way: str) -> tuple[np.ndarray, list]:
+    def _run(self, x: np.ndarray, real: np.ndarray, way: str, state: tuple | None = None, tape: list | None = None) -> tuple[np.ndarray, tuple]:
+        """Outputs of one direction and its state at the end; what training needs goes to ``tape``."""
         steps, pages = x.shape[:2]
-        h = c = np.zeros((pages, HIDDEN))
-        out, tape = np.zeros((steps, pages, HIDDEN)), []
+        h, c = state or (np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN)))
+        out = np.zeros((steps, pages, HIDDEN))
         for t in range(steps) if way == "right" else range(steps - 1, -1, -1):
             z = np.concatenate([x[t], h, np.ones((pages, 1))], axis=1)
             a = z @ self.w[way]
             gates = 1 / (1 + np.exp(-a[:, : 3 * HIDDEN]))
             i, f, o, g = gates[:, :HIDDEN], gates[:, HIDDEN : 2 * HIDDEN], gates[:, 2 * HIDDEN :], np.tanh(a[:, 3 * HIDDEN :])
             on = real[t][:, None]
-            tape.append((t, z, i, f, o, g, c, on))
+            if tape is not None:
+                tape.append((t, z, i, f, o, g, c, on))
             c = np.where(on, f * c + i * g, c)
             h = np.where(on, o * np.tanh(c), h)
             out[t] = h
-        return out, tape
-
-    def probabilities(self, pages: list[tuple]) -> tuple[np.ndarray, tuple]:
-        x, real = self.inputs(pages)
-        (right, tape_r), (left, tape_l) = self._run(x, real, "right"), self._run(x, real, "left")
-        both = np.concatenate([right, left], axis=2)
-        return 1 / (1 + np.exp(-(both @ self.w["out"] + self.w["bias"]))), (x, real, both, tape_r, tape_l)
-
-    def slopes(self, pages: list[tuple], labels: list[list[int]]) -> dict[str, np.ndarray]:
+        return out, (h, c)
+
+    def main_blocks(self, pages: list[Page]) -> np.ndarray:
+        """Whether each block (block, page) is main text.
+
+        Both directions go through the pages in stretches and keep one number per block, so long pages need little memory.
+        """
+        paths = [self.path_vectors(page) for page in pages]
+        score = np.full((max(map(len, pages)), len(pages)), self.w["bias"][0])
+        stretch = lru_cache(1)(lambda start: self.inputs(pages, paths, start, STRETCH))
+        starts = range(0, len(score), STRETCH)
+        for part, (way, order) in enumerate((("right", starts), ("left", reversed(starts)))):
+            state = None
+            for start in order:
+                out, state = self._run(*stretch(start), way, state)
+                score[start : start + STRETCH] += out @ self.w["out"][part * HIDDEN : (part + 1) * HIDDEN]
+        return score > 0
+
+    def slopes(self, pages: list[Page], labels: list[list[int]]) -> dict[str, np.ndarray]:
         """Gradient of the mean log loss over all blocks, back through time."""
-        p, (x, real, both, *tapes) = self.probabilities(pages)
+        x, real = self.inputs(pages, [self.path_vectors(page) for page in pages])
+        tapes: tuple[list, list] = ([], [])
+        both = np.concatenate([self._run(x, real, way, tape=tape)[0] for way, tape in zip(("right", "left"), tapes)], axis=2)
+        p = 1 / (1 + np.exp(-(both @ self.w["out"] + self.w["bias"])))
         target = np.zeros(p.shape)
         for k, own in enumerate(labels):
             target[: len(own), k] = own
@@ -177,10 +237,11 @@ class BlockLabeller:
                 dx[t] += dz[:, : x.shape[2]]
                 dh, dc = np.where(on, dz[:, x.shape[2] : -1], dh), np.where(on, inner * f, dc)
         slope["names"], slope["words"] = np.zeros(self.w["names"].shape), np.zeros(self.w["words"].shape)
-        for k, (names, words, _) in enumerate(pages):
-            for column, lists, table in ((0, names, "names"), (NAME_SIZE, words, "words")):
+        for k, page in enumerate(pages):
+            words = np.split(page.words, page.ends[1:-1])
+            for column, lists, table in ((0, page.paths, "names"), (NAME_SIZE, words, "words")):
                 for t, own in enumerate(lists):
-                    if own:
+                    if len(own):
                         np.add.at(slope[table], own, dx[t, k, column : column + slope[table].shape[1]] / np.sqrt(len(own)))
         return slope
 
@@ -252,9 +313,9 @@ def train_labeller(pages: int = 1500, rounds: int = 4, seed: int = 3) -> BlockLa
     known = []
     for _ in range(pages):
         html, labels = compose_page(rng)
-        blocks = page_blocks(html)
-        if len(blocks) == len(labels):
-            known.append((_features(blocks), labels))
+        page = Page(_read(html))
+        if len(page) == len(labels):
+            known.append((page, labels))
     first, second, step = {k: 0.0 for k in model.w}, {k: 0.0 for k in model.w}, 0
     for _ in range(rounds):
         rng.shuffle(known)
@@ -268,6 +329,18 @@ def train_labeller(pages: int = 1500, rounds: int = 4, seed: int = 3) -> BlockLa
     return model
 
 
+def _alike(lengths: list[int], most: int = 50) -> Iterator[list[int]]:
+    """Groups of pages with similar numbers of blocks; long pages stay in small groups, empty ones are left out."""
+    some: list[int] = []
+    for k in sorted((k for k, n in enumerate(lengths) if n), key=lengths.__getitem__):
+        if some and (len(some) == most or (len(some) + 1) * lengths[k] > HELD_ELEMENTS):
+            yield some
+            some = []
+        some.append(k)
+    if some:
+        yield some
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", labeller: BlockLabeller | None = None) -> DataFrame:
     """Main text of every page: ``page_id, text, n_blocks``.
 
@@ -278,20 +351,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
     """
     model = labeller or train_labeller()
 
+    def texts(read: list[_Blocks]) -> list[str]:
+        out = [""] * len(read)
+        for some in _alike([len(page.blocks) for page in read]):
+            main = model.main_blocks([Page(read[k]) for k in some])
+            for column, k in enumerate(some):
+                out[k] = "\n".join(block[1] for block, keep in zip(read[k].blocks, main[:, column]) if keep)
+        return out
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                blocks = [page_blocks(html) for html in part.column("html").to_pylist()]
-                texts = [""] * len(part)
-                by_length = sorted((k for k in range(len(part)) if blocks[k]), key=lambda k: len(blocks[k]))
-                for k in range(0, len(by_length), 50):
-                    some = by_length[k : k + 50]
-                    chance, _ = model.probabilities([_features(blocks[i]) for i in some])
-                    for column, i in enumerate(some):
-                        texts[i] = "\n".join(b[1] for b, p in zip(blocks[i], chance[:, column]) if p > 0.5)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("page_id"), pa.array(texts, pa.string()), pa.array(map(len, blocks), pa.int64())], ["page_id", "text", "n_blocks"])
+            read: list[_Blocks] = []
+            held = 0
+            for k, html in enumerate(batch.column("html"), 1):
+                read.append(_read(html.as_py()))
+                held += len(read[-1].names)
+                if k == len(batch) or held > HELD_ELEMENTS:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("page_id").slice(k - len(read), len(read)), pa.array(texts(read), pa.string()),
+                         pa.array([len(page.blocks) for page in read], pa.int64())], ["page_id", "text", "n_blocks"])
+                    read, held = [], 0
 
     html = pages.select(F.col(id_col).alias("page_id"), F.col(html_col).alias("html"))
     return html.mapInArrow(extract, StructType([
