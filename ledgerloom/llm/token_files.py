@@ -18,6 +18,7 @@ import re
 import unicodedata
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,22 @@ NO_ID = -(2**63)  # stands for a null document id in the index
 CACHED_WORDS = 1_000_000  # about 200 MB
 
 
+@cache
+def _recent_characters() -> re.Pattern:
+    """Characters added after Unicode 3.2, but for signs such as emoji.
+
+    Libraries know them or not by their age, and so split, lower-case or compose them differently.
+    """
+    runs: list[list[int]] = []
+    for code in range(0x80, 0x110000):
+        if unicodedata.ucd_3_2_0.category(chr(code)) == "Cn" and unicodedata.category(chr(code))[0] != "S":
+            if runs and runs[-1][1] == code - 1:
+                runs[-1][1] = code
+            else:
+                runs.append([code, code])
+    return re.compile("[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in runs) + "]")
+
+
 class WordEncoder:
     """Ids of a text by a tokenizer that lower-cases, drops white space and never joins words.
 
@@ -61,17 +78,22 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         if self.UNUSUAL.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+            return self._whole(text)
         stretches = text.split()
         known = self.known
         for new in {s for s in stretches if s not in known}:
+            if not new.isascii() and _recent_characters().search(new):
+                return self._whole(text)
             known[new] = b"".join(map(self._word, self.split.findall(unicodedata.normalize("NFC", new).lower())))
         ids = b"".join([known[s] for s in stretches])
-        for cache in (self.known, self.words):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
+        for kept in (self.known, self.words):
+            if len(kept) > CACHED_WORDS:
+                kept.clear()
         return ids
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
