@@ -8,6 +8,7 @@ its first failure.  The order changes the work, never the verdict.
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +30,23 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second on about ``sample_rows`` random texts, best first."""
+def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 5000, repeats: int = 3) -> list[str]:
+    """Rule names by rejections per second on about ``sample_rows`` random texts, best first.
+
+    Each rule runs once untimed.  Its cost is its fastest of ``repeats`` runs, taken in turns with the
+    others, less that of a query without a rule.
+    """
     rows = docs.count()
     sample = stored(docs.sample(min(1.0, sample_rows / max(rows, 1)), seed=7))
-    value = {}
-    for name, rejects in rules.items():
-        start = time.perf_counter()
-        hits = sample.agg(F.count(F.when(rejects, 1))).first()[0]
-        value[name] = hits / (time.perf_counter() - start)
+    hits, seconds = {}, defaultdict(list)
+    for turn in range(repeats + 1):
+        for name, rejects in {None: F.length("text") < 0, **rules}.items():
+            start = time.perf_counter()
+            hits[name] = sample.agg(F.count(F.when(rejects, 1))).first()[0]
+            if turn:
+                seconds[name].append(time.perf_counter() - start)
+    least = min(seconds[None])
+    value = {name: hits[name] / max(min(seconds[name]) - least, 0.001) for name in rules}
     return sorted(rules, key=lambda name: (-value[name], name))
 
 

@@ -20,9 +20,9 @@ from ledgerloom.llm.license_scan import license_labels
 from ledgerloom.llm.main_text import compose_page, main_text, page_blocks
 from ledgerloom.llm.near_duplicates import choose_bands, near_duplicate_classes
 from ledgerloom.llm.pieces import PieceModel, decode_pieces, encode_pieces
-from ledgerloom.llm.quality import quality_verdicts
+from ledgerloom.llm.quality import order_rules, quality_verdicts
 from ledgerloom.llm.repeated_passages import remove_repeated_passages, sort_suffixes
-from ledgerloom.llm.token_files import read_token_files, write_token_files
+from ledgerloom.llm.token_files import WordEncoder, read_token_files, write_token_files
 from ledgerloom.llm.toxicity import fit_severity, grade_severity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -189,6 +189,22 @@ def test_token_files_hold_the_library_ids(docs, none, texts):
     assert read_token_files(write_token_files(none, path)).count() == 0
 
 
+def test_words_of_any_script_get_the_library_ids():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    codes = [c for c in range(0x20000) if not 0xD800 <= c < 0xE000 and not 0x3400 <= c < 0xD7A0][::3] + [0x1E4EC, 0x2B73A, 0x323B0]
+    texts = [f"a{chr(c)}b 1{chr(c)}. {chr(c)}\u0301x" for c in codes]
+    for text, coded in zip(texts, encoder.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == coded.ids, ascii(text)
+
+
+def test_rules_are_ordered_by_rejections_per_second(spark):
+    docs = spark.range(3000).selectExpr("repeat('some words ', 20) AS text")
+    slow = F.regexp_count(F.repeat("text", F.lit(300)), F.lit("[a-z]+ s")) > 0
+    rules = {"never": F.length("text") < 0, "slow": slow, "fast": F.length("text") > 0}
+    for names in (["never", "slow", "fast"], ["fast", "never", "slow"]):
+        assert order_rules(docs, {name: rules[name] for name in names}) == ["fast", "slow", "never"]
+
+
 def test_quality_counts_match_brute_force(docs, none, texts):
     got = by_id(quality_verdicts(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     for i, text in texts[:-1]:
@@ -269,3 +285,16 @@ def test_main_text_of_unseen_layouts(spark):
             "<footer>&copy; me</footer>")
     one = main_text(spark.createDataFrame([(1, html)], "page_id long, html string")).first()
     assert one.text == "A & B\nFirst bold word.\nSecond one."
+
+
+def test_main_text_of_long_deep_and_repeated_pages(spark):
+    schema = "page_id long, html string, text string, n_blocks string"
+    short = "<nav><a href=x>Home</a></nav><article><h1>Title</h1><p>One sentence of the article, and more.</article>"
+    long = "<article>" + "<p>A paragraph of a long article, one of many.</p>" * 20_000 + "</article>"
+    deep = "<article>" + "<x-a><p>Text below tags that nobody closes." * 20_000
+    rows = [(1, short), (1, short), (None, short), (2, long), (3, deep)]
+    got = [(r.page_id, r.text) for r in main_text(spark.createDataFrame([(*row, "x", "y") for row in rows], schema).coalesce(1)).collect()]
+    alone = main_text(spark.createDataFrame([(1, short, "", "")], schema)).first().text
+    assert got[:3] == [(1, alone), (1, alone), (None, alone)] and alone.startswith("Title\nOne")
+    assert [text.count("\n") + 1 for _, text in got[3:]] == [20_000, 20_000]
+    assert main_text(spark.createDataFrame([], schema)).count() == 0
