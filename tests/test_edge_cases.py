@@ -20,7 +20,10 @@ from ledgerloom.operators import swaps as S
 from ledgerloom.operators import tickers as T
 from ledgerloom.operators.builds import BuildGrid
 from ledgerloom.operators.traces import trace_roots
-from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.plans import tickers
+from ledgerloom.sources.tables import SCHEMAS, Ledger
+
+from .conftest import write_tables
 
 AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 DEX = "platform string, address string, type string, sub_op bigint"
@@ -120,6 +123,19 @@ def test_last_price_divides_by_same_poll_rate(spark):
     assert (out[0].price, out[0].market_volume_ton_24) == (0.5, 2)
 
 
+def test_dollar_rate_comes_from_the_most_traded_dollar_token(spark):
+    pairs = [("cex_pairs", "cex_book", address, None, None, f"TON-{address}", address, 1, decimals, None)
+             for address, decimals in [("USDA", 6), ("USDB", 6), ("OTHER", 9)]]
+    location = write_tables(spark, {"registries": pairs})
+    assert tickers.cex_mart_rate_ingest(spark, location, start=AS_OF).count() == 0
+    early, late = datetime(2026, 11, 30, 12), datetime(2026, 11, 30, 13)
+    history = spark.createDataFrame(
+        [(early, "USDA", 0.5, 7), (early, "USDB", 0.4, 9), (early, "OTHER", 3.0, 99), (late, "USDA", 0.6, 1)],
+        "build_time timestamp, address string, price double, market_volume_ton long")
+    rates = T.dollar_prices(history, Ledger(spark, location).cex_pairs)
+    assert sorted(r.price for r in rates.collect()) == [0.4, 0.6]
+
+
 def test_payload_reasons(spark):
     t = datetime(2026, 11, 30)
     landed = frame(spark, "landed_payloads", [
