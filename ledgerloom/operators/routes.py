@@ -1,4 +1,4 @@
-"""Most trustworthy chains of pools, and lasting shifts of what pools are worth."""
+"""Prices through chains of pools in every build of a history, and lasting shifts of what pools are worth."""
 
 from __future__ import annotations
 
@@ -13,9 +13,42 @@ from pyspark.sql import functions as F
 
 from ..config import BASE_ASSETS
 
+CLOSURE_SCHEMA = "build_time timestamp, address string, price double, hops int"
 ROUTE_SCHEMA = "build_time timestamp, address string, price double, hops int, weakest_swaps long"
 
 
+def closure_by_build(pools: DataFrame, direct: DataFrame) -> DataFrame:
+    """Prices through chains of pools of any length in each build: build_time, address, price, hops.
+
+    ``direct`` has the prices to start from. A token without one gets the mean over its pools beside tokens priced one
+    hop before. Both balances must be above 0. Pools are shuffled once, however long the chains are: a task follows
+    all hops of one build and holds its pools, some 200 bytes each.
+    """
+    rate = F.col("balance_b").cast("double") / F.col("balance_a").cast("double")
+    beside = pools.select("build_time", "jetton_a", "jetton_b", rate.alias("rate"))
+    return beside.groupBy("build_time").cogroup(direct.select("build_time", "address", "price").groupBy("build_time")) \
+        .applyInPandas(_follow_pools, CLOSURE_SCHEMA)
+
+
+def _follow_pools(key: tuple, pools: pd.DataFrame, direct: pd.DataFrame) -> pd.DataFrame:
+    numbers, tokens = pd.factorize(pd.concat([pools["jetton_a"], pools["jetton_b"], direct["address"]]))
+    a, b, start = np.split(numbers, [len(pools), 2 * len(pools)])
+    rate = pools["rate"].to_numpy()
+    price, hops = np.zeros(len(tokens)), np.full(len(tokens), -1)
+    price[start], hops[start] = direct["price"], 0
+    for hop in range(len(tokens)):
+        unpriced = hops[a] < 0
+        a, b, rate = a[unpriced], b[unpriced], rate[unpriced]
+        leads = hops[b] == hop
+        if not leads.any():
+            break
+        reached, place = np.unique(a[leads], return_inverse=True)
+        price[reached] = np.bincount(place, rate[leads] * price[b[leads]]) / np.bincount(place)
+        hops[reached] = hop + 1
+    priced = hops >= 0
+    return pd.DataFrame({"build_time": key[0], "address": tokens[priced], "price": price[priced], "hops": hops[priced]})
+
+
 def best_routes(pools: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
     """Price of every token through its best chain of pools to a base asset, in each build.
 

@@ -16,7 +16,7 @@ from ..operators import balances as B
 from ..operators import pools as L
 from ..operators import tickers as T
 from ..operators.builds import BuildGrid
-from ..operators.routes import best_routes, lasting_shifts, pool_values
+from ..operators.routes import best_routes, closure_by_build, lasting_shifts, pool_values
 from ..session import shared_dir
 from ..sources.sinks import append_builds, append_new, logged_builds, mark_for_recheck, refresh_mart
 from .common import (OBSERVATION_SCHEMA, as_instant, history_path, ledger,
@@ -296,14 +296,14 @@ def stored_pools(spark: SparkSession, location: str, start=None, end=None, histo
 def price_propagation_closure_history(spark: SparkSession, location: str, start=None, end=None, base_assets=BASE_ASSETS,
                                       min_swaps: int = MIN_PAIR_SWAPS, min_base: float = MIN_BASE_RESERVE,
                                       path: str | None = None) -> DataFrame:
-    """Closure prices of every stored reserve build in ``[start, end]``, all builds in one pass per hop.
+    """Closure prices of every stored reserve build in ``[start, end]``, all builds in one pass.
 
     A rerun replaces its builds, also those that now have no price.
     """
     target = path or history_path(spark, location, "closure_prices")
     pools, builds = stored_pools(spark, location, start, end, target)
-    busy = materialize(pools.filter(F.col("swaps_cnt") > min_swaps))
-    return append_builds(closure_prices(busy, L.base_prices(busy, base_assets, min_base)), target, builds)
+    busy = pools.filter(F.col("swaps_cnt") > min_swaps)
+    return append_builds(closure_by_build(busy, L.base_prices(busy, base_assets, min_base)), target, builds)
 
 
 def best_route_price_history(spark: SparkSession, location: str, start=None, end=None, base_assets=BASE_ASSETS,

@@ -105,7 +105,10 @@ def test_closure_prices_a_long_chain_and_reruns_replace_builds(spark):
     rows = [pool("T0", NATIVE_COIN, base, 2 * base), *chain, pool("Y", "T2", 10, 5), pool("QUIET", "T0", count=100),
             pool("LOST", "NOWHERE"), pool("EMPTY", "T0", 0), pool("POOR", NATIVE_COIN)]
     location = write_tables(spark, {"reserve_history": rows})
+    spark.sparkContext.setJobGroup("closure", "closure of a long chain")
     priced = pools.price_propagation_closure_history(spark, location, start=NOON, end=NOON)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("closure")) < len(chain)  # not one pass over the pools per hop
     got = {r.address: (r.price, r.hops) for r in priced.collect()}
     assert got == {"Y": (1.0, 3)} | {f"T{k}": (2.0, k) for k in range(70)}
     assert pools.price_propagation_closure_history(spark, location, start=NOON, end=NOON, min_swaps=999).count() == 0
