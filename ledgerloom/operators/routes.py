@@ -89,13 +89,13 @@ def _grow_routes(pools: pd.DataFrame, base_assets: frozenset[str]) -> pd.DataFra
 
 def pool_values(pools: DataFrame, prices: DataFrame, base_assets=BASE_ASSETS) -> DataFrame:
     """Value of each address per build, in base units: twice a base side, else both priced sides, else twice the priced one."""
-    sides = pools
+    sides = pools.select("address", "build_time", "jetton_a", "jetton_b", *[F.col(f"balance_{side}").cast("double") for side in "ab"])
     for side in "ab":
         price = prices.select("build_time", F.col("address").alias(f"jetton_{side}"), F.col("price").alias(f"price_{side}"))
         sides = sides.join(price, ["build_time", f"jetton_{side}"], "left")
-    worth = {side: F.col(f"balance_{side}").cast("double") * F.col(f"price_{side}") for side in "ab"}
-    value = F.when(F.col("jetton_b").isin(*base_assets), 2 * F.col("balance_b").cast("double")) \
-        .when(F.col("jetton_a").isin(*base_assets), 2 * F.col("balance_a").cast("double")) \
+    worth = {side: F.col(f"balance_{side}") * F.col(f"price_{side}") for side in "ab"}
+    value = F.when(F.col("jetton_b").isin(*base_assets), 2 * F.col("balance_b")) \
+        .when(F.col("jetton_a").isin(*base_assets), 2 * F.col("balance_a")) \
         .otherwise(F.coalesce(worth["a"] + worth["b"], 2 * worth["a"], 2 * worth["b"]))
     return sides.groupBy("address", "build_time").agg(F.sum(value).alias("value")).filter("value > 0")
 
