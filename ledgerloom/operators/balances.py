@@ -79,15 +79,18 @@ def wallet_events(keys: DataFrame, wallets: DataFrame, transfers: DataFrame, sup
 
 
 def balance_changes(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame,
-                    at_lt: int | None = None, owners: DataFrame | None = None) -> DataFrame:
+                    at_lt: int | None = None, followed: DataFrame | None = None) -> DataFrame:
     """Signed ledger: opening balance, transfers out and in, mints and burns.
 
     Columns: owner, wallet_address, type, lt, delta.  Summing ``delta`` per
-    (owner, wallet_address) gives the current balance.  With ``owners`` (a column
-    ``owner``) only their wallets are followed.
+    (owner, wallet_address) gives the current balance.  With ``followed``, a small part
+    of the rows of ``wallets``, only these wallets are followed.
     """
-    followed = wallets if owners is None else wallets.join(owners, "owner", "left_semi")
-    opening = opening_balances(followed, states, at_lt)
+    if followed is not None:  # only what touches these wallets is then made distinct and joined
+        own, owners = followed.select(F.col("address").alias("source_wallet")), followed.select(F.col("owner").alias("destination_owner"))
+        transfers = transfers.join(own.distinct(), "source_wallet", "left_semi") \
+            .unionByName(transfers.join(owners.distinct(), "destination_owner", "left_semi"))
+    opening = opening_balances(wallets if followed is None else followed, states, at_lt)
     if at_lt is not None:
         transfers, supply = (df.filter(F.col("created_lt") <= F.lit(at_lt)) for df in (transfers, supply))
     open_rows = opening.select("owner", "wallet_address", F.lit("balance").alias("type"),
@@ -212,17 +215,20 @@ def native_balances(pool_addresses: DataFrame, states: DataFrame, messages: Data
     """
     pools = pool_addresses.select("address").distinct()
     snap = latest_account_state(states, pools)
-    msgs = messages.select("msg_id", "in_tx_id", "out_tx_id", "source", "destination", "value") \
-        .filter(F.col("value").isNotNull()).dropDuplicates(["msg_id"])
+    msgs = messages.select("msg_id", "in_tx_id", "out_tx_id", "source", "destination", "value").filter(F.col("value").isNotNull())
+
+    def of_pools(side):  # copies are dropped among the pools' messages only
+        return msgs.join(pools.withColumnRenamed("address", side), side, "left_semi").dropDuplicates(["msg_id"])
+
     settled = transactions.filter((F.col("action_result_code") == 0) & (F.col("compute_exit_code") == 0)) \
         .select("tx_id", "lt", "fee")
     lts = snap.select("address", F.col("last_tx_lt").alias("open_lt"))
 
-    inbound = msgs.join(lts.withColumnRenamed("address", "destination"), "destination") \
+    inbound = of_pools("destination").join(lts.withColumnRenamed("address", "destination"), "destination") \
         .join(settled.withColumnRenamed("tx_id", "in_tx_id"), "in_tx_id") \
         .filter(F.col("lt") > F.col("open_lt")) \
         .select(F.col("destination").alias("address"), (F.col("value") - F.col("fee")).alias("delta"))
-    outbound = msgs.join(lts.withColumnRenamed("address", "source"), "source") \
+    outbound = of_pools("source").join(lts.withColumnRenamed("address", "source"), "source") \
         .join(settled.withColumnRenamed("tx_id", "out_tx_id"), "out_tx_id") \
         .filter(F.col("lt") > F.col("open_lt")) \
         .select(F.col("source").alias("address"), (-(F.col("value") + F.col("fee"))).alias("delta"))

@@ -92,8 +92,8 @@ def first_landed(observations: DataFrame) -> DataFrame:
 def pool_token_activity(lp_pools: DataFrame, transfers: DataFrame, wallets: DataFrame) -> DataFrame:
     """Two most frequent inbound tokens per registered pool (failed transfers count too)."""
     pools = lp_pools.select(F.col("address").alias("destination_owner")).distinct()
-    inbound = transfers.select("msg_id", "source_wallet", "destination_owner").dropDuplicates(["msg_id"]) \
-        .join(pools, "destination_owner", "left_semi")
+    inbound = transfers.select("msg_id", "source_wallet", "destination_owner") \
+        .join(pools, "destination_owner", "left_semi").dropDuplicates(["msg_id"])
     typed = inbound.join(wallet_tokens(wallets, "source_wallet"), "source_wallet")
     counts = typed.groupBy(F.col("destination_owner").alias("address"), "jetton_master").agg(
         F.count(F.lit(1)).alias("transfers_cnt"))

@@ -107,15 +107,14 @@ def native_to_token_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
               .select(F.col("address").alias("source_owner")).distinct())
     payouts = resolved.join(payers, "source_owner", "left_semi")
     step = payouts.join(messages.select("msg_id", F.col("out_tx_id").alias("tx0")), "msg_id")
-    step = step.join(
-        messages.select(F.col("in_tx_id").alias("tx0"), F.col("source").alias("destination_owner"),
-                        F.col("destination").alias("pay_destination"), F.col("op").alias("pay_op"),
-                        F.col("value").alias("pay_value")),
-        ["tx0", "destination_owner"])
     platforms = (pools.filter(F.col("sub_op").isNotNull())
                  .select("platform", F.col("address").alias("pay_destination"),
                          F.col("sub_op").alias("pay_op")).distinct())
-    step = step.join(platforms, ["pay_destination", "pay_op"])
+    # The small registry picks the paying messages before these are shuffled.
+    payments = messages.select(
+        F.col("in_tx_id").alias("tx0"), F.col("source").alias("destination_owner"), F.col("destination").alias("pay_destination"),
+        F.col("op").alias("pay_op"), F.col("value").alias("pay_value")).join(platforms, ["pay_destination", "pay_op"])
+    step = step.join(payments, ["tx0", "destination_owner"])
     return step.select(
         "msg_id", "originated_msg_id", "platform", "swap_time",
         F.col("destination_owner").alias("swap_src_owner"),

@@ -157,7 +157,8 @@ class PoolMart:
     def balances(self) -> DataFrame:
         """Balances of the pools' own wallets."""
         lg, pools = self.lg, self.pairs.select(F.col("address").alias("owner"))
-        return B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, owners=pools))
+        own = materialize(lg.wallets.join(pools, "owner", "left_semi"))
+        return B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, followed=own))
 
     @cached_property
     def native(self) -> DataFrame:

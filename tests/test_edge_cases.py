@@ -100,6 +100,19 @@ def test_native_balance_charges_fee_per_message(spark):
     assert out[0].balance_ton == D(1048)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_messages_and_transfers_of_pools_are_shuffled(spark):
+    pools = spark.createDataFrame([("P", "dex", "ton2token")], "address string, platform string, type string")
+    messages, transfers, wallets = (frame(spark, name, []) for name in ("messages", "jetton_transfers", "jetton_wallets"))
+    native = B.native_balances(pools, frame(spark, "account_state", []), messages, frame(spark, "chain_transactions", []))
+    for plan in (plan_of(native), plan_of(L.pool_token_activity(pools, transfers, wallets))):
+        shuffled = plan.split("hashpartitioning(msg_id")[1:]
+        assert shuffled and all("LeftSemi" in below.split("Scan")[0] for below in shuffled)
+
+
 def test_order_book_price_inverts_position_one(spark):
     payload = '{"success": true, "data": [{"name": "TON-X", "buyPrice": 2, "sellPrice": 3, ' \
               '"quoteVolume24h": 2.5, "mainVolume24h": 3.5}]}'
