@@ -125,12 +125,12 @@ def balance_drift(wallets: DataFrame, states: DataFrame, transfers: DataFrame, s
             (F.col("stored") - F.col("expected")).cast(AMOUNT).alias("drift"))
 
 
-def balances_by_day(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame,
-                    day_ends: list[int]) -> DataFrame:
-    """Balance of every wallet at each of the ascending logical times ``day_ends``: owner, wallet_address, day, balance.
+def balance_spans(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame,
+                  day_ends: list[int]) -> DataFrame:
+    """Balance of every wallet at the ascending logical times ``day_ends``, as spans of days: owner, wallet_address, first, stop, balance, moves.
 
-    ``day`` counts from 0.  A snapshot serves the days up to the next one; its events
-    are summed per day first, so a busy wallet costs one row a day.
+    ``day`` counts from 0.  A snapshot's ``balance`` serves the days from ``first`` to before ``stop``, changed by
+    ``moves``, the sum of its events per day, so a busy wallet holds one entry a day.
     """
     def day_of(lt):  # first day whose end is at or after a logical time
         return F.size(F.filter(F.array(*[F.lit(end).cast("long") for end in day_ends]), lambda end: end < lt))
@@ -140,20 +140,29 @@ def balances_by_day(wallets: DataFrame, states: DataFrame, transfers: DataFrame,
         "owner", "wallet_address", "jetton_master", "balance", F.col("lt").alias("open_lt"), day_of(F.col("lt")).alias("first"),
         F.when(F.col("next_lt").isNull(), len(day_ends)).otherwise(day_of(F.col("next_lt"))).alias("stop")) \
         .filter(F.col("first") < F.col("stop"))
-    key = ["owner", "wallet_address", "open_lt", "day"]
-    moved = wallet_events(spans.drop("balance", "first"), wallets, transfers, supply) \
+    key = ["owner", "wallet_address", "open_lt"]
+    moves = wallet_events(spans.drop("balance", "first"), wallets, transfers, supply) \
         .filter(F.col("created_lt") > F.col("open_lt")).withColumn("day", day_of(F.col("created_lt"))) \
-        .filter(F.col("day") < F.col("stop")).groupBy(key).agg(F.sum("delta").alias("moved"))
-    days = spans.withColumn("day", F.explode(F.sequence("first", F.col("stop") - 1)))
-    so_far = F.sum("moved").over(Window.partitionBy("owner", "wallet_address", "open_lt").orderBy("day"))
-    return days.join(moved, key, "left").select(
-        "owner", "wallet_address", "day", (F.col("balance") + F.coalesce(so_far, F.lit(0))).cast(AMOUNT).alias("balance"))
+        .filter(F.col("day") < F.col("stop")).groupBy(*key, "day").agg(F.sum("delta").alias("moved")) \
+        .groupBy(key).agg(F.collect_list(F.struct("day", "moved")).alias("moves"))
+    return spans.join(moves, key, "left").select("owner", "wallet_address", "first", "stop", "balance", "moves")
 
 
-def holdings(balances: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Each owner's holding of a token per day: the sum of the owner's positive balances in it."""
-    return balances.filter(F.col("balance") > 0).join(wallet_tokens(wallets, "wallet_address"), "wallet_address") \
-        .groupBy("day", F.col("jetton_master").alias("token"), "owner").agg(F.sum("balance").cast(AMOUNT).alias("holding"))
+def holdings(spans: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Each owner's holding of a token per day: the sum of the owner's positive balances in it.
+
+    Takes the result of ``balance_spans``.  Spans are brought together by token and owner before they are
+    laid out as days, so no row per day is shuffled.
+    """
+    def moved_by(day):
+        until = F.filter(F.coalesce("moves", F.array()), lambda move: move["day"] <= day)
+        return F.aggregate(until, F.lit(0).cast(AMOUNT), lambda total, move: (total + move["moved"]).cast(AMOUNT))
+
+    owned = spans.join(wallet_tokens(wallets, "wallet_address"), "wallet_address") \
+        .select(F.col("jetton_master").alias("token"), "owner", "first", "stop", "balance", "moves").repartition("token", "owner")
+    return owned.withColumn("day", F.explode(F.sequence("first", F.col("stop") - 1))) \
+        .withColumn("balance", (F.col("balance") + moved_by(F.col("day"))).cast(AMOUNT)).filter(F.col("balance") > 0) \
+        .groupBy("day", "token", "owner").agg(F.sum("balance").cast(AMOUNT).alias("holding"))
 
 
 def concentration(held: DataFrame, top: int = 10) -> DataFrame:
@@ -245,7 +254,7 @@ def native_pools(pairs: DataFrame, native: str = NATIVE_COIN) -> DataFrame:
 
 __all__ = [
     "wallet_snapshots", "latest_wallet_state", "opening_balances", "wallet_events", "balance_changes",
-    "snapshots_in_order", "balance_drift", "balances_by_day", "holdings", "concentration",
+    "snapshots_in_order", "balance_drift", "balance_spans", "holdings", "concentration",
     "token_balances", "holder_counts", "balance_audit", "latest_account_state",
     "native_balances", "native_pools",
 ]

@@ -97,8 +97,8 @@ def holder_history_build(spark: SparkSession, location: str, first_day: date | N
     first_day = first_day or last_day - timedelta(days=29)
     lg = ledger(spark, location)
     days = (last_day - first_day).days + 1
-    by_day = B.balances_by_day(lg.wallets, lg.states, lg.transfers, lg.supply, day_ends(lg, first_day, days))
-    rows = B.concentration(materialize(B.holdings(by_day, lg.wallets)))
+    spans = B.balance_spans(lg.wallets, lg.states, lg.transfers, lg.supply, day_ends(lg, first_day, days))
+    rows = B.concentration(materialize(B.holdings(spans, lg.wallets)))
     dated = rows.withColumn("day", F.date_add(F.lit(first_day), F.col("day")))
     covered = spark.range(days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
     return append_builds(dated, path or history_path(spark, location, "holders"), covered, "day")

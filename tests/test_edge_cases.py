@@ -113,6 +113,17 @@ def test_only_messages_and_transfers_of_pools_are_shuffled(spark):
         assert shuffled and all("LeftSemi" in below.split("Scan")[0] for below in shuffled)
 
 
+def test_holdings_are_laid_out_by_day_after_the_last_shuffle(spark):
+    moves = [(2, D(-5)), (1, D(3))]
+    spans = spark.createDataFrame([("ANN", "W1", 0, 3, D(4), moves), ("ANN", "W2", 1, 2, D(1), None)],
+                                  "owner string, wallet_address string, first int, stop int, balance decimal(38,0), "
+                                  "moves array<struct<day int, moved decimal(38,0)>>")
+    held = B.holdings(spans, frame(spark, "jetton_wallets", [(w, "ANN", "TK", D(0), k) for k, w in enumerate(["W1", "W2"])]))
+    assert sorted((r.day, int(r.holding)) for r in held.collect()) == [(0, 4), (1, 8), (2, 2)]
+    plan = plan_of(held)
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_order_book_price_inverts_position_one(spark):
     payload = '{"success": true, "data": [{"name": "TON-X", "buyPrice": 2, "sellPrice": 3, ' \
               '"quoteVolume24h": 2.5, "mainVolume24h": 3.5}]}'
