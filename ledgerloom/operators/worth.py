@@ -3,6 +3,9 @@
 A wallet that keeps its balance while the price moves needs no row per price: each
 price carries the sum of price times seconds since the day began, so that the time under a
 balance is the difference of two such sums.  Days count from 0, seconds are epoch seconds.
+
+Every change of a balance is shuffled several times.  Until the result is complete, owners and wallets are
+therefore named by a number, the least ``state_id`` of their snapshots, instead of their long addresses.
 """
 
 from __future__ import annotations
@@ -15,11 +18,29 @@ from pyspark.sql import functions as F
 from ..config import BASE_ASSETS
 from ..functions.timecols import SECONDS_PER_DAY as DAY
 from .asof import newest_before
-from .balances import snapshots_in_order, wallet_events
+from .balances import wallet_events, wallet_snapshots
 from .swaps import wallet_tokens
 
 Store = Callable[[DataFrame], DataFrame]  # writes a table and returns it
-WALLET = ["owner", "wallet_address"]
+AMOUNT = "decimal(38,0)"
+
+
+def numbered_snapshots(wallets: DataFrame, states: DataFrame) -> DataFrame:
+    """One snapshot per wallet and logical time, the greatest balance among ties, with numbers for the names.
+
+    ``holder`` stands for the owner, ``wallet`` for the owner and wallet address, ``holding`` for these and the
+    token.  ``is_first`` marks one row of each holding.  All of this needs a single shuffle, by owner.
+    """
+    def least(column: str, *names: str):
+        return F.min(column).over(Window.partitionBy("owner", *names))
+
+    wallet = ["owner", "wallet_address"]
+    return wallet_snapshots(wallets, states).filter("owner IS NOT NULL") \
+        .withColumn("holder", least("state_id")).withColumn("wallet", least("state_id", "wallet_address")) \
+        .withColumn("holding", least("state_id", "wallet_address", "jetton_master")) \
+        .groupBy(*wallet, "holder", "wallet", F.col("last_tx_lt").alias("lt")) \
+        .agg(F.max(F.struct("balance", "jetton_master", "holding")).alias("s")).select(*wallet, "holder", "wallet", "lt", "s.*") \
+        .withColumn("is_first", F.col("lt") == least("lt", "wallet_address", "jetton_master"))
 
 
 def with_second(rows: DataFrame, transactions: DataFrame, start: int, ends: list[int], store: Store) -> DataFrame:
@@ -43,31 +64,33 @@ def with_second(rows: DataFrame, transactions: DataFrame, start: int, ends: list
 
 def balance_steps(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame, transactions: DataFrame,
                   start: int, ends: list[int], store: Store) -> DataFrame:
-    """Balance of each wallet from every second on in which it changed: ``owner, wallet_address, second, balance``.
+    """Balance of each wallet from every second on in which it changed: ``holder, wallet, second, balance``.
 
     A snapshot sets the balance, later events of its token move it.  Events are summed per second first, so
     that the busiest wallet has one row a second at most.
     """
-    snaps = snapshots_in_order(wallets, states)
-    keys = snaps.select(*WALLET, "jetton_master", F.col("jetton_master").alias("token")).distinct()
-    set_to = snaps.select(*WALLET, F.col("jetton_master").alias("token"), "lt", "balance", F.lit(None).cast("decimal(38,0)").alias("delta"))
+    snaps = store(numbered_snapshots(wallets, states))
+    numbers = ["holder", "wallet", "holding"]
+    keys = snaps.filter("is_first").select("owner", "wallet_address", "jetton_master", *numbers)
+    set_to = snaps.select(*numbers, "lt", "balance", F.lit(None).cast(AMOUNT).alias("delta"))
     moves = wallet_events(keys, wallets, transfers, supply).select(
-        *WALLET, "token", F.col("created_lt").alias("lt"), F.lit(None).cast("decimal(38,0)").alias("balance"), "delta")
+        *numbers, F.col("created_lt").alias("lt"), F.lit(None).cast(AMOUNT).alias("balance"), "delta")
     timed = store(with_second(store(set_to.unionByName(moves)), transactions, start, ends, store))
 
-    newest = timed.filter("delta IS NULL").groupBy(*WALLET, "second").agg(F.max(F.struct("lt", "balance", "token")).alias("snap"))
+    at = ["holder", "wallet", "second"]
+    newest = timed.filter("delta IS NULL").groupBy(at).agg(F.max(F.struct("lt", "balance", "holding")).alias("snap"))
     moved = timed.filter("delta IS NOT NULL") \
-        .join(newest.select(*WALLET, "second", F.col("snap.lt").alias("snap_lt")), [*WALLET, "second"], "left") \
+        .join(newest.select("wallet", "second", F.col("snap.lt").alias("snap_lt")), ["wallet", "second"], "left") \
         .filter("snap_lt IS NULL OR lt > snap_lt")  # a snapshot holds what happened before it
-    steps = newest.select(*WALLET, "second", F.lit(0).alias("is_move"), "snap.token", F.col("snap.balance").alias("amount")).union(
-        moved.groupBy(*WALLET, "second", F.lit(1).alias("is_move"), "token").agg(F.sum("delta").alias("amount")))
+    steps = newest.select(*at, F.lit(0).alias("is_move"), "snap.holding", F.col("snap.balance").alias("amount")).union(
+        moved.groupBy(*at, F.lit(1).alias("is_move"), "holding").agg(F.sum("delta").alias("amount")))
 
-    in_order = Window.partitionBy(*WALLET).orderBy("second", "is_move")
-    snap = F.last(F.when(F.col("is_move") == 0, F.struct("second", "token")), ignorenulls=True).over(in_order)
-    since = Window.partitionBy(*WALLET, "snap.second").orderBy("second", "is_move")
-    return steps.withColumn("snap", snap).filter("snap IS NOT NULL AND token <=> snap.token") \
+    in_order = Window.partitionBy("wallet").orderBy("second", "is_move")
+    snap = F.last(F.when(F.col("is_move") == 0, F.struct("second", "holding")), ignorenulls=True).over(in_order)
+    since = Window.partitionBy("wallet", "snap.second").orderBy("second", "is_move")
+    return steps.withColumn("snap", snap).filter("snap IS NOT NULL AND holding = snap.holding") \
         .withColumn("balance", F.sum("amount").over(since)) \
-        .groupBy(*WALLET, "second").agg(F.max_by("balance", "is_move").alias("balance"))
+        .groupBy(at).agg(F.max_by("balance", "is_move").alias("balance"))
 
 
 def price_steps(trades: DataFrame, start: int, days: int, base_assets=BASE_ASSETS) -> DataFrame:
@@ -106,7 +129,10 @@ def owner_values(balances: DataFrame, wallets: DataFrame, prices: DataFrame, sta
     Takes the results of ``balance_steps`` and ``price_steps``.  Balances below 0 and tokens
     not yet traded count as 0; owners without any value on a day have no row.
     """
-    balances, prices = store(balances.join(wallet_tokens(wallets, "wallet_address").withColumnRenamed("jetton_master", "token"), "wallet_address")), store(prices)
+    names = wallets.select("state_id", "owner", "address").dropDuplicates(["state_id"])
+    tokens = names.select(F.col("state_id").alias("wallet"), "address").join(wallet_tokens(wallets, "address"), "address") \
+        .select("wallet", F.col("jetton_master").alias("token"))
+    balances, prices = store(balances.join(tokens, "wallet")), store(prices)
     points = prices.select("token", F.col("second").alias("at"), "day", F.struct("second", "share", "area").alias("point"))
     asked = balances.filter(F.col("second") > start).withColumn("at", F.col("second") + 1)
     passed = (F.col("second") - F.col("point.second")).cast("decimal(5,0)")
@@ -117,7 +143,7 @@ def owner_values(balances: DataFrame, wallets: DataFrame, prices: DataFrame, sta
     def day_of(second):
         return F.floor((second - start) / DAY).cast("int")
 
-    wallet = Window.partitionBy(*WALLET, "token").orderBy("second")
+    wallet = Window.partitionBy("wallet", "token").orderBy("second")
     spans = placed.withColumn("stop", F.coalesce(F.lead("second").over(wallet), F.lit(start + days * DAY))) \
         .withColumn("stop_area", F.lead("area").over(wallet)).filter("balance > 0") \
         .withColumn("day", F.explode(F.sequence(day_of(F.col("second")), day_of(F.col("stop") - 1))))
@@ -128,6 +154,7 @@ def owner_values(balances: DataFrame, wallets: DataFrame, prices: DataFrame, sta
     since = F.when(F.col("day") == day_of(F.col("second")), F.col("area")).otherwise(F.lit(0))
     share = F.when(to_end, F.col("total")).otherwise(F.col("stop_area")) - since
     held = F.col("balance").cast("double")
-    return spans.join(whole, ["token", "day"]).groupBy("day", "owner").agg(
+    values = spans.join(whole, ["token", "day"]).groupBy("day", "holder").agg(
         F.sum(held * F.col("top") * (share.cast("double") / DAY)).alias("mean_value"),
         F.sum(F.when(to_end, held * F.col("close")).otherwise(0.0)).alias("end_value")).filter("mean_value > 0")
+    return values.join(names.select(F.col("state_id").alias("holder"), "owner"), "holder").select("day", "owner", "mean_value", "end_value")

@@ -117,7 +117,8 @@ def owner_value_history(spark: SparkSession, location: str, first_day: date | No
     start = epoch(datetime.combine(first_day, time(), timezone.utc))
     ends = day_ends(lg, first_day - timedelta(days=1), days + 1)
     steps = V.balance_steps(lg.wallets, lg.states, lg.transfers, lg.supply, lg.transactions, start, ends, materialize)
-    prices = V.price_steps(trade_prices(swaps_of(lg, until=start + days * 86400 - 1)), start, days)
+    trades = materialize(trade_prices(swaps_of(lg, until=start + days * 86400 - 1)))  # prices read them several times
+    prices = V.price_steps(trades, start, days)
     rows = V.owner_values(steps, lg.wallets, prices, start, days, materialize)
     dated = rows.withColumn("day", F.date_add(F.lit(first_day), F.col("day")))
     covered = spark.range(days).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))

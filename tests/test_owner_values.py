@@ -74,6 +74,16 @@ def test_values_equal_a_reckoning_of_every_second(spark):
     assert got == {k: pytest.approx(v, rel=1e-9) for k, v in want.items() if v[0] > 0}
 
 
+def test_changes_carry_numbers_for_owners_and_wallets(spark):
+    wallets = [("W0", "OWNER0", "T0", D(5), 1), ("W0", "OWNER1", "T0", D(7), 2), ("W1", "OWNER0", "T0", D(9), 3)]
+    lg = Ledger(spark, write_tables(spark, {
+        "chain_transactions": [(1, 10, START, D(0), 0, 0)], "jetton_wallets": wallets,
+        "account_state": [(number, wallet, 5, D(0), 0, "", None) for wallet, _, _, _, number in wallets]}))
+    steps = balance_steps(lg.wallets, lg.states, lg.transfers, lg.supply, lg.transactions, START, [-1, 10], materialize)
+    assert sorted(map(tuple, steps.select("holder", "wallet", "second", "balance").collect())) == [(1, 1, START, 5), (1, 3, START, 9), (2, 2, START, 7)]
+    assert "string" not in dict(steps.dtypes).values()
+
+
 def test_a_days_values_do_not_depend_on_the_range(spark):
     location, day = data_dir("odd"), date(2026, 11, 21)
     alone = {r.owner: r[2:] for r in owner_value_history(spark, location, day, day).collect()}
