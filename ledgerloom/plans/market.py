@@ -59,7 +59,8 @@ class TokenMart:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return M.last_trade_prices(self.direct)
+        """Stored, as ranking the copies of the trades in all builds is costly and several steps read the result."""
+        return materialize(M.last_trade_prices(self.direct))
 
     @cached_property
     def significant(self) -> DataFrame:

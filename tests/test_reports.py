@@ -5,7 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from ledgerloom.operators import reports as R
+from ledgerloom.operators.builds import BuildGrid
 from ledgerloom.plans.common import TOKEN_HISTORY_SCHEMA
+from ledgerloom.plans.market import TokenMart
+from ledgerloom.sources.tables import Ledger
+
+from .conftest import data_dir
 
 NOW = datetime(2026, 12, 1, tzinfo=timezone.utc)
 BEFORE = NOW - timedelta(hours=25)
@@ -42,3 +47,9 @@ def test_missing_images(spark):
     top = spark.createDataFrame([("A", "a"), ("B", "b"), ("C", "c"), ("C", "c")], "address string, symbol string")
     images = spark.createDataFrame([("A", "url"), ("B", "missing")], "address string, kind string")
     assert sorted(tuple(r) for r in R.missing_images(top, images).collect()) == [("B", "b"), ("C", "c")]
+
+
+def test_trade_prices_are_stored_for_the_steps_that_read_them(spark):
+    mart = TokenMart(Ledger(spark, data_dir("sf0.001")), BuildGrid.single(NOW))
+    assert mart.prices.count() > 0
+    assert not set(mart.prices.inputFiles()) & set(mart.swaps.inputFiles())
