@@ -35,8 +35,12 @@ RESOLVED_COLUMNS = [
 
 
 def wallet_tokens(wallets: DataFrame, name: str = "wallet") -> DataFrame:
-    """Distinct (wallet address, token) pairs of the wallet snapshots."""
-    return wallets.select(F.col("address").alias(name), "jetton_master").distinct()
+    """Distinct (wallet address, token) pairs of the wallet snapshots.
+
+    Tokens are collected per wallet, so the rows are shuffled once, by the wallet they are joined on.
+    """
+    return wallets.groupBy(F.col("address").alias(name)).agg(F.collect_set(F.struct("jetton_master")).alias("tokens")) \
+        .select(name, F.inline("tokens"))
 
 
 def resolve_transfers(transfers: DataFrame, wallets: DataFrame, dedup: bool = True) -> DataFrame:
@@ -67,10 +71,10 @@ def token_to_native_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
                 .select("platform", F.col("address").alias("destination_owner"), "sub_op")
                 .distinct())
     sells = resolved.join(pool_ops, ["destination_owner", "sub_op"])
-    tx_ids = transactions.select("tx_id")
+    tx_ids = transactions.select("tx_id").distinct()
 
-    def existing(df, col):
-        return df.join(tx_ids.withColumnRenamed("tx_id", col), col, "left_semi")
+    def existing(df, col):  # an inner join, as Spark moves a semi join on to all messages
+        return df.join(tx_ids.withColumnRenamed("tx_id", col), col)
 
     def hop(df, src, dst):
         nxt = messages.select(F.col("out_tx_id").alias(src), F.col("in_tx_id").alias(dst))
@@ -126,7 +130,7 @@ def native_to_token_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
     ).distinct()
 
 
-def paired_swaps(resolved: DataFrame, pools: DataFrame) -> DataFrame:
+def paired_swaps(resolved: DataFrame, pools: DataFrame, outgoing: DataFrame | None = None) -> DataFrame:
     """Token-for-token swaps made of two legs of one trace and query id.
 
     Leg 1 goes into an ``in`` pool and leg 2 comes out of an ``out`` pool of the
@@ -134,9 +138,11 @@ def paired_swaps(resolved: DataFrame, pools: DataFrame) -> DataFrame:
     leg 1's forwarded opcode.  Legs are ranked per trace by logical time (ties
     share a rank) and only pairs of adjacent rank are kept.  The pair join is on
     (trace, query id, trader, platform), never on the pool alone, so a hot pool
-    does not concentrate the join.
+    does not concentrate the join.  Transfers out of pools are looked for in ``outgoing``
+    if it is given, else in ``resolved`` too.
     """
     legs = resolved.filter(F.col("query_id").isNotNull())
+    out_legs = legs if outgoing is None else outgoing.filter(F.col("query_id").isNotNull())
     in_pools = (pools.filter(F.col("type") == "in")
                 .select("platform", F.col("address").alias("destination_owner"),
                         F.col("sub_op").alias("pool_op")).distinct())
@@ -151,7 +157,7 @@ def paired_swaps(resolved: DataFrame, pools: DataFrame) -> DataFrame:
         F.col("msg_id").alias("msg_id_1"), F.col("created_lt").alias("lt_1"),
         F.col("sub_op").alias("op_1"), F.col("swap_time"),
         F.col("jetton_master").alias("token_1"), F.col("amount").alias("amount_1"))
-    second = legs.join(out_pools, "source_owner").select(
+    second = out_legs.join(out_pools, "source_owner").select(
         "platform", "originated_msg_id", "query_id",
         F.col("destination_owner").alias("trader"),
         F.col("msg_id").alias("msg_id_2"), F.col("created_lt").alias("lt_2"),
@@ -162,19 +168,16 @@ def paired_swaps(resolved: DataFrame, pools: DataFrame) -> DataFrame:
         & (F.col("token_1") != F.col("token_2"))
         & (F.col("lt_1") < F.col("lt_2"))
         & (F.col("out_op").isNull() | (F.col("out_op") == F.col("op_1"))))
-    # Rank each leg among the distinct legs of its trace: a pair row is exploded
-    # into its two legs, legs are made distinct, ranked, and both ranks are joined
-    # back to the pair on (trace, leg).
-    pair_legs = pairs.select("originated_msg_id", F.explode(F.array(
-        F.struct(F.col("msg_id_1").alias("leg"), F.col("lt_1").alias("lt")),
-        F.struct(F.col("msg_id_2").alias("leg"), F.col("lt_2").alias("lt")))).alias("l"))
-    ranked = pair_legs.select("originated_msg_id", "l.leg", "l.lt").distinct().withColumn(
-        "leg_rank", F.rank().over(Window.partitionBy("originated_msg_id").orderBy("lt")))
-    r1 = ranked.select("originated_msg_id", F.col("leg").alias("msg_id_1"), F.col("leg_rank").alias("rank_1"))
-    r2 = ranked.select("originated_msg_id", F.col("leg").alias("msg_id_2"), F.col("leg_rank").alias("rank_2"))
-    adjacent = (pairs.join(r1, ["originated_msg_id", "msg_id_1"])
-                .join(r2, ["originated_msg_id", "msg_id_2"])
-                .filter(F.col("rank_2") == F.col("rank_1") + 1))
+    # Adjacent ranks: no other leg of the trace has leg 1's time or one between both times.
+    # Each pair stands at the times of both its legs, so one pass over the trace sees them all.
+    legs_at = pairs.select("*", F.posexplode(F.array("lt_1", "lt_2")).alias("side", "lt")) \
+        .withColumn("leg", F.when(F.col("side") == 0, F.col("msg_id_1")).otherwise(F.col("msg_id_2")))
+    newest_first = Window.partitionBy("originated_msg_id").orderBy(F.col("lt").desc())
+    same_time = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    adjacent = legs_at.select(
+        "*", F.min("lt").over(newest_first.rangeBetween(Window.unboundedPreceding, -1)).alias("next_lt"),
+        (F.min("leg").over(same_time) == F.max("leg").over(same_time)).alias("alone")) \
+        .filter((F.col("side") == 0) & F.col("alone") & (F.col("lt_2") == F.col("next_lt")))
     return adjacent.select(
         F.col("msg_id_1").alias("msg_id"), "originated_msg_id", "platform", "swap_time",
         F.col("trader").alias("swap_src_owner"), F.col("token_1").alias("swap_src_token"),
@@ -216,11 +219,11 @@ def reconstruct_swaps(transfers: DataFrame, wallets: DataFrame, messages: DataFr
     def resolved(df):
         return resolve_transfers(df, wallets, dedup=False)
 
-    legs = touching(["in"], "destination_owner", transfers).unionByName(touching(["out"], "source_owner", transfers))
+    legs = [touching(["in"], "destination_owner", transfers), touching(["out"], "source_owner", transfers)]
     if recent is not transfers:
-        legs = legs.join(touching(["in"], "destination_owner").select("originated_msg_id").distinct(),
-                         "originated_msg_id", "left_semi")
-    pairs = paired_swaps(resolved(legs), pools)
+        traces = touching(["in"], "destination_owner").select("originated_msg_id").distinct()
+        legs = [side.join(traces, "originated_msg_id", "left_semi") for side in legs]
+    pairs = paired_swaps(resolved(legs[0]), pools, resolved(legs[1]))
     if since is not None:
         pairs = pairs.filter(F.col("swap_time") > F.timestamp_seconds(F.lit(since)))
     if until is not None:

@@ -23,7 +23,7 @@ from ledgerloom.operators.traces import trace_roots
 from ledgerloom.plans import tickers
 from ledgerloom.sources.tables import SCHEMAS, Ledger
 
-from .conftest import write_tables
+from .conftest import data_dir, write_tables
 
 AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 DEX = "platform string, address string, type string, sub_op bigint"
@@ -79,6 +79,25 @@ def test_paired_swaps_keep_adjacent_legs_only(spark):
     assert sorted((r.swap_src_token, r.swap_dst_token) for r in out) == [("A", "B"), ("B", "C")]
 
 
+def test_legs_of_equal_time_share_a_rank(spark):
+    transfers = frame(spark, "jetton_transfers", [
+        transfer(1, "WA", "U", "IN", 10, lt=1, orig=100), transfer(2, "WB", "U", "IN", 10, lt=1, orig=100),
+        transfer(3, "WC_OUT", "OUT", "U", 30, lt=2, orig=100), transfer(4, "WA", "U", "IN", 10, lt=1, orig=200),
+        transfer(5, "WB_OUT", "OUT", "U", 20, lt=2, orig=200), transfer(6, "WC_OUT", "OUT", "U", 30, lt=2, orig=200)])
+    wallets = frame(spark, "jetton_wallets", [
+        ("WA", "U", "A", D(0), 1), ("WB", "U", "B", D(0), 2), ("WB_OUT", "OUT", "B", D(0), 3), ("WC_OUT", "OUT", "C", D(0), 4)])
+    pools = spark.createDataFrame([("dex", "IN", "in", None), ("dex", "OUT", "out", None)], DEX)
+    out = S.paired_swaps(S.resolve_transfers(transfers, wallets), pools).collect()
+    # Trace 100 has ranks 1, 1 and 3, so no pair is adjacent; trace 200 has ranks 1, 2 and 2.
+    assert sorted((r.originated_msg_id, r.swap_dst_token) for r in out) == [(200, "B"), (200, "C")]
+
+
+def test_each_leg_of_a_pair_is_read_once(spark):
+    ledger = Ledger(spark, data_dir("sf0.001"))
+    plan = plan_of(S.paired_swaps(S.resolve_transfers(ledger.transfers, ledger.wallets, dedup=False), ledger.dex_pools))
+    assert sum("FileScan" in line and "originated_msg_id" in line for line in plan.splitlines()) == 2
+
+
 def test_balance_rolls_forward_from_snapshot(spark):
     wallets = frame(spark, "jetton_wallets", [("W", "O", "TK", D(100), 1), ("X", "P", "TK", D(0), 2)])
     states = frame(spark, "account_state", [(1, "W", 10, D(0), 0, "h", None), (2, "X", 1, D(0), 0, "h", None)])
