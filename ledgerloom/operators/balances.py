@@ -79,18 +79,19 @@ def wallet_events(keys: DataFrame, wallets: DataFrame, transfers: DataFrame, sup
 
 
 def balance_changes(wallets: DataFrame, states: DataFrame, transfers: DataFrame, supply: DataFrame,
-                    at_lt: int | None = None, followed: DataFrame | None = None) -> DataFrame:
+                    at_lt: int | None = None, followed: DataFrame | None = None, keep=lambda df: df) -> DataFrame:
     """Signed ledger: opening balance, transfers out and in, mints and burns.
 
     Columns: owner, wallet_address, type, lt, delta.  Summing ``delta`` per
     (owner, wallet_address) gives the current balance.  With ``followed``, a small part
-    of the rows of ``wallets``, only these wallets are followed.
+    of the rows of ``wallets``, only these wallets are followed.  ``keep`` may store the
+    opening balances, which every kind of change reads.
     """
     if followed is not None:  # only what touches these wallets is then made distinct and joined
         own, owners = followed.select(F.col("address").alias("source_wallet")), followed.select(F.col("owner").alias("destination_owner"))
         transfers = transfers.join(own.distinct(), "source_wallet", "left_semi") \
             .unionByName(transfers.join(owners.distinct(), "destination_owner", "left_semi"))
-    opening = opening_balances(wallets if followed is None else followed, states, at_lt)
+    opening = keep(opening_balances(wallets if followed is None else followed, states, at_lt))
     if at_lt is not None:
         transfers, supply = (df.filter(F.col("created_lt") <= F.lit(at_lt)) for df in (transfers, supply))
     open_rows = opening.select("owner", "wallet_address", F.lit("balance").alias("type"),

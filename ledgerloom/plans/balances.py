@@ -18,7 +18,7 @@ from .common import history_path, ledger, mart_path, materialize, swaps_of
 
 
 def _changes(lg, at_lt=None) -> DataFrame:
-    return B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, at_lt)
+    return B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, at_lt, keep=materialize)
 
 
 def current_balances(lg) -> DataFrame:

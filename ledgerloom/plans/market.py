@@ -96,7 +96,7 @@ class TokenMart:
         if self._balances is not None:
             return self._balances
         lg = self.lg
-        return B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply))
+        return B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, keep=materialize))
 
     @cached_property
     def holders(self) -> DataFrame:
@@ -199,9 +199,9 @@ def top_tokens_build(spark: SparkSession, location: str, as_of=None, path: str |
 
 
 def platform_volume_build(spark: SparkSession, location: str, as_of=None,
-                          path: str | None = None) -> DataFrame:
-    """Compute one platform-volume build and write it to the platform history."""
-    mart = _single(spark, location, as_of)
+                          path: str | None = None, swaps: DataFrame | None = None) -> DataFrame:
+    """Compute one platform-volume build, from ``swaps`` if given, and write it to the platform history."""
+    mart = TokenMart(ledger(spark, location), BuildGrid.single(as_of_value(as_of)), swaps=swaps)
     target = path or history_path(spark, location, "platforms")
     return _write_build(spark, mart.platforms, target, mart.grid, PLATFORM_HISTORY_SCHEMA)
 
@@ -217,7 +217,7 @@ def token_datamart_run(spark: SparkSession, location: str, as_of=None) -> DataFr
     grid = BuildGrid.single(as_of_value(as_of))
     paths = [mart_path(spark, location, name) for name in ("dex_swaps", "jetton_balances")]
     marts = [stage_mart(swaps_of(lg), paths[0], ["msg_id"]), stage_mart(
-        B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply)), paths[1], ["wallet_address"])]
+        B.token_balances(B.balance_changes(lg.wallets, lg.states, lg.transfers, lg.supply, keep=materialize)), paths[1], ["wallet_address"])]
     mart = TokenMart(lg, grid, swaps=marts[0], balances=marts[1])
     builds = [(history_path(spark, location, "top_jettons"), mart.top.select(_columns(TOKEN_HISTORY_SCHEMA))),
               (history_path(spark, location, "platforms"), mart.platforms.select(_columns(PLATFORM_HISTORY_SCHEMA)))]

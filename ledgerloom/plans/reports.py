@@ -12,13 +12,13 @@ from ..functions.timecols import epoch, ts_lit
 from ..operators import reports as R
 from ..operators.builds import BuildGrid
 from ..sources.sinks import read_history, refresh_mart
-from .common import PLATFORM_HISTORY_SCHEMA, TOKEN_HISTORY_SCHEMA, as_instant, ledger, mart_path, materialize
+from .common import PLATFORM_HISTORY_SCHEMA, TOKEN_HISTORY_SCHEMA, as_instant, ledger, mart_path, materialize, swaps_of
 from .market import TokenMart, platform_volume_build
 
 
-def _history(spark, location, start, end, step=TOKEN_BUILD_STEP) -> DataFrame:
+def _history(spark, location, start, end, step=TOKEN_BUILD_STEP, swaps=None) -> DataFrame:
     """Token builds over ``[start, end]``, computed in one job."""
-    return materialize(TokenMart(ledger(spark, location), BuildGrid(start, end, step)).top)
+    return materialize(TokenMart(ledger(spark, location), BuildGrid(start, end, step), swaps=swaps).top)
 
 
 def _stored(spark, path: str, schema: str, when) -> DataFrame:
@@ -29,16 +29,16 @@ def _stored(spark, path: str, schema: str, when) -> DataFrame:
     return history.filter(F.col("build_time") <= ts_lit(when))
 
 
-def _top_with_previous(spark, location, as_of, min_volume, max_rank, token_history=None) -> DataFrame:
+def _top_with_previous(spark, location, as_of, min_volume, max_rank, token_history=None, swaps=None) -> DataFrame:
     """From a stored history, or else from the two builds needed; if one has no rows, from all of a day and an hour."""
     when = as_instant(as_of, DEFAULT_AS_OF)
     if token_history is not None:
         history = _stored(spark, token_history, TOKEN_HISTORY_SCHEMA, when)
     else:
         apart = timedelta(days=1) + TOKEN_BUILD_STEP
-        history = _history(spark, location, when - apart, when, apart)
+        history = _history(spark, location, when - apart, when, apart, swaps)
         if history.select("build_time").distinct().count() < 2:
-            history = _history(spark, location, when - timedelta(hours=25), when)
+            history = _history(spark, location, when - timedelta(hours=25), when, swaps=swaps)
     return R.top_with_previous(history, when, min_volume, max_rank)
 
 
@@ -49,17 +49,21 @@ def top_with_previous(spark: SparkSession, location: str, as_of=None, min_volume
 
 
 def token_trends(spark: SparkSession, location: str, as_of=None, min_volume: int = TOP_MIN_VOLUME,
-                 max_rank: int = TOP_MAX_RANK, token_history: str | None = None) -> DataFrame:
-    """Value and percent change against the previous day for each listed token."""
-    return R.with_trends(_top_with_previous(spark, location, as_of, min_volume, max_rank, token_history))
+                 max_rank: int = TOP_MAX_RANK, token_history: str | None = None, swaps: DataFrame | None = None) -> DataFrame:
+    """Value and percent change against the previous day for each listed token.
+
+    ``swaps`` may hold the swaps of the two days and an hour before ``as_of``, which are else reconstructed.
+    """
+    return R.with_trends(_top_with_previous(spark, location, as_of, min_volume, max_rank, token_history, swaps))
 
 
-def platform_volume_report(spark: SparkSession, location: str, as_of=None, platform_history: str | None = None) -> DataFrame:
-    """Rows of the newest platform build at or before ``as_of``."""
+def platform_volume_report(spark: SparkSession, location: str, as_of=None, platform_history: str | None = None,
+                           swaps: DataFrame | None = None) -> DataFrame:
+    """Rows of the newest platform build at or before ``as_of``, from the day's ``swaps`` if they are given."""
     when = as_instant(as_of, DEFAULT_AS_OF)
     if platform_history is not None:
         return R.newest_build(_stored(spark, platform_history, PLATFORM_HISTORY_SCHEMA, when), when)
-    return R.newest_build(platform_volume_build(spark, location, when), when)
+    return R.newest_build(platform_volume_build(spark, location, when, swaps=swaps), when)
 
 
 def market_report_run(spark: SparkSession, location: str, as_of=None, min_volume: int = TOP_MIN_VOLUME,
@@ -71,8 +75,12 @@ def market_report_run(spark: SparkSession, location: str, as_of=None, min_volume
     given is computed for the builds needed.  Returns the platform rows.
     """
     base = path or mart_path(spark, location, "market_report")
-    refresh_mart(token_trends(spark, location, as_of, min_volume, token_history=token_history), f"{base}/tokens", None)
-    platforms = materialize(platform_volume_report(spark, location, as_of, platform_history))
+    swaps = None
+    if token_history is None and platform_history is None:  # both are computed from the same swaps
+        end = epoch(as_instant(as_of, DEFAULT_AS_OF))
+        swaps = materialize(swaps_of(ledger(spark, location), since=end - 49 * 3600, until=end))
+    refresh_mart(token_trends(spark, location, as_of, min_volume, token_history=token_history, swaps=swaps), f"{base}/tokens", None)
+    platforms = materialize(platform_volume_report(spark, location, as_of, platform_history, swaps))
     total = platforms.groupBy("build_time").agg(F.sum("market_volume_ton").alias("total_volume_ton"))
     rows = platforms.join(total, "build_time").select("build_time", "platform", "market_volume_ton", "total_volume_ton")
     return refresh_mart(rows, f"{base}/platforms", None)

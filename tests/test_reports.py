@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from ledgerloom.operators import reports as R
 from ledgerloom.operators.builds import BuildGrid
+from ledgerloom.plans import market, reports
 from ledgerloom.plans.common import TOKEN_HISTORY_SCHEMA
 from ledgerloom.plans.market import TokenMart
 from ledgerloom.sources.tables import Ledger
@@ -53,3 +54,22 @@ def test_trade_prices_are_stored_for_the_steps_that_read_them(spark):
     mart = TokenMart(Ledger(spark, data_dir("sf0.001")), BuildGrid.single(NOW))
     assert mart.prices.count() > 0
     assert not set(mart.prices.inputFiles()) & set(mart.swaps.inputFiles())
+
+
+def test_market_report_reconstructs_swaps_once(spark, monkeypatch):
+    calls, swaps_of = [], market.swaps_of
+
+    def counted(*args, **window):
+        calls.append(window)
+        return swaps_of(*args, **window)
+
+    for module in (market, reports):
+        monkeypatch.setattr(module, "swaps_of", counted, raising=False)
+    got = reports.market_report_run(spark, data_dir("sf0.001")).drop("total_volume_ton").collect()
+    assert len(calls) == 1
+    assert got and sorted(got) == sorted(reports.platform_volume_report(spark, data_dir("sf0.001")).collect())
+
+
+def test_opening_balances_are_stored_for_the_changes_that_read_them(spark):
+    mart = TokenMart(Ledger(spark, data_dir("sf0.001")), BuildGrid.single(NOW))
+    assert any("/intermediate/" in file for file in mart.balances.inputFiles())
