@@ -176,17 +176,16 @@ def reported_reserves(observations: DataFrame, wallets: DataFrame, grid: BuildGr
 def pair_activity(swaps: DataFrame, grid: BuildGrid, days: int = 30) -> DataFrame:
     """Distinct swap traces per ordered token pair in each build's trailing ``days``.
 
-    Computed with interval events per (pair, trace) rather than by copying every
-    swap into each build of its thirty-day window.
+    Both orders of a pair have the same traces, so they are counted once, with interval events
+    per (pair, trace) rather than by copying every swap into each build of its thirty-day window.
     """
-    s = swaps.filter(F.col("swap_src_token").isNotNull() & F.col("swap_dst_token").isNotNull()) \
-        .select("originated_msg_id", F.unix_seconds("swap_time").alias("t"), "swap_src_token", "swap_dst_token")
-    both = s.select("originated_msg_id", "t", F.explode(F.array(
-        F.struct(F.col("swap_src_token").alias("jetton_a"), F.col("swap_dst_token").alias("jetton_b")),
-        F.struct(F.col("swap_dst_token").alias("jetton_a"), F.col("swap_src_token").alias("jetton_b")),
-    )).alias("p")).select("originated_msg_id", "t", "p.jetton_a", "p.jetton_b")
-    return sliding_distinct_count(both, ["jetton_a", "jetton_b"], "originated_msg_id", F.col("t"),
-                                  days * 86400, grid, "swaps_cnt")
+    one, other = F.col("swap_src_token"), F.col("swap_dst_token")
+    traces = swaps.filter(one.isNotNull() & other.isNotNull()).select(
+        "originated_msg_id", F.unix_seconds("swap_time").alias("t"), F.least(one, other).alias("first"), F.greatest(one, other).alias("second"))
+    counts = sliding_distinct_count(traces, ["first", "second"], "originated_msg_id", F.col("t"), days * 86400, grid, "swaps_cnt")
+    orders = F.array_distinct(F.array(F.struct(F.col("first").alias("jetton_a"), F.col("second").alias("jetton_b")),
+                                      F.struct(F.col("second").alias("jetton_a"), F.col("first").alias("jetton_b"))))
+    return counts.select("build_time", F.inline(orders), "swaps_cnt")
 
 
 def _active_pools(reserves: DataFrame, activity: DataFrame, min_swaps: int) -> DataFrame:

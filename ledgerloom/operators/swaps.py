@@ -55,22 +55,19 @@ def resolve_transfers(transfers: DataFrame, wallets: DataFrame, dedup: bool = Tr
     if dedup:
         ok = ok.dropDuplicates(["msg_id"])
     resolved = ok.join(wallet_tokens(wallets, "source_wallet"), "source_wallet")
-    return resolved.withColumn("swap_time", F.timestamp_seconds("utime")).select(RESOLVED_COLUMNS)
+    added = [c for c in ok.columns if c not in RESOLVED_COLUMNS]
+    return resolved.withColumn("swap_time", F.timestamp_seconds("utime")).select(*RESOLVED_COLUMNS, *added)
 
 
-def token_to_native_swaps(resolved: DataFrame, pools: DataFrame, messages: DataFrame,
-                          transactions: DataFrame, native: str = NATIVE_COIN) -> DataFrame:
-    """Token sold for the native coin on a ``token2ton`` pool with a matching opcode.
+def followed_sales(transfers: DataFrame, pools: DataFrame, messages: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Transfers into a ``token2ton`` pool with a matching opcode, with its platform and the transaction ``tx3`` they lead to.
 
-    Walks m1 -> t1 -> m2 -> t2 -> m3 -> t3 -> m4, where every transaction must
-    exist and m4 pays the original sender; the output amount is m4's value.
-    Repeated message rows only repeat result rows, which the final distinct
-    removes, so messages are not deduplicated first.
+    Walks m1 -> t1 -> m2 -> t2 -> m3 -> t3, where every transaction must exist.
     """
     pool_ops = (pools.filter((F.col("type") == "token2ton") & F.col("sub_op").isNotNull())
                 .select("platform", F.col("address").alias("destination_owner"), "sub_op")
                 .distinct())
-    sells = resolved.join(pool_ops, ["destination_owner", "sub_op"])
+    sells = transfers.join(pool_ops, ["destination_owner", "sub_op"])
     tx_ids = transactions.select("tx_id").distinct()
 
     def existing(df, col):  # an inner join, as Spark moves a semi join on to all messages
@@ -83,9 +80,13 @@ def token_to_native_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
     step = sells.join(messages.select("msg_id", F.col("in_tx_id").alias("tx1")), "msg_id")
     step = existing(step, "tx1")
     step = hop(step, "tx1", "tx2")
-    step = hop(step, "tx2", "tx3")
-    paid = step.join(
-        messages.select(F.col("out_tx_id").alias("tx3"), F.col("destination").alias("source_owner"),
+    return hop(step, "tx2", "tx3").drop("tx1", "tx2")
+
+
+def paid_sales(sales: DataFrame, payments: DataFrame, native: str = NATIVE_COIN) -> DataFrame:
+    """Swaps of the followed sales, with their token, whose last message m4, one of ``payments``, pays the seller."""
+    paid = sales.join(
+        payments.select(F.col("out_tx_id").alias("tx3"), F.col("destination").alias("source_owner"),
                         F.col("value").alias("swap_dst_amount")),
         ["tx3", "source_owner"])
     return paid.select(
@@ -96,11 +97,23 @@ def token_to_native_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
         F.col("source_owner").alias("swap_dst_owner"),
         F.lit(native).alias("swap_dst_token"),
         "swap_dst_amount",
-    ).distinct()
+    )
+
+
+def token_to_native_swaps(resolved: DataFrame, pools: DataFrame, messages: DataFrame,
+                          transactions: DataFrame, native: str = NATIVE_COIN) -> DataFrame:
+    """Token sold for the native coin on a ``token2ton`` pool with a matching opcode.
+
+    Walks m1 -> t1 -> m2 -> t2 -> m3 -> t3 -> m4, where every transaction must
+    exist and m4 pays the original sender; the output amount is m4's value.
+    Repeated message rows only repeat result rows, which the final distinct
+    removes, so messages are not deduplicated first.
+    """
+    return paid_sales(followed_sales(resolved, pools, messages, transactions), messages, native).distinct()
 
 
 def native_to_token_swaps(resolved: DataFrame, pools: DataFrame, messages: DataFrame,
-                          native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE) -> DataFrame:
+                          native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE, dedup: bool = True) -> DataFrame:
     """Native coin paid for a token: a ``ton2token`` pool's payout and the buyer's message.
 
     m2 is a message into the transaction that sent the payout message m1, sent by
@@ -119,7 +132,7 @@ def native_to_token_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
         F.col("in_tx_id").alias("tx0"), F.col("source").alias("destination_owner"), F.col("destination").alias("pay_destination"),
         F.col("op").alias("pay_op"), F.col("value").alias("pay_value")).join(platforms, ["pay_destination", "pay_op"])
     step = step.join(payments, ["tx0", "destination_owner"])
-    return step.select(
+    swaps = step.select(
         "msg_id", "originated_msg_id", "platform", "swap_time",
         F.col("destination_owner").alias("swap_src_owner"),
         F.lit(native).alias("swap_src_token"),
@@ -127,10 +140,11 @@ def native_to_token_swaps(resolved: DataFrame, pools: DataFrame, messages: DataF
         F.col("destination_owner").alias("swap_dst_owner"),
         F.col("jetton_master").alias("swap_dst_token"),
         F.col("amount").alias("swap_dst_amount"),
-    ).distinct()
+    )
+    return swaps.distinct() if dedup else swaps
 
 
-def paired_swaps(resolved: DataFrame, pools: DataFrame, outgoing: DataFrame | None = None) -> DataFrame:
+def paired_swaps(resolved: DataFrame, pools: DataFrame, outgoing: DataFrame | None = None, dedup: bool = True) -> DataFrame:
     """Token-for-token swaps made of two legs of one trace and query id.
 
     Leg 1 goes into an ``in`` pool and leg 2 comes out of an ``out`` pool of the
@@ -178,33 +192,37 @@ def paired_swaps(resolved: DataFrame, pools: DataFrame, outgoing: DataFrame | No
         "*", F.min("lt").over(newest_first.rangeBetween(Window.unboundedPreceding, -1)).alias("next_lt"),
         (F.min("leg").over(same_time) == F.max("leg").over(same_time)).alias("alone")) \
         .filter((F.col("side") == 0) & F.col("alone") & (F.col("lt_2") == F.col("next_lt")))
-    return adjacent.select(
+    swaps = adjacent.select(
         F.col("msg_id_1").alias("msg_id"), "originated_msg_id", "platform", "swap_time",
         F.col("trader").alias("swap_src_owner"), F.col("token_1").alias("swap_src_token"),
         F.col("amount_1").alias("swap_src_amount"), F.col("trader").alias("swap_dst_owner"),
         F.col("token_2").alias("swap_dst_token"), F.col("amount_2").alias("swap_dst_amount"),
-    ).distinct()
+    )
+    return swaps.distinct() if dedup else swaps
 
 
-def dex_swaps(*parts: DataFrame) -> DataFrame:
-    """Distinct union of the reconstructed swap shapes (the swap mart's rows)."""
+def dex_swaps(*parts: DataFrame, dedup: bool = True) -> DataFrame:
+    """Union of the reconstructed swap shapes, distinct (the swap mart's rows) unless ``dedup`` is off."""
     out = parts[0].select(SWAP_COLUMNS)
     for part in parts[1:]:
         out = out.unionByName(part.select(SWAP_COLUMNS))
-    return out.distinct()
+    return out.distinct() if dedup else out
 
 
 def reconstruct_swaps(transfers: DataFrame, wallets: DataFrame, messages: DataFrame,
                       transactions: DataFrame, pools: DataFrame,
                       native: str = NATIVE_COIN, fee: int = NATIVE_SWAP_FEE,
-                      since: int | None = None, until: int | None = None) -> DataFrame:
+                      since: int | None = None, until: int | None = None, dedup: bool = True, keep=None) -> DataFrame:
     """All swaps from raw inputs, or those with ``since < swap time <= until`` in epoch seconds.
 
     Each shape first keeps the transfers that touch its kind of registered pool
     (a join against the small registry), and only those are joined to the wallet
     table, instead of resolving every transfer.  A time window reaches the scan: the
     swap's time is that of its transfer, or of the first leg of a pair.  Traces with such
-    a leg are kept whole, as the ranks of legs depend on all of them.
+    a leg are kept whole, as the ranks of legs depend on all of them.  Without ``dedup`` a swap
+    may be repeated, for callers that count distinct traces; columns that they don't use are
+    then never shuffled.  ``keep`` may store the sales for the native coin once they are followed:
+    their few ids then pick the payments, before the addresses and amounts of all messages are shuffled.
     """
     recent = transfers
     if since is not None:
@@ -223,15 +241,17 @@ def reconstruct_swaps(transfers: DataFrame, wallets: DataFrame, messages: DataFr
     if recent is not transfers:
         traces = touching(["in"], "destination_owner").select("originated_msg_id").distinct()
         legs = [side.join(traces, "originated_msg_id", "left_semi") for side in legs]
-    pairs = paired_swaps(resolved(legs[0]), pools, resolved(legs[1]))
+    pairs = paired_swaps(resolved(legs[0]), pools, resolved(legs[1]), dedup=False)
     if since is not None:
         pairs = pairs.filter(F.col("swap_time") > F.timestamp_seconds(F.lit(since)))
     if until is not None:
         pairs = pairs.filter(F.col("swap_time") <= F.timestamp_seconds(F.lit(until)))
+    sales, payments = followed_sales(touching(["token2ton"], "destination_owner"), pools, messages, transactions), messages
+    if keep is not None:
+        sales = keep(sales.filter(F.col("successful")))
+        payments = messages.join(sales.select(F.col("tx3").alias("out_tx_id")), "out_tx_id", "left_semi")
     return dex_swaps(
-        pairs,
-        token_to_native_swaps(resolved(touching(["token2ton"], "destination_owner")), pools, messages,
-                              transactions, native),
+        pairs, paid_sales(resolved(sales), payments, native),
         native_to_token_swaps(resolved(touching(["ton2token"], "source_owner")), pools, messages,
-                              native, fee),
-    )
+                              native, fee, dedup=False),
+        dedup=dedup)

@@ -133,6 +133,11 @@ def infer_pool_pairs(spark: SparkSession, location: str) -> DataFrame:
     return _pairs(ledger(spark, location))
 
 
+def recent_swaps(lg, grid: BuildGrid, days: int) -> DataFrame:
+    """Swaps of the ``days`` before each build, some repeated: pair activity counts distinct traces."""
+    return swaps_of(lg, since=grid.start_s - days * 86400, until=grid.last_s, dedup=False, keep=materialize)
+
+
 class PoolMart:
     """Reserves, prices and TVL for every build of a grid."""
 
@@ -189,12 +194,12 @@ class PoolMart:
     @cached_property
     def swaps(self) -> DataFrame:
         """The given swaps, or those that the builds' windows of pair activity can hold."""
-        since = self.grid.start_s - self.days * 86400
-        return self._swaps if self._swaps is not None else materialize(swaps_of(self.lg, since=since, until=self.grid.last_s))
+        return self._swaps if self._swaps is not None else recent_swaps(self.lg, self.grid, self.days)
 
     @cached_property
     def activity(self) -> DataFrame:
-        return L.pair_activity(self.swaps, self.grid, self.days)
+        """Pairs with enough swaps for a price, stored, as every kind of price reads them."""
+        return materialize(L.pair_activity(self.swaps, self.grid, self.days).filter(F.col("swaps_cnt") > self.min_swaps))
 
     @cached_property
     def direct_prices(self) -> DataFrame:
@@ -241,8 +246,7 @@ def pair_swap_activity(spark: SparkSession, location: str, as_of=None, days: int
     """Distinct swap traces per ordered token pair over the trailing ``days``."""
     lg = ledger(spark, location)
     grid = BuildGrid.single(as_instant(as_of, DEFAULT_AS_OF))
-    swaps = swaps_of(lg, since=grid.start_s - days * 86400, until=grid.last_s)
-    return L.pair_activity(swaps, grid, days).drop("build_time")
+    return L.pair_activity(recent_swaps(lg, grid, days), grid, days).drop("build_time")
 
 
 def reserve_prices(spark: SparkSession, location: str, as_of=None) -> DataFrame:
@@ -278,8 +282,7 @@ def closure_prices(pools: DataFrame, direct: DataFrame) -> DataFrame:
 def price_propagation_closure(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     """Prices through pool chains of any length, one hop per round until nothing new is priced."""
     mart = _current(spark, location, as_of)
-    busy = mart.activity.filter(F.col("swaps_cnt") > mart.min_swaps).select("build_time", "jetton_a", "jetton_b")
-    pools = materialize(mart.reserves.join(busy, ["build_time", "jetton_a", "jetton_b"], "left_semi"))
+    pools = materialize(mart.reserves.join(mart.activity, ["build_time", "jetton_a", "jetton_b"], "left_semi"))
     return closure_prices(pools, L.base_prices(pools, mart.base_assets, mart.min_base)).select("address", "price", "hops")
 
 

@@ -21,9 +21,12 @@ from ledgerloom.operators import tickers as T
 from ledgerloom.operators.builds import BuildGrid
 from ledgerloom.operators.traces import trace_roots
 from ledgerloom.plans import tickers
+from ledgerloom.plans.common import materialize, swaps_of
+from ledgerloom.plans.pools import PoolMart
 from ledgerloom.sources.tables import SCHEMAS, Ledger
 
 from .conftest import data_dir, write_tables
+from .oracle import spark_rows
 
 AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 DEX = "platform string, address string, type string, sub_op bigint"
@@ -98,6 +101,26 @@ def test_each_leg_of_a_pair_is_read_once(spark):
     assert sum("FileScan" in line and "originated_msg_id" in line for line in plan.splitlines()) == 2
 
 
+def test_pool_prices_count_swaps_once_and_store_the_counts(spark):
+    mart = PoolMart(Ledger(spark, data_dir("sf0.001")), BuildGrid.single(AS_OF), min_swaps=0)
+    assert "Window" not in plan_of(mart.prices)
+
+
+def test_stored_sales_give_the_same_swaps(spark):
+    ledger = Ledger(spark, data_dir("sf0.001"))
+    swaps = swaps_of(ledger)
+    assert spark_rows(swaps_of(ledger, dedup=False, keep=materialize).distinct()) == spark_rows(swaps)
+    assert swaps.filter(F.col("swap_dst_token") == NATIVE_COIN).count()
+
+
+def test_both_orders_of_a_pair_have_the_same_traces(spark):
+    swaps = spark.createDataFrame([(1, "A", "B"), (1, "B", "A"), (2, "A", "B"), (2, "A", "B"), (3, "A", "A"), (4, None, "A")],
+                                  "originated_msg_id bigint, swap_src_token string, swap_dst_token string") \
+        .withColumn("swap_time", F.lit(AS_OF))
+    out = L.pair_activity(swaps, BuildGrid.single(AS_OF)).collect()
+    assert sorted((r.jetton_a, r.jetton_b, r.swaps_cnt) for r in out) == [("A", "A", 1), ("A", "B", 2), ("B", "A", 2)]
+
+
 def test_balance_rolls_forward_from_snapshot(spark):
     wallets = frame(spark, "jetton_wallets", [("W", "O", "TK", D(100), 1), ("X", "P", "TK", D(0), 2)])
     states = frame(spark, "account_state", [(1, "W", 10, D(0), 0, "h", None), (2, "X", 1, D(0), 0, "h", None)])
